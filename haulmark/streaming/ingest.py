@@ -8,7 +8,12 @@ Each micro-batch (``foreachBatch``):
    them up by a 64-bit text hash first so only candidate rows are compared;
 4. writes the new rows to ``accepted/batch_id=N``.
 
-A batch only reads batches before it and replaces its own folder, so a batch
+When files land out of time order, a later batch may hold an earlier copy of
+a text already accepted. That copy is accepted in the new batch and the older
+row is listed in ``superseded/batch_id=N``; readers drop superseded rows, so
+every text keeps exactly one row, with its earliest arrival.
+
+A batch only reads batches before it and replaces its own folders, so a batch
 replayed after a failure produces the same files: together with the source
 offsets in the checkpoint, every document is applied exactly once.
 """
@@ -42,17 +47,27 @@ class IngestStore:
     def rejects(self) -> str:
         return f"{self.root}/rejects"
 
+    @property
+    def superseded(self) -> str:
+        return f"{self.root}/superseded"
+
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
 
     def read_accepted(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame | None:
-        """Accepted rows (with ``text_hash``, ``raw_data``, ``batch_id``), or None if none yet."""
+        """Live accepted rows (with ``text_hash``, ``raw_data``, ``batch_id``), or None if none yet."""
         if not exists(spark, self.accepted):
             return None
         df = spark.read.parquet(self.accepted)
         if before_batch is not None:
             df = df.filter(F.col("batch_id") < F.lit(before_batch))
+        if exists(spark, self.superseded):
+            gone = spark.read.parquet(self.superseded)
+            if before_batch is not None:
+                gone = gone.filter(F.col("batch_id") < F.lit(before_batch))
+            gone = gone.select("text_hash", "raw_data", F.col("of_batch").alias("batch_id"))
+            df = df.join(gone, ["text_hash", "raw_data", "batch_id"], "left_anti")
         return df
 
     def accepted_rows(self, spark: SparkSession) -> DataFrame | None:
@@ -87,16 +102,27 @@ def accept_batch(batch: DataFrame, batch_id: int, store: IngestStore) -> DataFra
         .withColumn("text_hash", F.xxhash64("raw_data"))
     )
     prior = store.read_accepted(spark, before_batch=batch_id)
+    superseded = None
+    matched = None
     if prior is not None:
         # only earlier rows sharing a hash with this batch can be copies
-        candidates = prior.select("text_hash", "raw_data").join(
-            firsts.select("text_hash").distinct(), "text_hash", "left_semi"
-        )
-        firsts = firsts.join(candidates, ["text_hash", "raw_data"], "left_anti")
+        candidates = prior.select(
+            "text_hash", "raw_data", F.col("ingested_at").alias("_old_at"),
+            F.col("batch_id").alias("of_batch"),
+        ).join(firsts.select("text_hash").distinct(), "text_hash", "left_semi")
+        matched = firsts.join(candidates, ["text_hash", "raw_data"], "left").persist()
+        earlier = F.col("_old_at").isNotNull() & (F.col("ingested_at") < F.col("_old_at"))
+        superseded = matched.filter(earlier).select("text_hash", "raw_data", "of_batch")
+        firsts = matched.filter(F.col("_old_at").isNull() | earlier).drop("_old_at", "of_batch")
+    gone_path = f"{store.superseded}/batch_id={batch_id}"
+    if superseded is not None:
+        superseded.write.mode("overwrite").parquet(gone_path)
     new_rows = flatten_valid(classify(firsts), keep=("ingested_at", "raw_data", "text_hash"))
     path = f"{store.accepted}/batch_id={batch_id}"
     new_rows.write.mode("overwrite").parquet(path)
     classified.unpersist()
+    if matched is not None:
+        matched.unpersist()
     return spark.read.parquet(path)
 
 
