@@ -25,9 +25,22 @@ def rows_where(df: DataFrame, cond: Column, cols: list[Column]) -> DataFrame:
     return df.select(F.explode(packed).alias("_r")).select("_r.*")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it has fewer splits.
+
+    JSON parsing is the costly per-row step; a landing table stored as a few
+    large files would otherwise be parsed by a few tasks. Inputs that are
+    already split at least as widely as the cluster pass through unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def classify(landing: DataFrame) -> DataFrame:
     """Landing rows with typed field columns and ``reason`` (NULL = valid)."""
-    return with_verdict(landing)
+    return with_verdict(spread(landing))
 
 
 def flatten_valid(classified: DataFrame, keep: tuple[str, ...] = ("ingested_at",)) -> DataFrame:

@@ -93,30 +93,60 @@ def _load_list(numbers: Sequence[int]) -> Column:
     ])
 
 
-def recommendations(
+def listed_loads(
     golden: DataFrame,
     loads: DataFrame,
     numbers: Sequence[int] = DEFAULT.load_numbers,
     rules: ScoreRules = DEFAULT.score,
+    extra: Sequence[str] = (),
 ) -> DataFrame:
-    """Score every driver (golden-record broker id) against the fixed load list.
+    """The loads of the fixed list, scored, keyed by load number (``load_number``).
 
-    Pairs come from exploding the literal load list on each driver row (no
-    cartesian operator). The scored side holds at most ``len(numbers)`` rows
-    because load ids are unique, so broadcasting it is bounded by the list.
+    Load ids are unique, so this holds at most ``len(numbers)`` rows: the
+    filter is pushed into the load scan and the golden record is joined once.
     """
-    listed = loads.filter(F.col("load_id").isin([_key_text(n) for n in numbers]))
-    scored = scored_loads(listed, golden, rules).select(
-        F.col("load_id").alias("load_key"), "broker_id", "score"
+    keys = F.explode(_load_list(numbers)).alias("_l")
+    wanted = loads.sparkSession.range(1).select(keys).select(
+        F.col("_l.load_number").alias("load_number"), F.col("_l.load_key").alias("load_id")
     )
-    pairs = golden.select(F.col("broker_id").alias("driver_id")).select(
+    picked = loads.filter(F.col("load_id").isin([_key_text(n) for n in numbers]))
+    picked = picked.join(F.broadcast(wanted), "load_id", "inner")
+    return scored_loads(picked, golden, rules, extra=extra)
+
+
+def pairs_with(drivers: DataFrame, listed: DataFrame, numbers: Sequence[int],
+               how: str = "left") -> DataFrame:
+    """Driver x listed-load pairs: the literal load list is exploded on each driver row.
+
+    ``listed`` holds at most ``len(numbers)`` rows, so broadcasting it is bounded
+    by the list, not by the data; there is no cartesian operator.
+    """
+    pairs = drivers.select(F.col("broker_id").alias("driver_id")).select(
         "driver_id", F.explode(_load_list(numbers)).alias("_l")
-    ).select("driver_id", F.col("_l.load_number").alias("load_id"), F.col("_l.load_key").alias("load_key"))
-    out = pairs.join(F.broadcast(scored), "load_key", "left")
+    ).select("driver_id", F.col("_l.load_number").alias("load_number"))
+    return pairs.join(F.broadcast(listed), "load_number", how)
+
+
+def recommendations(
+    golden: DataFrame,
+    loads: DataFrame,
+    numbers: Sequence[int] = DEFAULT.load_numbers,
+    rules: ScoreRules = DEFAULT.score,
+    drivers: DataFrame | None = None,
+) -> DataFrame:
+    """Score every driver against the fixed load list.
+
+    Drivers are the golden record's broker ids; pass ``drivers`` (a frame with
+    ``broker_id``, one row per golden-record row, e.g. the profile table) to
+    avoid building the golden record a second time just for its keys.
+    """
+    listed = listed_loads(golden, loads, numbers, rules).select("load_number", "broker_id", "score")
+    ids = drivers if drivers is not None else golden.select("broker_id")
+    out = pairs_with(ids, listed, numbers)
     score = F.coalesce(F.col("score"), F.lit(0.0))
     return out.select(
         "driver_id",
-        "load_id",
+        F.col("load_number").alias("load_id"),
         "broker_id",
         score.alias("recommendation_score"),
         match_tier(score, rules).alias("risk_level"),
@@ -124,6 +154,29 @@ def recommendations(
     )
 
 
+def recommendation_view_for_list(
+    golden: DataFrame,
+    loads: DataFrame,
+    drivers: DataFrame,
+    numbers: Sequence[int] = DEFAULT.load_numbers,
+    rules: ScoreRules = DEFAULT.score,
+) -> DataFrame:
+    """:func:`recommendation_view` of :func:`recommendations`, with one golden join.
+
+    Pairs whose load is unknown or whose load broker has no golden row are
+    dropped, as in the general view.
+    """
+    extra = ("broker_name", "composite_risk_score")
+    listed = listed_loads(golden, loads, numbers, rules, extra=extra).filter(
+        F.col("_has_broker").isNotNull()
+    )
+    out = pairs_with(drivers, listed, numbers, how="inner")
+    score = F.coalesce(F.col("score"), F.lit(0.0))
+    return out.withColumn("recommendation_score", score).withColumn(
+        "risk_level", match_tier(score, rules)
+    ).withColumn("load_id", F.col("load_number")).select(*VIEW_COLUMNS)
+
+
 def _key_text(n: int) -> str:
     text = str(int(n))
     return "LOAD-" + (text.rjust(7, "0") if len(text) <= 7 else text[:7])

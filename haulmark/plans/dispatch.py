@@ -20,8 +20,13 @@ def load_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recommendation_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Recommendation pairs as a lazy plan (no write)."""
-    return scoring.recommendations(golden(spark, root), Tables(spark, root).loads)
+    """Recommendation pairs as a lazy plan (no write).
+
+    Drivers are the golden record's broker ids, i.e. the profile table's ids
+    (one golden row per profile row), read directly from the profile table.
+    """
+    t = Tables(spark, root)
+    return scoring.recommendations(golden(spark, root), t.loads, drivers=t.brokers.select("broker_id"))
 
 
 def recommendations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -50,9 +55,10 @@ def driver_top_loads(spark: SparkSession, root: str, min_score: float = 0.5) ->
 
 
 def recommendation_view(spark: SparkSession, root: str) -> DataFrame:
-    g = golden(spark, root)
     t = Tables(spark, root)
-    return scoring.recommendation_view(scoring.recommendations(g, t.loads), t.loads, g)
+    return scoring.recommendation_view_for_list(
+        golden(spark, root), t.loads, t.brokers.select("broker_id")
+    )
 
 
 def load_display(spark: SparkSession, root: str) -> DataFrame:
