@@ -110,19 +110,41 @@ def golden_record(
     refreshed_at: Column | None = None,
 ) -> DataFrame:
     """Build the 30-column golden record, one row per ``brokers`` row."""
-    inv = invoice_profile(invoices, rules)
-    geo = geo_lane_density(loads)
-    latest = latest_weather(weather).select(
+    return assemble_golden(
+        brokers,
+        invoice_profile(invoices, rules),
+        geo_lane_density(loads),
+        latest_weather(weather),
+        rules,
+        refreshed_at,
+    )
+
+
+def assemble_golden(
+    brokers: DataFrame,
+    profile: DataFrame,
+    geo: DataFrame,
+    latest: DataFrame,
+    rules: RiskRules = DEFAULT.risk,
+    refreshed_at: Column | None = None,
+) -> DataFrame:
+    """Golden record from its parts, each one row per key.
+
+    ``profile`` has the columns of :func:`invoice_profile` (per broker), ``geo``
+    those of :func:`geo_lane_density` (per broker) and ``latest`` those of
+    :func:`latest_weather` (per city).
+    """
+    weather_side = latest.select(
         F.col("city_name").alias("_origin_city"),
         F.col("weather_risk_level").alias("current_weather_risk"),
         F.col("avg_temp_f").alias("origin_temp_f"),
         F.col("max_wind_mph").alias("origin_wind_mph"),
     )
     g = (
-        brokers.join(inv, "broker_id", "left")
-        .join(geo, "broker_id", "left")
+        brokers.join(profile, "broker_id", "left")
+        .join(geo.select("broker_id", "origin_cells", "lane_density"), "broker_id", "left")
         .withColumn("_origin_city", F.split_part(F.col("primary_origin"), F.lit(","), F.lit(1)))
-        .join(latest, "_origin_city", "left")
+        .join(weather_side, "_origin_city", "left")
     )
     zero_dec = F.lit(0).cast("decimal(28,2)")
     g = g.select(

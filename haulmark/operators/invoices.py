@@ -7,6 +7,8 @@ bounded aggregation buffer per task, never a hot task.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -137,3 +139,117 @@ def sandbox_aggregation(invoices: DataFrame, top: int = 10) -> DataFrame:
     ).select(
         "rank", "broker_id", "invoice_count", "total_factored", "avg_payment_days", "amount_stddev"
     )
+
+
+# --- mergeable per-broker state ------------------------------------------
+#
+# The invoice profile can be kept as state that merges by addition: payment
+# sums per broker, counts per (broker, origin) and (broker, destination), and
+# the set of (broker, lane) texts. Adding a batch of invoices touches only
+# the state of the brokers it names, so a refresh never rereads history.
+
+
+@dataclass(frozen=True)
+class InvoiceState:
+    pay: DataFrame       # broker_id + additive sums and counts
+    origins: DataFrame   # broker_id, origin_city, n
+    dests: DataFrame     # broker_id, destination_city, n
+    lanes: DataFrame     # broker_id, lane (distinct)
+
+    PARTS = ("pay", "origins", "dests", "lanes")
+
+    def part(self, name: str) -> DataFrame:
+        return getattr(self, name)
+
+    def restrict(self, keys: DataFrame) -> InvoiceState:
+        """State of the brokers in ``keys`` (a frame with ``broker_id``)."""
+        return InvoiceState(*[self.part(n).join(keys, "broker_id", "left_semi") for n in self.PARTS])
+
+
+_PAY_SUMS = (
+    "total_invoices", "_amount_sum", "_amount_count", "_lag_sum", "_paid_count",
+    "late_payment_count", "disputed_invoices", "_outstanding", "_miles_sum", "_miles_count",
+)
+
+
+def invoice_state(invoices: DataFrame, rules: RiskRules = DEFAULT.risk) -> InvoiceState:
+    inv = _with_broker(invoices)
+    lag = payment_lag()
+    amount = F.col("invoice_amount")
+    pay = inv.groupBy("broker_id").agg(
+        F.count(F.lit(1)).alias("total_invoices"),
+        F.sum(amount).cast("decimal(38,2)").alias("_amount_sum"),
+        F.count(amount).alias("_amount_count"),
+        F.sum(lag.cast("long")).alias("_lag_sum"),
+        F.count(lag).alias("_paid_count"),
+        F.count_if(lag > F.lit(rules.late_after_days)).alias("late_payment_count"),
+        F.count_if(F.col("status") == F.lit("DISPUTED")).alias("disputed_invoices"),
+        F.sum(F.when(F.col("payment_received_date").isNull(), amount).otherwise(F.lit(0)))
+        .cast("decimal(38,2)").alias("_outstanding"),
+        F.sum(F.col("miles").cast("long")).alias("_miles_sum"),
+        F.count("miles").alias("_miles_count"),
+    )
+    origins = inv.filter(F.col("origin_city").isNotNull()).groupBy("broker_id", "origin_city").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    dests = inv.filter(F.col("destination_city").isNotNull()).groupBy(
+        "broker_id", "destination_city"
+    ).agg(F.count(F.lit(1)).alias("n"))
+    lanes = inv.select("broker_id", lane_text().alias("lane")).filter(F.col("lane").isNotNull()).distinct()
+    return InvoiceState(pay, origins, dests, lanes)
+
+
+def merge_state(a: InvoiceState, b: InvoiceState) -> InvoiceState:
+    """State of the union of two invoice sets (sums add, lane sets unite)."""
+    pay = a.pay.unionByName(b.pay).groupBy("broker_id").agg(
+        *[F.sum(c).alias(c) for c in _PAY_SUMS]
+    ).select(
+        "broker_id",
+        *[F.col(c).cast("decimal(38,2)").alias(c) if c in ("_amount_sum", "_outstanding") else F.col(c)
+          for c in _PAY_SUMS],
+    )
+    origins = a.origins.unionByName(b.origins).groupBy("broker_id", "origin_city").agg(
+        F.sum("n").alias("n")
+    )
+    dests = a.dests.unionByName(b.dests).groupBy("broker_id", "destination_city").agg(
+        F.sum("n").alias("n")
+    )
+    lanes = a.lanes.unionByName(b.lanes).distinct()
+    return InvoiceState(pay, origins, dests, lanes)
+
+
+def _most_frequent(counts: DataFrame, col: str, out: str) -> DataFrame:
+    """Per broker, the value with the highest count (ties: smallest value)."""
+    return counts.groupBy("broker_id").agg(
+        F.min_by(F.col(col), F.struct((-F.col("n")).alias("neg_n"), F.col(col).alias("v"))).alias(out)
+    )
+
+
+def profile_from_state(state: InvoiceState) -> DataFrame:
+    """The columns of :func:`invoice_profile`, computed from merged state."""
+    lanes = state.lanes.groupBy("broker_id").agg(F.count(F.lit(1)).alias("unique_lanes"))
+    origin = _most_frequent(state.origins, "origin_city", "primary_origin")
+    dest = _most_frequent(state.dests, "destination_city", "primary_destination")
+    p = (
+        state.pay.join(lanes, "broker_id", "left")
+        .join(origin, "broker_id", "left")
+        .join(dest, "broker_id", "left")
+    )
+    return p.select(
+        "broker_id",
+        "total_invoices",
+        F.col("_amount_sum").cast("decimal(28,2)").alias("total_factored_amount"),
+        ratio_half_away(F.col("_amount_sum"), F.col("_amount_count"), decimals=2).alias(
+            "avg_invoice_amount"
+        ),
+        (F.col("_lag_sum") / F.col("_paid_count")).alias("avg_days_to_pay"),
+        "late_payment_count",
+        "disputed_invoices",
+        F.col("_outstanding").cast("decimal(28,2)").alias("outstanding_amount"),
+        F.coalesce(F.col("unique_lanes"), F.lit(0).cast("long")).alias("unique_lanes"),
+        "primary_origin",
+        "primary_destination",
+        ratio_half_away(F.col("_miles_sum"), F.col("_miles_count"), decimals=0).alias("avg_haul_miles"),
+        "_lag_sum",
+        "_paid_count",
+    )

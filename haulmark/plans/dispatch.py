@@ -35,6 +35,22 @@ def recommendations(spark: SparkSession, root: str, out: str | None = None) -> D
     return write_table(recommendation_rows(spark, root), path, cluster_by=("driver_id", "load_id"))
 
 
+def lookup_recommendation(spark: SparkSession, table: str, driver_id: int,
+                          load_number: int) -> DataFrame:
+    """Serve one pair from a written recommendations table.
+
+    The table is range-clustered and sorted on (driver_id, load_id), so the
+    equality filters are pushed into the Parquet scan and skip every row
+    group whose min/max excludes the pair.
+    """
+    from pyspark.sql import functions as F
+
+    recs = spark.read.parquet(table)
+    return recs.filter(
+        (F.col("driver_id") == F.lit(int(driver_id))) & (F.col("load_id") == F.lit(int(load_number)))
+    ).select("driver_id", "load_id", "recommendation_score", "risk_level", "computed_at")
+
+
 def tier_summary(spark: SparkSession, root: str) -> DataFrame:
     return scoring.tier_summary(recommendation_rows(spark, root))
 

@@ -86,7 +86,9 @@ class IngestStore:
 def accept_batch(batch: DataFrame, batch_id: int, store: IngestStore) -> DataFrame:
     """Split one micro-batch into quarantine and new accepted rows; write both.
 
-    Returns the accepted rows written for this batch (read back).
+    Returns the rows of this batch whose text was not accepted before (read
+    back from the written files); an earlier copy that supersedes an accepted
+    row is written but not returned, since its invoice is already counted.
     """
     spark = batch.sparkSession
     classified = classify(batch).persist()
@@ -123,7 +125,11 @@ def accept_batch(batch: DataFrame, batch_id: int, store: IngestStore) -> DataFra
     classified.unpersist()
     if matched is not None:
         matched.unpersist()
-    return spark.read.parquet(path)
+    written = spark.read.parquet(path)
+    if superseded is None:
+        return written
+    again = spark.read.parquet(gone_path).select("text_hash", "raw_data")
+    return written.join(again, ["text_hash", "raw_data"], "left_anti").select(*written.columns)
 
 
 def start_ingest(

@@ -1,13 +1,22 @@
 """Bounded-staleness refresh of the golden record while invoices land.
 
 The refresh stream runs the ingest step of :mod:`haulmark.streaming.ingest`
-and then, in the same micro-batch, recomputes the golden-record rows of the
-brokers named by newly accepted invoices only. Untouched rows are carried
-over from the previous version. Versions live in ``golden/v=<n>``: version 0
-is the full build, version ``N+1`` is written by batch ``N`` from version
-``N`` or earlier, so a replayed batch rewrites the same version and readers
-always see a complete one. With a processing-time trigger of at most five
-minutes, a refreshed row is at most one trigger interval plus one batch
+and then, in the same micro-batch, updates the golden record of the brokers
+named by newly accepted invoices only.
+
+It keeps the invoice profile as mergeable state (payment sums per broker,
+counts per broker and city, the set of broker lanes; see
+``operators.invoices.InvoiceState``). A batch merges its own invoices into
+the state and recomputes the golden rows of the touched brokers from their
+state, their carried-over load spread and the stored latest weather, so its
+cost follows the state and the batch, never the invoice history; a broker
+holding a third of all invoices costs the same as any other.
+
+Version ``N+1`` (state parts, golden table and a commit marker under
+``versions/v=N+1``) is written by batch ``N`` from the latest committed
+version not above ``N``, so a replayed batch rewrites the same version and
+readers only ever see committed ones. With a processing-time trigger of at
+most five minutes, a refreshed row is at most one interval plus one batch
 behind the latest accepted document.
 """
 
@@ -20,12 +29,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from haulmark.config import DEFAULT, RiskRules
-from haulmark.operators.golden import golden_record
+from haulmark.operators.geo import geo_lane_density
+from haulmark.operators.golden import assemble_golden
+from haulmark.operators.invoices import InvoiceState, invoice_state, merge_state, profile_from_state
+from haulmark.operators.landing import to_invoice_schema
+from haulmark.operators.weather import latest_weather
 from haulmark.sources.landing import exists, landing_stream, list_children
 from haulmark.sources.tables import Tables
 from haulmark.streaming.ingest import IngestStore, accept_batch
 
-SUCCESS_MARKER = "_SUCCESS"
+COMMIT_MARKER = "_COMMITTED"
 
 
 @dataclass(frozen=True)
@@ -38,13 +51,21 @@ class GoldenStore:
 
     @property
     def versions(self) -> str:
-        return f"{self.root}/golden"
+        return f"{self.root}/versions"
+
+    @property
+    def geo(self) -> str:
+        return f"{self.root}/geo"
+
+    @property
+    def weather(self) -> str:
+        return f"{self.root}/latest_weather"
 
     def version_path(self, v: int) -> str:
         return f"{self.versions}/v={v}"
 
     def latest_version(self, spark: SparkSession, at_most: int | None = None) -> int | None:
-        """Highest complete version (optionally not above ``at_most``)."""
+        """Highest committed version (optionally not above ``at_most``)."""
         done = []
         for name in list_children(spark, self.versions):
             if not name.startswith("v="):
@@ -52,52 +73,83 @@ class GoldenStore:
             v = int(name[2:])
             if at_most is not None and v > at_most:
                 continue
-            if exists(spark, f"{self.version_path(v)}/{SUCCESS_MARKER}"):
+            if exists(spark, f"{self.version_path(v)}/{COMMIT_MARKER}"):
                 done.append(v)
         return max(done) if done else None
 
     def read(self, spark: SparkSession, v: int | None = None) -> DataFrame:
+        """The golden record of version ``v`` (default: latest committed)."""
         version = self.latest_version(spark) if v is None else v
         if version is None:
             raise FileNotFoundError(f"no golden-record version under {self.versions}")
-        return spark.read.parquet(self.version_path(version))
+        return spark.read.parquet(f"{self.version_path(version)}/golden")
+
+    def read_state(self, spark: SparkSession, v: int) -> InvoiceState:
+        base = self.version_path(v)
+        return InvoiceState(*[spark.read.parquet(f"{base}/{p}") for p in InvoiceState.PARTS])
+
+    def write_state(self, spark: SparkSession, v: int, state: InvoiceState) -> InvoiceState:
+        """Write the state parts of version ``v`` and return them read back."""
+        base = self.version_path(v)
+        for p in InvoiceState.PARTS:
+            state.part(p).write.mode("overwrite").parquet(f"{base}/{p}")
+        return self.read_state(spark, v)
+
+    def commit(self, spark: SparkSession, v: int, golden: DataFrame) -> None:
+        """Write the golden table of version ``v``, then its commit marker."""
+        base = self.version_path(v)
+        golden.write.mode("overwrite").parquet(f"{base}/golden")
+        jvm = spark.sparkContext._jvm
+        marker = jvm.org.apache.hadoop.fs.Path(f"{base}/{COMMIT_MARKER}")
+        fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        fs.create(marker, True).close()
 
 
 def all_invoices(spark: SparkSession, tables: Tables, store: GoldenStore,
                  up_to_batch: int | None = None) -> DataFrame:
-    """Batch invoice table plus the accepted landed invoices (up to a batch)."""
+    """The invoice table with the accepted landed invoices appended."""
     added = store.ingest.accepted_invoices(spark, up_to_batch)
     return tables.invoices if added is None else tables.invoices.unionByName(added)
 
 
 def initial_build(spark: SparkSession, tables: Tables, store: GoldenStore,
                   rules: RiskRules = DEFAULT.risk) -> None:
-    """Write version 0 (the full build) unless a version already exists."""
+    """Write version 0 (state and golden record of the batch tables) unless one exists."""
     if store.latest_version(spark) is not None:
         return
-    g = golden_record(tables.brokers, tables.invoices, tables.loads, tables.weather, rules)
-    g.write.mode("overwrite").parquet(store.version_path(0))
+    # loads and weather do not change while invoices stream: store their parts once
+    geo_lane_density(tables.loads).write.mode("overwrite").parquet(store.geo)
+    latest_weather(tables.weather).write.mode("overwrite").parquet(store.weather)
+    written = store.write_state(spark, 0, invoice_state(tables.invoices, rules))
+    golden = assemble_golden(
+        tables.brokers, profile_from_state(written), spark.read.parquet(store.geo),
+        spark.read.parquet(store.weather), rules,
+    )
+    store.commit(spark, 0, golden)
 
 
 def refresh_batch(batch: DataFrame, batch_id: int, tables: Tables, store: GoldenStore,
                   rules: RiskRules = DEFAULT.risk) -> None:
     """Ingest one micro-batch and upsert the golden rows of the brokers it touches."""
     spark = batch.sparkSession
-    added = accept_batch(batch, batch_id, store.ingest)
-    touched = added.filter(F.col("broker_id").isNotNull()).select("broker_id").distinct()
+    fresh = to_invoice_schema(accept_batch(batch, batch_id, store.ingest))
+    touched = fresh.filter(F.col("broker_id").isNotNull()).select("broker_id").distinct()
     if touched.isEmpty():
         return
-    prev = store.read(spark, store.latest_version(spark, at_most=batch_id))
-    invoices = all_invoices(spark, tables, store, up_to_batch=batch_id)
-    fresh = golden_record(
+    prev_v = store.latest_version(spark, at_most=batch_id)
+    state = merge_state(store.read_state(spark, prev_v), invoice_state(fresh, rules))
+    prev_golden = store.read(spark, prev_v)
+    new_v = batch_id + 1
+    written = store.write_state(spark, new_v, state)
+    updated = assemble_golden(
         tables.brokers.join(touched, "broker_id", "left_semi"),
-        invoices.join(touched, "broker_id", "left_semi"),
-        tables.loads.join(touched, "broker_id", "left_semi"),
-        tables.weather,
+        profile_from_state(written.restrict(touched)),
+        spark.read.parquet(store.geo).join(touched, "broker_id", "left_semi"),
+        spark.read.parquet(store.weather),
         rules,
     )
-    kept = prev.join(touched, "broker_id", "left_anti")
-    kept.unionByName(fresh).write.mode("overwrite").parquet(store.version_path(batch_id + 1))
+    golden = prev_golden.join(touched, "broker_id", "left_anti").unionByName(updated)
+    store.commit(spark, new_v, golden)
 
 
 def start_refresh(

@@ -164,3 +164,18 @@ def test_exact_ratio_rounding(spark):
 def test_strict_least_is_null_on_any_null(spark):
     df = spark.createDataFrame([(None, 850), (900, 850)], "a int, b int")
     assert [r[0] for r in df.select(strict_least(F.col("a"), F.col("b"))).collect()] == [None, 850]
+
+
+def test_profile_from_merged_state_equals_one_pass_profile(spark):
+    import os
+
+    from haulmark.operators.invoices import invoice_profile, invoice_state, merge_state, profile_from_state
+    from haulmark.sources.tables import Tables
+    from tests.conftest import data_dir
+
+    inv = Tables(spark, os.path.join(data_dir(), "odd")).invoices
+    a, b = inv.randomSplit([0.5, 0.5], seed=7)
+    merged = profile_from_state(merge_state(invoice_state(a), invoice_state(b)))
+    direct = invoice_profile(inv)
+    cols = direct.columns
+    assert sorted(map(tuple, merged.select(*cols).collect())) == sorted(map(tuple, direct.collect()))
