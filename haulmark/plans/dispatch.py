@@ -77,6 +77,12 @@ def recommendation_view(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def lane_rate_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    from haulmark.operators.lanes import lane_rate_benchmark as benchmark
+
+    return benchmark(Tables(spark, root).loads)
+
+
 def load_display(spark: SparkSession, root: str) -> DataFrame:
     return scoring.load_display(Tables(spark, root).loads, golden(spark, root))
 
@@ -242,3 +248,12 @@ EQUIPMENT_OPTIONS_SQL = f"""{_VIEW}
 SELECT row_number() OVER (ORDER BY equipment_required)::INTEGER AS position, equipment_required
 FROM (SELECT DISTINCT equipment_required FROM view WHERE equipment_required IS NOT NULL)
 """
+
+LANE_RATE_BENCHMARK_SQL = """
+SELECT origin_city, destination_state, count(*) AS load_count,
+       avg(rate_per_mile) AS avg_rate_per_mile,
+       stddev_samp(rate_per_mile) AS stddev_rate_per_mile,
+       min(rate_per_mile) AS min_rate_per_mile, max(rate_per_mile) AS max_rate_per_mile
+FROM load_postings WHERE rate_per_mile IS NOT NULL
+GROUP BY origin_city, destination_state HAVING count(*) >= 2
+"""

@@ -59,6 +59,7 @@ CASES = {
     "driver_top_loads": (dispatch.driver_top_loads, dispatch.DRIVER_TOP_LOADS_SQL),
     "recommendation_view": (dispatch.recommendation_view, dispatch.RECOMMENDATION_VIEW_SQL),
     "load_display": (dispatch.load_display, dispatch.LOAD_DISPLAY_SQL),
+    "lane_rate_benchmark": (dispatch.lane_rate_benchmark, dispatch.LANE_RATE_BENCHMARK_SQL),
     "command_map": (dispatch.command_map, dispatch.COMMAND_MAP_SQL),
     "map_kpis": (dispatch.map_kpis, dispatch.MAP_KPIS_SQL),
     "driver_options": (dispatch.driver_options, dispatch.DRIVER_OPTIONS_SQL),
