@@ -340,8 +340,10 @@ def command_map(
         "driver_id",
         "inner",
     )
+    # the geocode table has a fixed size (one point per city, independent of
+    # load volume) while a few destination cities carry most map rows: broadcast it
     points = city_points(geocodes).withColumnRenamed("city_name", "destination_city")
-    rows = rows.join(points, "destination_city", "left")
+    rows = rows.join(F.broadcast(points), "destination_city", "left")
     if driver_id is None:
         driver = rows.agg(F.min("driver_id")).scalar()
     elif isinstance(driver_id, Column):
