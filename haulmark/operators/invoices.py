@@ -253,3 +253,17 @@ def profile_from_state(state: InvoiceState) -> DataFrame:
         "_lag_sum",
         "_paid_count",
     )
+
+
+def merge_touched(prev: InvoiceState, delta: InvoiceState, keys: DataFrame) -> InvoiceState:
+    """:func:`merge_state` that re-aggregates only the brokers in ``keys``.
+
+    ``delta`` must only hold brokers of ``keys``. Untouched state rows are
+    copied through (a filtered scan, no shuffle); only the touched brokers'
+    rows and the delta are grouped again.
+    """
+    touched = merge_state(prev.restrict(keys), delta)
+    kept = [prev.part(n).join(keys, "broker_id", "left_anti") for n in InvoiceState.PARTS]
+    return InvoiceState(*[
+        k.unionByName(touched.part(n).select(*k.columns)) for k, n in zip(kept, InvoiceState.PARTS)
+    ])

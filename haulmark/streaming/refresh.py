@@ -31,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from haulmark.config import DEFAULT, RiskRules
 from haulmark.operators.geo import geo_lane_density
 from haulmark.operators.golden import assemble_golden
-from haulmark.operators.invoices import InvoiceState, invoice_state, merge_state, profile_from_state
+from haulmark.operators.invoices import InvoiceState, invoice_state, merge_touched, profile_from_state
 from haulmark.operators.landing import to_invoice_schema
 from haulmark.operators.weather import latest_weather
 from haulmark.sources.landing import exists, landing_stream, list_children
@@ -137,7 +137,7 @@ def refresh_batch(batch: DataFrame, batch_id: int, tables: Tables, store: Golden
     if touched.isEmpty():
         return
     prev_v = store.latest_version(spark, at_most=batch_id)
-    state = merge_state(store.read_state(spark, prev_v), invoice_state(fresh, rules))
+    state = merge_touched(store.read_state(spark, prev_v), invoice_state(fresh, rules), touched)
     prev_golden = store.read(spark, prev_v)
     new_v = batch_id + 1
     written = store.write_state(spark, new_v, state)
