@@ -143,97 +143,98 @@ def sandbox_aggregation(invoices: DataFrame, top: int = 10) -> DataFrame:
 
 # --- mergeable per-broker state ------------------------------------------
 #
-# The invoice profile can be kept as state that merges by addition: payment
-# sums per broker, counts per (broker, origin) and (broker, destination), and
-# the set of (broker, lane) texts. Adding a batch of invoices touches only
-# the state of the brokers it names, so a refresh never rereads history.
+# The invoice profile can be kept as state that merges by addition: one row
+# per (broker, origin city, destination city) with invoice counts and the
+# payment sums of those invoices. Payment metrics add up per broker; the most
+# frequent origin/destination and the distinct lanes are read from the cells
+# of a broker. Adding a batch of invoices touches only the cells of the
+# brokers it names, so a refresh never rereads history.
+
+_MEASURES = (
+    "total_invoices", "_amount_sum", "_amount_count", "_lag_sum", "_paid_count",
+    "late_payment_count", "disputed_invoices", "_outstanding", "_miles_sum", "_miles_count",
+)
+_DECIMAL_MEASURES = ("_amount_sum", "_outstanding")
+CELL_KEYS = ("broker_id", "origin_city", "destination_city")
 
 
 @dataclass(frozen=True)
 class InvoiceState:
-    pay: DataFrame       # broker_id + additive sums and counts
-    origins: DataFrame   # broker_id, origin_city, n
-    dests: DataFrame     # broker_id, destination_city, n
-    lanes: DataFrame     # broker_id, lane (distinct)
-
-    PARTS = ("pay", "origins", "dests", "lanes")
+    """Mergeable invoice state: one row per (broker, origin, destination) cell."""
 
-    def part(self, name: str) -> DataFrame:
-        return getattr(self, name)
+    cells: DataFrame
 
     def restrict(self, keys: DataFrame) -> InvoiceState:
         """State of the brokers in ``keys`` (a frame with ``broker_id``)."""
-        return InvoiceState(*[self.part(n).join(keys, "broker_id", "left_semi") for n in self.PARTS])
+        return InvoiceState(self.cells.join(keys, "broker_id", "left_semi"))
 
 
-_PAY_SUMS = (
-    "total_invoices", "_amount_sum", "_amount_count", "_lag_sum", "_paid_count",
-    "late_payment_count", "disputed_invoices", "_outstanding", "_miles_sum", "_miles_count",
-)
+def _typed_measures() -> list[Column]:
+    return [
+        F.col(c).cast("decimal(38,2)").alias(c) if c in _DECIMAL_MEASURES else F.col(c)
+        for c in _MEASURES
+    ]
 
 
 def invoice_state(invoices: DataFrame, rules: RiskRules = DEFAULT.risk) -> InvoiceState:
-    inv = _with_broker(invoices)
+    """Cells of ``invoices``: one partial aggregate per (broker, origin, destination)."""
     lag = payment_lag()
     amount = F.col("invoice_amount")
-    pay = inv.groupBy("broker_id").agg(
+    cells = _with_broker(invoices).groupBy(*CELL_KEYS).agg(
         F.count(F.lit(1)).alias("total_invoices"),
-        F.sum(amount).cast("decimal(38,2)").alias("_amount_sum"),
+        F.sum(amount).alias("_amount_sum"),
         F.count(amount).alias("_amount_count"),
         F.sum(lag.cast("long")).alias("_lag_sum"),
         F.count(lag).alias("_paid_count"),
         F.count_if(lag > F.lit(rules.late_after_days)).alias("late_payment_count"),
         F.count_if(F.col("status") == F.lit("DISPUTED")).alias("disputed_invoices"),
         F.sum(F.when(F.col("payment_received_date").isNull(), amount).otherwise(F.lit(0)))
-        .cast("decimal(38,2)").alias("_outstanding"),
+        .alias("_outstanding"),
         F.sum(F.col("miles").cast("long")).alias("_miles_sum"),
         F.count("miles").alias("_miles_count"),
     )
-    origins = inv.filter(F.col("origin_city").isNotNull()).groupBy("broker_id", "origin_city").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    dests = inv.filter(F.col("destination_city").isNotNull()).groupBy(
-        "broker_id", "destination_city"
-    ).agg(F.count(F.lit(1)).alias("n"))
-    lanes = inv.select("broker_id", lane_text().alias("lane")).filter(F.col("lane").isNotNull()).distinct()
-    return InvoiceState(pay, origins, dests, lanes)
+    return InvoiceState(cells.select(*CELL_KEYS, *_typed_measures()))
 
 
 def merge_state(a: InvoiceState, b: InvoiceState) -> InvoiceState:
-    """State of the union of two invoice sets (sums add, lane sets unite)."""
-    pay = a.pay.unionByName(b.pay).groupBy("broker_id").agg(
-        *[F.sum(c).alias(c) for c in _PAY_SUMS]
-    ).select(
-        "broker_id",
-        *[F.col(c).cast("decimal(38,2)").alias(c) if c in ("_amount_sum", "_outstanding") else F.col(c)
-          for c in _PAY_SUMS],
-    )
-    origins = a.origins.unionByName(b.origins).groupBy("broker_id", "origin_city").agg(
-        F.sum("n").alias("n")
-    )
-    dests = a.dests.unionByName(b.dests).groupBy("broker_id", "destination_city").agg(
-        F.sum("n").alias("n")
-    )
-    lanes = a.lanes.unionByName(b.lanes).distinct()
-    return InvoiceState(pay, origins, dests, lanes)
+    """State of the union of two invoice sets: cell measures add up."""
+    both = a.cells.unionByName(b.cells)
+    merged = both.groupBy(*CELL_KEYS).agg(*[F.sum(c).alias(c) for c in _MEASURES])
+    return InvoiceState(merged.select(*CELL_KEYS, *_typed_measures()))
+
+
+def merge_touched(prev: InvoiceState, delta: InvoiceState, keys: DataFrame) -> InvoiceState:
+    """:func:`merge_state` that re-aggregates only the brokers in ``keys``.
+
+    ``delta`` must only hold brokers of ``keys``. Untouched cells are copied
+    through (a filtered scan, no shuffle); only the touched brokers' cells and
+    the delta are grouped again.
+    """
+    touched = merge_state(prev.restrict(keys), delta)
+    kept = prev.cells.join(keys, "broker_id", "left_anti")
+    return InvoiceState(kept.unionByName(touched.cells.select(*kept.columns)))
 
 
-def _most_frequent(counts: DataFrame, col: str, out: str) -> DataFrame:
-    """Per broker, the value with the highest count (ties: smallest value)."""
+def _most_frequent(cells: DataFrame, col: str, out: str) -> DataFrame:
+    """Per broker, the non-NULL value with the most invoices (ties: smallest value)."""
+    counts = cells.filter(F.col(col).isNotNull()).groupBy("broker_id", col).agg(
+        F.sum("total_invoices").alias("n")
+    )
     return counts.groupBy("broker_id").agg(
         F.min_by(F.col(col), F.struct((-F.col("n")).alias("neg_n"), F.col(col).alias("v"))).alias(out)
     )
 
 
 def profile_from_state(state: InvoiceState) -> DataFrame:
-    """The columns of :func:`invoice_profile`, computed from merged state."""
-    lanes = state.lanes.groupBy("broker_id").agg(F.count(F.lit(1)).alias("unique_lanes"))
-    origin = _most_frequent(state.origins, "origin_city", "primary_origin")
-    dest = _most_frequent(state.dests, "destination_city", "primary_destination")
+    """The columns of :func:`invoice_profile`, computed from the cells."""
+    cells = state.cells
+    pay = cells.groupBy("broker_id").agg(
+        *[F.sum(c).alias(c) for c in _MEASURES],
+        F.count_distinct(lane_text()).alias("unique_lanes"),
+    )
     p = (
-        state.pay.join(lanes, "broker_id", "left")
-        .join(origin, "broker_id", "left")
-        .join(dest, "broker_id", "left")
+        pay.join(_most_frequent(cells, "origin_city", "primary_origin"), "broker_id", "left")
+        .join(_most_frequent(cells, "destination_city", "primary_destination"), "broker_id", "left")
     )
     return p.select(
         "broker_id",
@@ -246,24 +247,10 @@ def profile_from_state(state: InvoiceState) -> DataFrame:
         "late_payment_count",
         "disputed_invoices",
         F.col("_outstanding").cast("decimal(28,2)").alias("outstanding_amount"),
-        F.coalesce(F.col("unique_lanes"), F.lit(0).cast("long")).alias("unique_lanes"),
+        "unique_lanes",
         "primary_origin",
         "primary_destination",
         ratio_half_away(F.col("_miles_sum"), F.col("_miles_count"), decimals=0).alias("avg_haul_miles"),
         "_lag_sum",
         "_paid_count",
     )
-
-
-def merge_touched(prev: InvoiceState, delta: InvoiceState, keys: DataFrame) -> InvoiceState:
-    """:func:`merge_state` that re-aggregates only the brokers in ``keys``.
-
-    ``delta`` must only hold brokers of ``keys``. Untouched state rows are
-    copied through (a filtered scan, no shuffle); only the touched brokers'
-    rows and the delta are grouped again.
-    """
-    touched = merge_state(prev.restrict(keys), delta)
-    kept = [prev.part(n).join(keys, "broker_id", "left_anti") for n in InvoiceState.PARTS]
-    return InvoiceState(*[
-        k.unionByName(touched.part(n).select(*k.columns)) for k, n in zip(kept, InvoiceState.PARTS)
-    ])

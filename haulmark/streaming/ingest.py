@@ -26,8 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from haulmark.functions.invoice_json import FLAT_COLUMNS
-from haulmark.operators.landing import classify, flatten_valid, to_invoice_schema
+from haulmark.functions.invoice_json import FLAT_COLUMNS, flat_columns
+from haulmark.operators.landing import classify, rows_where, to_invoice_schema
+from haulmark.sources.concurrent import run_all
 from haulmark.sources.landing import exists, landing_stream
 
 ACCEPTED_COLUMNS = (*FLAT_COLUMNS, "ingested_at")
@@ -92,15 +93,19 @@ def accept_batch(batch: DataFrame, batch_id: int, store: IngestStore) -> DataFra
     """
     spark = batch.sparkSession
     classified = classify(batch).persist()
-    (classified.filter(F.col("reason").isNotNull())
-     .select("raw_data", "ingested_at", "reason")
-     .write.mode("overwrite").parquet(f"{store.rejects}/batch_id={batch_id}"))
-
-    # earliest arrival of each distinct valid text (a partial aggregate)
+    rejects = rows_where(
+        classified, F.col("reason").isNotNull(),
+        [F.col("raw_data"), F.col("ingested_at"), F.col("reason")],
+    )
+    valid = rows_where(
+        classified, F.col("reason").isNull(),
+        [F.struct(*flat_columns()).alias("_row"), F.col("raw_data"), F.col("ingested_at")],
+    )
+    # earliest arrival of each distinct valid text; its typed row is a function
+    # of the text, so any copy's row is the same (a partial aggregate)
     firsts = (
-        classified.filter(F.col("reason").isNull())
-        .groupBy("raw_data")
-        .agg(F.min("ingested_at").alias("ingested_at"))
+        valid.groupBy("raw_data")
+        .agg(F.min("ingested_at").alias("ingested_at"), F.any_value("_row").alias("_row"))
         .withColumn("text_hash", F.xxhash64("raw_data"))
     )
     prior = store.read_accepted(spark, before_batch=batch_id)
@@ -116,12 +121,16 @@ def accept_batch(batch: DataFrame, batch_id: int, store: IngestStore) -> DataFra
         earlier = F.col("_old_at").isNotNull() & (F.col("ingested_at") < F.col("_old_at"))
         superseded = matched.filter(earlier).select("text_hash", "raw_data", "of_batch")
         firsts = matched.filter(F.col("_old_at").isNull() | earlier).drop("_old_at", "of_batch")
+    new_rows = firsts.select("_row.*", "ingested_at", "raw_data", "text_hash")
+    path = f"{store.accepted}/batch_id={batch_id}"
     gone_path = f"{store.superseded}/batch_id={batch_id}"
+    writes = [
+        lambda: rejects.write.mode("overwrite").parquet(f"{store.rejects}/batch_id={batch_id}"),
+        lambda: new_rows.write.mode("overwrite").parquet(path),
+    ]
     if superseded is not None:
-        superseded.write.mode("overwrite").parquet(gone_path)
-    new_rows = flatten_valid(classify(firsts), keep=("ingested_at", "raw_data", "text_hash"))
-    path = f"{store.accepted}/batch_id={batch_id}"
-    new_rows.write.mode("overwrite").parquet(path)
+        writes.append(lambda: superseded.write.mode("overwrite").parquet(gone_path))
+    run_all(*writes)
     classified.unpersist()
     if matched is not None:
         matched.unpersist()

@@ -4,8 +4,8 @@ The refresh stream runs the ingest step of :mod:`haulmark.streaming.ingest`
 and then, in the same micro-batch, updates the golden record of the brokers
 named by newly accepted invoices only.
 
-It keeps the invoice profile as mergeable state (payment sums per broker,
-counts per broker and city, the set of broker lanes; see
+It keeps the invoice profile as mergeable state: one row per (broker,
+origin, destination) cell with invoice counts and payment sums (see
 ``operators.invoices.InvoiceState``). A batch merges its own invoices into
 the state and recomputes the golden rows of the touched brokers from their
 state, their carried-over load spread and the stored latest weather, so its
@@ -34,6 +34,7 @@ from haulmark.operators.golden import assemble_golden
 from haulmark.operators.invoices import InvoiceState, invoice_state, merge_touched, profile_from_state
 from haulmark.operators.landing import to_invoice_schema
 from haulmark.operators.weather import latest_weather
+from haulmark.sources.concurrent import run_all
 from haulmark.sources.landing import exists, landing_stream, list_children
 from haulmark.sources.tables import Tables
 from haulmark.streaming.ingest import IngestStore, accept_batch
@@ -85,14 +86,11 @@ class GoldenStore:
         return spark.read.parquet(f"{self.version_path(version)}/golden")
 
     def read_state(self, spark: SparkSession, v: int) -> InvoiceState:
-        base = self.version_path(v)
-        return InvoiceState(*[spark.read.parquet(f"{base}/{p}") for p in InvoiceState.PARTS])
+        return InvoiceState(spark.read.parquet(f"{self.version_path(v)}/cells"))
 
     def write_state(self, spark: SparkSession, v: int, state: InvoiceState) -> InvoiceState:
-        """Write the state parts of version ``v`` and return them read back."""
-        base = self.version_path(v)
-        for p in InvoiceState.PARTS:
-            state.part(p).write.mode("overwrite").parquet(f"{base}/{p}")
+        """Write the state of version ``v`` and return it read back."""
+        state.cells.write.mode("overwrite").parquet(f"{self.version_path(v)}/cells")
         return self.read_state(spark, v)
 
     def commit(self, spark: SparkSession, v: int, golden: DataFrame) -> None:
@@ -117,10 +115,14 @@ def initial_build(spark: SparkSession, tables: Tables, store: GoldenStore,
     """Write version 0 (state and golden record of the batch tables) unless one exists."""
     if store.latest_version(spark) is not None:
         return
-    # loads and weather do not change while invoices stream: store their parts once
-    geo_lane_density(tables.loads).write.mode("overwrite").parquet(store.geo)
-    latest_weather(tables.weather).write.mode("overwrite").parquet(store.weather)
-    written = store.write_state(spark, 0, invoice_state(tables.invoices, rules))
+    # loads and weather do not change while invoices stream: store their parts
+    # once, next to the invoice state (three independent jobs, run together)
+    run_all(
+        lambda: geo_lane_density(tables.loads).write.mode("overwrite").parquet(store.geo),
+        lambda: latest_weather(tables.weather).write.mode("overwrite").parquet(store.weather),
+        lambda: store.write_state(spark, 0, invoice_state(tables.invoices, rules)),
+    )
+    written = store.read_state(spark, 0)
     golden = assemble_golden(
         tables.brokers, profile_from_state(written), spark.read.parquet(store.geo),
         spark.read.parquet(store.weather), rules,
