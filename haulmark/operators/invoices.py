@@ -254,3 +254,27 @@ def profile_from_state(state: InvoiceState) -> DataFrame:
         "_lag_sum",
         "_paid_count",
     )
+
+
+def payment_trend(invoices: DataFrame) -> DataFrame:
+    """Per broker and invoice month: invoices, factored amount, mean payment days.
+
+    One partial aggregate keyed by (broker, month); a broker's months are a
+    bounded number of groups however many invoices it has.
+    """
+    lag = payment_lag()
+    month = F.trunc(F.col("invoice_date"), "month").alias("invoice_month")
+    agg = _with_broker(invoices).groupBy("broker_id", month).agg(
+        F.count(F.lit(1)).alias("invoice_count"),
+        F.sum("invoice_amount").cast("decimal(28,2)").alias("factored_amount"),
+        F.sum(lag.cast("long")).alias("_lag_sum"),
+        F.count(lag).alias("paid_count"),
+    )
+    return agg.select(
+        "broker_id",
+        "invoice_month",
+        "invoice_count",
+        "factored_amount",
+        "paid_count",
+        ratio_half_away(F.col("_lag_sum"), F.col("paid_count"), decimals=1).alias("avg_days_to_pay"),
+    )

@@ -32,6 +32,10 @@ def lane_analysis(spark: SparkSession, root: str) -> DataFrame:
     return invoices.lane_analysis(Tables(spark, root).invoices)
 
 
+def broker_payment_trend(spark: SparkSession, root: str) -> DataFrame:
+    return invoices.payment_trend(Tables(spark, root).invoices)
+
+
 def geo_lane_density(spark: SparkSession, root: str) -> DataFrame:
     return geo.geo_lane_density(Tables(spark, root).loads)
 
@@ -246,3 +250,17 @@ UNION ALL SELECT 'broker_profiles', count(*) FROM broker_profiles
 UNION ALL SELECT 'invoice_transactions', count(*) FROM invoice_transactions
 UNION ALL SELECT 'load_postings', count(*) FROM load_postings
 """
+
+BROKER_PAYMENT_TREND_SQL = """
+SELECT broker_id, date_trunc('month', invoice_date)::DATE AS invoice_month,
+       count(*) AS invoice_count, sum(invoice_amount)::DECIMAL(28,2) AS factored_amount,
+       count(payment_received_date - invoice_date) AS paid_count,
+       CASE WHEN count(payment_received_date - invoice_date) > 0 THEN
+         (sign(sum(payment_received_date - invoice_date))
+          * ((20 * abs(sum(payment_received_date - invoice_date))
+              + count(payment_received_date - invoice_date))
+             // (2 * count(payment_received_date - invoice_date))) / 10.0)::DOUBLE END
+         AS avg_days_to_pay
+FROM invoice_transactions WHERE broker_id IS NOT NULL
+GROUP BY broker_id, date_trunc('month', invoice_date)
+"""

@@ -22,6 +22,7 @@ from tests.conftest import data_dir
 CASES = {
     "payment_metrics": (broker.payment_metrics, golden_sql.PAYMENT_METRICS_SQL),
     "lane_analysis": (broker.lane_analysis, golden_sql.LANE_ANALYSIS_SQL),
+    "broker_payment_trend": (broker.broker_payment_trend, broker.BROKER_PAYMENT_TREND_SQL),
     "geo_lane_density": (broker.geo_lane_density, golden_sql.GEO_LANE_DENSITY_SQL),
     "latest_weather": (broker.latest_weather, golden_sql.LATEST_WEATHER_SQL),
     "golden_record": (broker.golden, golden_sql.GOLDEN_RECORD_SQL),
