@@ -166,6 +166,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def read_source(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
+                options: dict[str, str] | None = None) -> DataFrame:
+    """Read table ``name`` from any file source under its declared schema.
+
+    For feeds delivered as CSV or JSON lines (for example an external weather
+    feed); the schema is applied on read, never inferred.
+    """
+    opts = {"header": "true"} if fmt == "csv" else {}
+    opts.update(options or {})
+    return spark.read.schema(SCHEMAS[name]).format(fmt).options(**opts).load(path)
+
+
 @dataclass
 class Tables:
     """Lazily read raw tables of one folder; each property is a fresh scan plan."""

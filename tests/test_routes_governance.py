@@ -60,3 +60,17 @@ def test_tags_survive_masking_and_are_listed(spark):
     tags = {(r.column_name, r.tag_value) for r in tag_references(spark, masked, "carrier_profiles").collect()}
     assert tags == {("driver_ssn", "SSN"), ("bank_account_number", "BANK_ACCOUNT")}
     assert masked.select(F.col("driver_ssn")).schema[0].metadata[PII_TAG] == "SSN"
+
+
+def test_weather_feed_from_csv_gives_the_same_latest_rows(spark, scratch):
+    import os
+
+    from haulmark.operators.weather import latest_weather
+    from haulmark.sources.tables import read_source, read_table
+    from tests.conftest import data_dir
+
+    src = read_table(spark, os.path.join(data_dir(), "sf0.001"), "texas_weather")
+    src.write.mode("overwrite").option("header", "true").csv(f"{scratch}/weather_csv")
+    feed = read_source(spark, f"{scratch}/weather_csv", "texas_weather", fmt="csv")
+    assert feed.schema == src.schema
+    assert sorted(latest_weather(feed).collect()) == sorted(latest_weather(src).collect())
