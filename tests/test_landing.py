@@ -90,3 +90,28 @@ def test_upsert_latest_arrival_wins_and_keeps_other_rows(spark):
     x1 = [r for r in out if r.invoice_id == "INV-X1"]
     assert len(x1) == 1 and x1[0].status == "PAID" and x1[0].invoice_amount == Decimal("3.00")
     assert sum(1 for r in out if r.invoice_id == "INV-OTHER") == 2
+
+
+def test_snapshot_is_unaffected_by_later_source_writes(spark, scratch):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from haulmark.sources.snapshot import read_snapshot, snapshot_tables
+    from haulmark.sources.tables import Tables, read_table
+    from tests.conftest import data_dir
+
+    src_root = f"{scratch}/live"
+    for name in ("broker_profiles", "carrier_profiles", "invoice_transactions", "load_postings",
+                 "texas_weather"):
+        read_table(spark, os.path.join(data_dir(), "sf0.001"), name).write.parquet(
+            f"{src_root}/{name}.parquet")
+    t = Tables(spark, src_root)
+    report = {r.table_name: r for r in snapshot_tables(t, f"{scratch}/sandbox").collect()}
+    assert all(r.source_rows == r.snapshot_rows for r in report.values())
+    before = report["invoice_transactions"].snapshot_rows
+    t.invoices.limit(3).write.mode("append").parquet(f"{src_root}/invoice_transactions.parquet")
+    assert Tables(spark, src_root).invoices.count() == before + 3
+    snap = read_snapshot(t, f"{scratch}/sandbox", "invoice_transactions")
+    assert snap.count() == before
+    assert snap.agg(F.count_if(F.col("invoice_id").isNull())).first()[0] == 0
