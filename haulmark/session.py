@@ -24,6 +24,29 @@ RECOMMENDED_CONF: dict[str, str] = {
 }
 
 
+def cluster_settings(input_bytes: int, total_cores: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Partition sizing for a cluster run over ``input_bytes`` of Parquet input.
+
+    Scan splits and shuffle partitions target ``partition_bytes`` each, so a
+    task's working set fits an executor core's memory share at any scale;
+    AQE starts from enough shuffle partitions for the whole input (at least
+    two waves of the cluster's cores) and coalesces small ones at run time.
+    A partition more than 5x the median and above 4x the target is split by
+    the skew-join rule.
+    """
+    by_size = max(1, -(-input_bytes // partition_bytes))
+    initial = max(2 * total_cores, by_size)
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(initial),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(initial),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+    }
+
+
 def build_session(
     master: str = "local[*]",
     app_name: str = "haulmark",
