@@ -20,7 +20,8 @@ def sandbox_aggregation(spark: SparkSession, root: str, dest: str | None = None)
     """Snapshot the invoices, then aggregate per broker from the snapshot only."""
     t = Tables(spark, root)
     target = dest or run_folder(spark, "sandbox")
-    snapshot_tables(t, target, ("invoice_transactions",)).collect()
+    # the snapshot is written eagerly; its row-count report is not needed here
+    snapshot_tables(t, target, ("invoice_transactions",))
     return aggregate_invoices(read_snapshot(t, target, "invoice_transactions"))
 
 
