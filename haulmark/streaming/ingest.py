@@ -5,7 +5,8 @@ Each micro-batch (``foreachBatch``):
 1. quarantines invalid documents with their reason (``rejects/batch_id=N``);
 2. keeps one row per distinct document text, with its earliest arrival;
 3. drops texts accepted by an earlier batch (exact re-deliveries), looking
-   them up by a 64-bit text hash first so only candidate rows are compared;
+   them up by the text's SHA-256 digest, so the lookup reads a narrow digest
+   column of earlier batches and never their document texts;
 4. writes the new rows to ``accepted/batch_id=N``.
 
 When files land out of time order, a later batch may hold an earlier copy of
@@ -22,7 +23,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,6 +35,11 @@ from haulmark.sources.landing import exists, landing_stream
 ACCEPTED_COLUMNS = (*FLAT_COLUMNS, "ingested_at")
 
 
+def text_digest(raw: Column) -> Column:
+    """SHA-256 of the document text (32 bytes): equal digests mean equal texts."""
+    return F.unhex(F.sha2(raw, 256))
+
+
 @dataclass(frozen=True)
 class IngestStore:
     """Folder layout of an ingest job."""
@@ -57,7 +63,7 @@ class IngestStore:
         return f"{self.root}/_checkpoint"
 
     def read_accepted(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame | None:
-        """Live accepted rows (with ``text_hash``, ``raw_data``, ``batch_id``), or None if none yet."""
+        """Live accepted rows (with ``text_digest``, ``raw_data``, ``batch_id``), or None if none yet."""
         if not exists(spark, self.accepted):
             return None
         df = spark.read.parquet(self.accepted)
@@ -67,8 +73,8 @@ class IngestStore:
             gone = spark.read.parquet(self.superseded)
             if before_batch is not None:
                 gone = gone.filter(F.col("batch_id") < F.lit(before_batch))
-            gone = gone.select("text_hash", "raw_data", F.col("of_batch").alias("batch_id"))
-            df = df.join(gone, ["text_hash", "raw_data", "batch_id"], "left_anti")
+            gone = gone.select("text_digest", F.col("of_batch").alias("batch_id"))
+            df = df.join(gone, ["text_digest", "batch_id"], "left_anti")
         return df
 
     def accepted_rows(self, spark: SparkSession) -> DataFrame | None:
@@ -106,22 +112,22 @@ def accept_batch(batch: DataFrame, batch_id: int, store: IngestStore) -> DataFra
     firsts = (
         valid.groupBy("raw_data")
         .agg(F.min("ingested_at").alias("ingested_at"), F.any_value("_row").alias("_row"))
-        .withColumn("text_hash", F.xxhash64("raw_data"))
+        .withColumn("text_digest", text_digest(F.col("raw_data")))
     )
     prior = store.read_accepted(spark, before_batch=batch_id)
     superseded = None
     matched = None
     if prior is not None:
-        # only earlier rows sharing a hash with this batch can be copies
+        # earlier rows with a digest of this batch are copies; only the narrow
+        # digest, arrival and batch columns of earlier batches are read
         candidates = prior.select(
-            "text_hash", "raw_data", F.col("ingested_at").alias("_old_at"),
-            F.col("batch_id").alias("of_batch"),
-        ).join(firsts.select("text_hash").distinct(), "text_hash", "left_semi")
-        matched = firsts.join(candidates, ["text_hash", "raw_data"], "left").persist()
+            "text_digest", F.col("ingested_at").alias("_old_at"), F.col("batch_id").alias("of_batch"),
+        ).join(firsts.select("text_digest"), "text_digest", "left_semi")
+        matched = firsts.join(candidates, "text_digest", "left").persist()
         earlier = F.col("_old_at").isNotNull() & (F.col("ingested_at") < F.col("_old_at"))
-        superseded = matched.filter(earlier).select("text_hash", "raw_data", "of_batch")
+        superseded = matched.filter(earlier).select("text_digest", "of_batch")
         firsts = matched.filter(F.col("_old_at").isNull() | earlier).drop("_old_at", "of_batch")
-    new_rows = firsts.select("_row.*", "ingested_at", "raw_data", "text_hash")
+    new_rows = firsts.select("_row.*", "ingested_at", "raw_data", "text_digest")
     path = f"{store.accepted}/batch_id={batch_id}"
     gone_path = f"{store.superseded}/batch_id={batch_id}"
     writes = [
@@ -137,8 +143,8 @@ def accept_batch(batch: DataFrame, batch_id: int, store: IngestStore) -> DataFra
     written = spark.read.parquet(path)
     if superseded is None:
         return written
-    again = spark.read.parquet(gone_path).select("text_hash", "raw_data")
-    return written.join(again, ["text_hash", "raw_data"], "left_anti").select(*written.columns)
+    again = spark.read.parquet(gone_path).select("text_digest")
+    return written.join(again, "text_digest", "left_anti").select(*written.columns)
 
 
 def start_ingest(
