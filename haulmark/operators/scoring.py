@@ -85,11 +85,11 @@ def load_scores(loads: DataFrame, golden: DataFrame, rules: ScoreRules = DEFAULT
 
 
 def _load_list(numbers: Sequence[int]) -> Column:
-    """Array of (load_number, load_key) structs for the fixed load list."""
+    """Array of (load_number, load_key) structs for the fixed load list (each number once)."""
     return F.array(*[
-        F.struct(F.lit(int(n)).cast("long").alias("load_number"),
-                 load_key(F.lit(int(n))).alias("load_key"))
-        for n in numbers
+        F.struct(F.lit(n).cast("long").alias("load_number"),
+                 load_key(F.lit(n)).alias("load_key"))
+        for n in dict.fromkeys(int(x) for x in numbers)
     ])
 
 
