@@ -86,7 +86,7 @@ def _field_ok(name: str) -> Column:
     return absent | good
 
 
-def with_verdict(df: DataFrame, raw: str = "raw_data") -> DataFrame:
+def with_validation(df: DataFrame, raw: str = "raw_data") -> DataFrame:
     """Add ``_doc``, typed ``_v_<field>`` columns and ``reason`` (NULL = valid).
 
     reason: MALFORMED (not one JSON object), MISSING_ID (invoice_id absent or
@@ -120,5 +120,5 @@ def with_verdict(df: DataFrame, raw: str = "raw_data") -> DataFrame:
 
 
 def flat_columns() -> list[Column]:
-    """Typed invoice columns from a frame produced by :func:`with_verdict`."""
+    """Typed invoice columns from a frame produced by :func:`with_validation`."""
     return [F.col(_v(n)).alias(n) for n in FLAT_COLUMNS]

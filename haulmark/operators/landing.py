@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulmark.functions.invoice_json import FLAT_COLUMNS, flat_columns, with_verdict
+from haulmark.functions.invoice_json import FLAT_COLUMNS, flat_columns, with_validation
 from haulmark.operators.ranking import top_k
 from haulmark.sources.tables import INVOICE_TRANSACTIONS
 
@@ -40,7 +40,7 @@ def spread(df: DataFrame) -> DataFrame:
 
 def classify(landing: DataFrame) -> DataFrame:
     """Landing rows with typed field columns and ``reason`` (NULL = valid)."""
-    return with_verdict(spread(landing))
+    return with_validation(spread(landing))
 
 
 def flatten_valid(classified: DataFrame, keep: tuple[str, ...] = ("ingested_at",)) -> DataFrame:

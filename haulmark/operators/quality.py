@@ -1,7 +1,7 @@
 """Data-quality expectations as a DataFrame: one row per check.
 
 Each source is aggregated exactly once into its (check, actual) rows; the
-report is the union of those few rows, and each verdict is evaluated over
+report is the union of those few rows, and each rule is evaluated over
 that small result (one row per check, a fixed number). Schema checks
 (column counts, column presence) read table metadata only.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 PII_COLUMNS = ("driver_ssn", "bank_account_number")
 RAW_TABLES = ("broker_profiles", "carrier_profiles", "invoice_transactions", "load_postings")
 
-# check name -> (rule text, verdict on the actual value; ``ref`` is rows_broker_profiles)
+# check name -> (rule text, test of the actual value; ``ref`` is rows_broker_profiles)
 RULES: dict[str, tuple[str, object]] = {
     **{f"rows_{t}": ("> 0", lambda a, ref: a > 0) for t in RAW_TABLES},
     "golden_rows": ("= rows_broker_profiles", lambda a, ref: a == ref),
@@ -67,10 +67,10 @@ def quality_report(
     ref = F.max(F.when(F.col("check_name") == "rows_broker_profiles", F.col("actual"))).over(everything)
     expected = None
     passed = None
-    for name, (rule, verdict) in RULES.items():
+    for name, (rule, holds) in RULES.items():
         is_it = F.col("check_name") == name
         expected = F.when(is_it, F.lit(rule)) if expected is None else expected.when(is_it, F.lit(rule))
-        ok = verdict(F.col("actual"), ref)
+        ok = holds(F.col("actual"), ref)
         passed = F.when(is_it, ok) if passed is None else passed.when(is_it, ok)
     return report.select(
         "check_name",

@@ -1,7 +1,7 @@
 """Declared schemas of the raw tables and their readers.
 
 Tables are read with these schemas rather than inferred ones, so a file that
-drifts from the contract fails loudly instead of silently changing types.
+drifts from the declared layout fails loudly instead of silently changing types.
 Carrier PII columns carry a ``PII_TYPE`` classification tag in their column
 metadata; it survives projections and Parquet round trips.
 """

@@ -1,4 +1,4 @@
-"""JSON landing: verdicts on made-up documents, export round trip, merge semantics."""
+"""JSON landing: validation of made-up documents, export round trip, merge semantics."""
 
 import datetime as dt
 import json
@@ -46,7 +46,7 @@ def landing(spark, docs):
     )
 
 
-def test_verdicts(spark):
+def test_validation_reasons(spark):
     df = landing(spark, [d for d, _ in CASES])
     rejects = {r.raw_data: r.reason for r in invoice_json_rejects(df).collect()}
     for doc, reason in CASES:
