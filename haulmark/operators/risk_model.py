@@ -125,6 +125,13 @@ def train(
     return TrainedModel(f"{name}/{version}", path, model)
 
 
+def latest_version_path(spark, models_root: str, name: str = "broker_risk") -> str | None:
+    """Folder of the highest saved version of model ``name``, or None."""
+    base = f"{models_root.rstrip('/')}/{name}"
+    taken = [int(n[1:]) for n in list_children(spark, base) if n.startswith("v") and n[1:].isdigit()]
+    return f"{base}/v{max(taken)}" if taken else None
+
+
 def load(path: str) -> PipelineModel:
     return PipelineModel.load(f"{path.rstrip('/')}/pipeline")
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from haulmark.operators import risk_model
 from haulmark.plans.broker import golden
 from haulmark.plans.golden_sql import GOLDEN_RECORD_SQL
-from haulmark.session import run_folder
+from haulmark.session import shared_root
 
 
 def risk_label(spark: SparkSession, root: str) -> DataFrame:
@@ -22,22 +24,27 @@ def feature_stats(spark: SparkSession, root: str) -> DataFrame:
     return risk_model.feature_stats(risk_features(spark, root))
 
 
-def _trained(spark: SparkSession, root: str, models: str | None) -> tuple[risk_model.TrainedModel, DataFrame]:
-    feats = risk_features(spark, root).persist()
-    trained = risk_model.train(feats, models or f"{run_folder(spark, 'models')}")
-    return trained, feats
+def models_folder(spark: SparkSession, root: str) -> str:
+    """Stable model location for the tables of ``root`` under the shared folder."""
+    digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_root(spark)}/haulmark/models/{digest}"
 
 
 def risk_model_train(spark: SparkSession, root: str, models: str | None = None) -> DataFrame:
     """Train, save a new version, and report its training accuracy."""
-    trained, feats = _trained(spark, root, models)
+    feats = risk_features(spark, root).persist()
+    trained = risk_model.train(feats, models or models_folder(spark, root))
     return risk_model.training_summary(trained, feats)
 
 
 def risk_model_scores(spark: SparkSession, root: str, models: str | None = None) -> DataFrame:
-    """Score every broker with the saved model, reloaded from its version folder."""
-    trained, feats = _trained(spark, root, models)
-    return risk_model.score(risk_model.load(trained.path), feats)
+    """Score every broker with the latest saved model (trained and saved first if none)."""
+    folder = models or models_folder(spark, root)
+    feats = risk_features(spark, root).persist()
+    path = risk_model.latest_version_path(spark, folder)
+    if path is None:
+        path = risk_model.train(feats, folder).path
+    return risk_model.score(risk_model.load(path), feats)
 
 
 def model_confusion(spark: SparkSession, root: str, models: str | None = None) -> DataFrame:
