@@ -183,3 +183,25 @@ def test_profile_from_merged_state_equals_one_pass_profile(spark):
     keys = b.select("broker_id").filter("broker_id IS NOT NULL").distinct()
     partial = profile_from_state(merge_touched(invoice_state(a), invoice_state(b), keys))
     assert sorted(map(tuple, partial.select(*cols).collect())) == sorted(map(tuple, direct.collect()))
+
+
+def test_view_over_stored_recommendations_equals_single_join_view(spark):
+    import os
+
+    from haulmark.operators.scoring import (
+        recommendation_view,
+        recommendation_view_for_list,
+        recommendations,
+    )
+    from haulmark.plans.broker import golden
+    from haulmark.sources.tables import Tables
+    from tests.conftest import data_dir
+
+    root = os.path.join(data_dir(), "odd")
+    t = Tables(spark, root)
+    g = golden(spark, root)
+    drivers = t.brokers.select("broker_id")
+    general = recommendation_view(recommendations(g, t.loads, drivers=drivers), t.loads, g)
+    single = recommendation_view_for_list(g, t.loads, drivers)
+    assert general.columns == single.columns
+    assert sorted(map(tuple, general.collect())) == sorted(map(tuple, single.collect()))
