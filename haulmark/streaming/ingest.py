@@ -110,9 +110,13 @@ def accept_batch(batch: DataFrame, batch_id: int, store: IngestStore) -> DataFra
     # earliest arrival of each distinct valid text; its typed row is a function
     # of the text, so any copy's row is the same (a partial aggregate)
     firsts = (
-        valid.groupBy("raw_data")
-        .agg(F.min("ingested_at").alias("ingested_at"), F.any_value("_row").alias("_row"))
-        .withColumn("text_digest", text_digest(F.col("raw_data")))
+        valid.withColumn("text_digest", text_digest(F.col("raw_data")))
+        .groupBy("text_digest")
+        .agg(
+            F.min("ingested_at").alias("ingested_at"),
+            F.any_value("_row").alias("_row"),
+            F.any_value("raw_data").alias("raw_data"),
+        )
     )
     prior = store.read_accepted(spark, before_batch=batch_id)
     superseded = None
