@@ -3,9 +3,10 @@
 * ``top_k``: ``orderBy(...).limit(k)`` plans as TakeOrderedAndProject (a bounded
   heap per task); only the k survivors are numbered.
 * ``with_positions``: a dense 1..n position over a globally sorted table. The
-  sort is range-partitioned; each row's position is its partition's offset
-  (from per-partition counts, one row per partition) plus its index inside
-  the partition, so no task ever holds more than its own range.
+  sort is range-partitioned and checkpointed; each row's position is its
+  partition's offset (from per-partition counts, one row per partition) plus
+  its index inside the partition, so no task ever holds more than its own
+  range.
 """
 
 from __future__ import annotations
@@ -43,9 +44,14 @@ def top_k_per_group(
 
 
 def with_positions(df: DataFrame, order: Sequence[Column], pos_col: str = "position") -> DataFrame:
-    """Number all rows 1..n in ``order`` (a total order) without a single-task window."""
+    """Number all rows 1..n in ``order`` (a total order) without a single-task window.
+
+    The sorted, id-tagged table is checkpointed (written to the shared
+    checkpoint folder) so the per-partition counts and the rows they offset
+    come from the same files and partitions, whatever the runtime re-planning.
+    """
     mid = F.monotonically_increasing_id()
-    ranked = df.orderBy(*order).withColumn("_mid", mid)
+    ranked = df.orderBy(*order).withColumn("_mid", mid).checkpoint(eager=True)
     ranked = ranked.withColumn("_pid", F.shiftright(F.col("_mid"), _LOCAL_BITS)).withColumn(
         "_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     )
