@@ -25,22 +25,29 @@ def golden(spark: SparkSession, root: str) -> DataFrame:
 
 
 def payment_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Per broker: invoices, factored amount, exact mean amount, mean payment lag,
+    late (>45 d), disputed and outstanding totals."""
     return invoices.payment_metrics(Tables(spark, root).invoices)
 
 
 def lane_analysis(spark: SparkSession, root: str) -> DataFrame:
+    """Per broker: distinct lanes, most frequent origin/destination (ties: smallest),
+    mean haul miles."""
     return invoices.lane_analysis(Tables(spark, root).invoices)
 
 
 def broker_payment_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per broker and invoice month: invoices, amount, paid count, mean payment days."""
     return invoices.payment_trend(Tables(spark, root).invoices)
 
 
 def geo_lane_density(spark: SparkSession, root: str) -> DataFrame:
+    """Per broker: distinct hexagon origin cells and (cell, destination state) pairs."""
     return geo.geo_lane_density(Tables(spark, root).loads)
 
 
 def latest_weather(spark: SparkSession, root: str) -> DataFrame:
+    """Per city: latest observation (ties: smallest station code)."""
     return weather.latest_weather(Tables(spark, root).weather)
 
 
@@ -51,74 +58,92 @@ def broker_golden_record(spark: SparkSession, root: str, out: str | None = None)
 
 
 def riskiest_brokers(spark: SparkSession, root: str) -> DataFrame:
+    """The 10."""
     return reports.riskiest_brokers(golden(spark, root))
 
 
 def top_risk_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """15 highest composite risks with their credit, fraud class and exposure."""
     return reports.top_risk_exposure(golden(spark, root))
 
 
 def risk_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Per fraud class: brokers, mean credit, mean payment days, exposure, class order."""
     return reports.risk_distribution(golden(spark, root))
 
 
 def texas_high_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Texas brokers with high fraud class or HIGH weather."""
     return reports.texas_high_risk(golden(spark, root))
 
 
 def texas_severe_weather(spark: SparkSession, root: str) -> DataFrame:
+    """HIGH or SEVERE weather plus group exposure."""
     return reports.texas_severe_weather(golden(spark, root))
 
 
 def double_broker_exposure(spark: SparkSession, root: str) -> DataFrame:
+    """Double-brokering suspects with total exposure."""
     return reports.double_broker_exposure(golden(spark, root))
 
 
 def critical_brokers(spark: SparkSession, root: str) -> DataFrame:
+    """The CRITICAL class."""
     return reports.critical_brokers(golden(spark, root))
 
 
 def top_factored_brokers(spark: SparkSession, root: str) -> DataFrame:
+    """5 largest factored amounts."""
     return reports.top_factored_brokers(golden(spark, root))
 
 
 def slow_payers(spark: SparkSession, root: str, limit: float = 45.0) -> DataFrame:
+    """Brokers paying in more than 45 days."""
     return reports.slow_payers(golden(spark, root), limit)
 
 
 def portfolio_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Mean risk, count above 70, mean days and exposure of the 15 riskiest."""
     return reports.portfolio_kpis(golden(spark, root))
 
 
 def risk_bands(spark: SparkSession, root: str) -> DataFrame:
+    """Gauge colour and row marker per broker."""
     return reports.risk_bands(golden(spark, root))
 
 
 def risk_brief(spark: SparkSession, root: str) -> DataFrame:
+    """Assessment prompt text per CRITICAL broker."""
     return reports.risk_brief(golden(spark, root))
 
 
 def avg_days_by_factoring_type(spark: SparkSession, root: str) -> DataFrame:
+    """Mean payment days per factoring type."""
     return reports.avg_days_by_factoring_type(golden(spark, root))
 
 
 def broker_search(spark: SparkSession, root: str, term: str = "freight") -> DataFrame:
+    """Brokers whose name contains a term (case-insensitive)."""
     return reports.broker_search(golden(spark, root), term)
 
 
 def broker_lookup(spark: SparkSession, root: str, name: str | None = None) -> DataFrame:
+    """Profile of an exact name."""
     return reports.broker_lookup(golden(spark, root), name)
 
 
 def approx_unique_lanes(spark: SparkSession, root: str) -> DataFrame:
+    """HyperLogLog++ estimates of lanes."""
     return invoices.approx_unique_lanes(Tables(spark, root).invoices)
 
 
 def approx_lane_density(spark: SparkSession, root: str) -> DataFrame:
+    """Cells and cell-state pairs per broker."""
     return geo.approx_lane_density(Tables(spark, root).loads)
 
 
 def table_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of the four main tables."""
     t = Tables(spark, root)
     return reports.table_counts(
         {

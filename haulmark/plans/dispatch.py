@@ -16,6 +16,7 @@ DEFAULT_PAIR = (1, 1)
 
 
 def load_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Match score and tier per load."""
     return scoring.load_scores(Tables(spark, root).loads, golden(spark, root))
 
 
@@ -52,25 +53,30 @@ def lookup_recommendation(spark: SparkSession, table: str, driver_id: int,
 
 
 def tier_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs and score statistics per tier."""
     return scoring.tier_summary(recommendation_rows(spark, root))
 
 
 def single_pair_score(spark: SparkSession, root: str, driver_id: int = DEFAULT_PAIR[0],
                       load_number: int = DEFAULT_PAIR[1]) -> DataFrame:
+    """Score of one pair."""
     return scoring.single_pair_score(Tables(spark, root).loads, golden(spark, root), driver_id,
                                      load_number)
 
 
 def match_feed(spark: SparkSession, root: str, open_status: str = "OPEN",
                threshold: float = 0.5) -> DataFrame:
+    """Best 15 open loads above a threshold."""
     return scoring.match_feed(Tables(spark, root).loads, golden(spark, root), open_status, threshold)
 
 
 def driver_top_loads(spark: SparkSession, root: str, min_score: float = 0.5) -> DataFrame:
+    """Up to 8 best recommended loads per driver at or above a minimum score."""
     return scoring.driver_top_loads(recommendation_rows(spark, root), min_score)
 
 
 def recommendation_view(spark: SparkSession, root: str) -> DataFrame:
+    """Recommendations with load and broker risk fields."""
     t = Tables(spark, root)
     return scoring.recommendation_view_for_list(
         golden(spark, root), t.loads, t.brokers.select("broker_id")
@@ -78,29 +84,35 @@ def recommendation_view(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lane_rate_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """Per lane: count, mean, spread and range of rate per mile."""
     from haulmark.operators.lanes import lane_rate_benchmark as benchmark
 
     return benchmark(Tables(spark, root).loads)
 
 
 def load_display(spark: SparkSession, root: str) -> DataFrame:
+    """Its display labels, rate per mile, percent and colour."""
     return scoring.load_display(Tables(spark, root).loads, golden(spark, root))
 
 
 def command_map(spark: SparkSession, root: str, **filters) -> DataFrame:
+    """Map rows of one driver with carrier home and destination point."""
     t = Tables(spark, root)
     return scoring.command_map(recommendation_view(spark, root), t.carriers, t.geocodes, **filters)
 
 
 def map_kpis(spark: SparkSession, root: str, **filters) -> DataFrame:
+    """Their headline numbers."""
     return scoring.map_kpis(command_map(spark, root, **filters))
 
 
 def driver_options(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct drivers with positions."""
     return scoring.driver_options(recommendation_rows(spark, root))
 
 
 def equipment_options(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct equipment types."""
     return scoring.equipment_options(recommendation_view(spark, root))
 
 

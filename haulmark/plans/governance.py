@@ -9,18 +9,22 @@ from haulmark.sources.tables import Tables
 
 
 def carriers_masked(spark: SparkSession, root: str, role: str = "ANALYST") -> DataFrame:
+    """Carriers as a non-privileged role."""
     return governance.carriers_for_role(Tables(spark, root).carriers, role)
 
 
 def carriers_privileged(spark: SparkSession, root: str, role: str = "ACCOUNTADMIN") -> DataFrame:
+    """A privileged role sees them."""
     return governance.carriers_for_role(Tables(spark, root).carriers, role)
 
 
 def pii_tags(spark: SparkSession, root: str) -> DataFrame:
+    """PII classification tags attached to carrier columns."""
     return governance.tag_references(spark, Tables(spark, root).carriers, "carrier_profiles")
 
 
 def masked_peek(spark: SparkSession, root: str) -> DataFrame:
+    """First five masked."""
     return governance.masked_peek(Tables(spark, root).carriers)
 
 

@@ -17,14 +17,17 @@ from haulmark.streaming.refresh import GoldenStore, start_refresh
 
 
 def invoice_json_flatten(spark: SparkSession, root: str) -> DataFrame:
+    """Typed rows of valid landed documents."""
     return landing.invoice_json_flatten(Tables(spark, root).landing)
 
 
 def invoice_json_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined rows with their reason."""
     return landing.invoice_json_rejects(Tables(spark, root).landing)
 
 
 def invoice_json_export(spark: SparkSession, root: str) -> DataFrame:
+    """Invoices as landing JSON."""
     return landing.invoice_json_export(Tables(spark, root).invoices)
 
 
@@ -36,6 +39,7 @@ def invoice_upsert(spark: SparkSession, root: str, out: str | None = None) -> Da
 
 
 def latest_ingested(spark: SparkSession, root: str) -> DataFrame:
+    """The 5 latest landed records."""
     return landing.latest_ingested(Tables(spark, root).landing)
 
 

@@ -11,6 +11,7 @@ from haulmark.sources.tables import Tables
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """One row per data-quality check with actual value, rule and result."""
     t = Tables(spark, root)
     tables = {
         "broker_profiles": t.brokers,

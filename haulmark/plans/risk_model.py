@@ -13,14 +13,17 @@ from haulmark.session import shared_root
 
 
 def risk_label(spark: SparkSession, root: str) -> DataFrame:
+    """High-risk label."""
     return risk_model.risk_label(golden(spark, root))
 
 
 def risk_features(spark: SparkSession, root: str) -> DataFrame:
+    """Classifier features."""
     return risk_model.risk_features(golden(spark, root))
 
 
 def feature_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Their mean and spread."""
     return risk_model.feature_stats(risk_features(spark, root))
 
 
@@ -48,10 +51,12 @@ def risk_model_scores(spark: SparkSession, root: str, models: str | None = None)
 
 
 def model_confusion(spark: SparkSession, root: str, models: str | None = None) -> DataFrame:
+    """Confusion counts and accuracy."""
     return risk_model.confusion(risk_model_scores(spark, root, models))
 
 
 def model_top_risk(spark: SparkSession, root: str, models: str | None = None) -> DataFrame:
+    """The 10 most likely high-risk brokers."""
     return risk_model.top_risk(risk_model_scores(spark, root, models), golden(spark, root))
 
 

@@ -9,11 +9,13 @@ from haulmark.sources.tables import Tables
 
 
 def route_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Road path per load from lane polylines."""
     t = Tables(spark, root)
     return routes.route_paths(t.loads, t.polylines)
 
 
 def route_geojson(spark: SparkSession, root: str) -> DataFrame:
+    """Path and distance parsed from routing responses."""
     return routes.route_geojson(Tables(spark, root).route_responses)
 
 

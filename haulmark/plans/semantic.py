@@ -14,18 +14,22 @@ def _by(spark: SparkSession, root: str, *dims: str) -> DataFrame:
 
 
 def semantic_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """The six metric-model measures per dimension or overall."""
     return _by(spark, root, "hq_state")
 
 
 def semantic_by_factoring_type(spark: SparkSession, root: str) -> DataFrame:
+    """The six metric-model measures per dimension or overall."""
     return _by(spark, root, "factoring_type")
 
 
 def semantic_by_fraud_level(spark: SparkSession, root: str) -> DataFrame:
+    """The six metric-model measures per dimension or overall."""
     return _by(spark, root, "fraud_risk_level")
 
 
 def semantic_totals(spark: SparkSession, root: str) -> DataFrame:
+    """The six metric-model measures per dimension or overall."""
     return _by(spark, root)
 
 

@@ -9,10 +9,12 @@ from haulmark.sources.tables import Tables
 
 
 def weather_by_city_risk(spark: SparkSession, root: str) -> DataFrame:
+    """Weather roll-up per city and risk level."""
     return weather.weather_by_city_risk(Tables(spark, root).weather)
 
 
 def weather_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """First four HIGH cities."""
     return weather.weather_alerts(weather.weather_by_city_risk(Tables(spark, root).weather))
 
 
