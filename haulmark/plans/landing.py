@@ -34,7 +34,11 @@ def invoice_json_export(spark: SparkSession, root: str) -> DataFrame:
 def invoice_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Merge landed versions into a copy of the invoice table and return the merged table."""
     t = Tables(spark, root)
+    source = table_path(root, "invoice_transactions")
     path = out or f"{run_folder(spark, 'invoice_upsert')}/invoice_transactions"
+    if path.rstrip("/") == source.rstrip("/"):
+        # overwriting the table being read would delete its files mid-job
+        raise ValueError("write the merged invoice table to a new location, not over its source")
     return write_table(landing.invoice_upsert(t.invoices, t.landing), path)
 
 

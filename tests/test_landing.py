@@ -115,3 +115,17 @@ def test_snapshot_is_unaffected_by_later_source_writes(spark, scratch):
     snap = read_snapshot(t, f"{scratch}/sandbox", "invoice_transactions")
     assert snap.count() == before
     assert snap.agg(F.count_if(F.col("invoice_id").isNull())).first()[0] == 0
+
+
+def test_upsert_refuses_to_overwrite_its_source(spark):
+    import os
+
+    import pytest
+
+    from haulmark.plans.landing import invoice_upsert as upsert_job
+    from haulmark.sources.tables import table_path
+    from tests.conftest import data_dir
+
+    root = os.path.join(data_dir(), "sf0.001")
+    with pytest.raises(ValueError):
+        upsert_job(spark, root, out=table_path(root, "invoice_transactions"))
