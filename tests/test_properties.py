@@ -66,3 +66,25 @@ def test_scores_in_unit_range_and_one_row_per_load(spark):
     loads = Tables(spark, root).loads.count()
     assert stats.n == stats.ids == loads
     assert 0.0 <= stats.lo <= stats.hi <= 1.0
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.floats(25.0, 49.0), st.floats(-125.0, -66.0)), min_size=1, max_size=200))
+def test_points_fall_in_the_nearest_hexagon(spark, points):
+    import math
+
+    from haulmark.functions.hexgrid import EARTH_RADIUS_KM, HEX_EDGE_KM, hex_cell
+
+    df = spark.createDataFrame(points, "lat double, lon double")
+    q, r = hex_cell(F.col("lat"), F.col("lon"))
+    cells = df.select("lat", "lon", q.alias("q"), r.alias("r")).collect()
+
+    def center(cq, cr):
+        return (HEX_EDGE_KM * (math.sqrt(3) * cq + math.sqrt(3) / 2 * cr), HEX_EDGE_KM * 1.5 * cr)
+
+    for row in cells:
+        x = EARTH_RADIUS_KM * math.radians(row.lon)
+        y = EARTH_RADIUS_KM * math.sin(math.radians(row.lat))
+        own = math.dist((x, y), center(row.q, row.r))
+        for dq, dr in ((1, 0), (1, -1), (0, -1), (-1, 0), (-1, 1), (0, 1)):
+            assert own <= math.dist((x, y), center(row.q + dq, row.r + dr)) + 1e-6
