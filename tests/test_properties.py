@@ -88,3 +88,18 @@ def test_points_fall_in_the_nearest_hexagon(spark, points):
         own = math.dist((x, y), center(row.q, row.r))
         for dq, dr in ((1, 0), (1, -1), (0, -1), (-1, 0), (-1, 1), (0, 1)):
             assert own <= math.dist((x, y), center(row.q + dq, row.r + dr)) + 1e-6
+
+
+def test_golden_from_state_cells_equals_batch_golden(spark):
+    from haulmark.operators.geo import geo_lane_density
+    from haulmark.operators.golden import assemble_golden
+    from haulmark.operators.invoices import invoice_state, profile_from_state
+    from haulmark.operators.weather import latest_weather
+
+    t = Tables(spark, os.path.join(data_dir(), "odd"))
+    via_state = assemble_golden(
+        t.brokers, profile_from_state(invoice_state(t.invoices)), geo_lane_density(t.loads),
+        latest_weather(t.weather),
+    ).drop("last_refreshed")
+    batch = golden_record(t.brokers, t.invoices, t.loads, t.weather).drop("last_refreshed")
+    assert sorted(map(tuple, via_state.collect())) == sorted(map(tuple, batch.collect()))
