@@ -7,6 +7,8 @@ names in ``spark.checkpoint.dir``; nothing is written to machine-local scratch.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -69,7 +71,9 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Falls back to the context's checkpoint folder when it was set through
-    ``SparkContext.setCheckpointDir``. Raises when neither is configured.
+    ``SparkContext.setCheckpointDir``. When neither is configured, a session
+    that runs in one process (``local[...]``) gets a folder of its own; any
+    other master raises, since executors would not share it.
     """
     conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if conf_dir:
@@ -77,6 +81,9 @@ def shared_root(spark: SparkSession) -> str:
     ctx_dir = spark.sparkContext.getCheckpointDir()
     if ctx_dir:
         return ctx_dir.rstrip("/")
+    if re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="haulmark-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set; jobs that write need a shared folder"
     )
