@@ -130,7 +130,7 @@ def train(
             rows = sample.where(F.col("lang").isin(ours + theirs)).select(
                 "features", F.col("lang").isin(ours).cast("double").alias("label")
             )
-            machine = LinearSVC(maxIter=20, regParam=0.001).fit(rows)
+            machine = LinearSVC(maxIter=8, regParam=0.01).fit(rows)
             weights.append(machine.coefficients.toArray()[:, None])
             biases.append(machine.intercept)
             result.duels.append((a, b))
