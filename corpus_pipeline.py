@@ -12,9 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from haulmark.llm import language, mixing, near_text, packing, pii
 from haulmark.llm.staging import numbered, staged
 
-#: Texts whose language vote is less sure than this are taken for no language at all.
-LEAST_LANGUAGE_SCORE = 0.3
-
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents whose language can be told. Without any labelled document, all stay."""
@@ -22,7 +19,7 @@ def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
         return docs
     rows, name = numbered(docs)
     found = language.identify(rows, language.train(docs), text=name["text"])
-    told = found.where(f"lang_pred <> '{language.UNDETERMINED}' and score >= {LEAST_LANGUAGE_SCORE}")
+    told = found.where(f"lang_pred <> '{language.UNDETERMINED}'")
     return told.drop("lang_pred", "score").toDF(*docs.columns)
 
 

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulmark.llm.text_arrays import text_blocks
@@ -24,7 +24,7 @@ from haulmark.llm.text_arrays import text_blocks
 UNDETERMINED = "und"
 FEATURES = 2048
 
-#: At most so many labelled texts per language train the machines.
+#: About so many labelled texts per language train the machines.
 TEXTS_PER_LANGUAGE = 500
 
 #: Families of ISO 639-1 codes. A language that is not listed is a family of its own.
@@ -99,16 +99,16 @@ def train(
 ) -> LanguageModel:
     """Fit the machines on the labelled rows of ``docs``.
 
-    Uses, for each language, the ``per_language`` rows that come first by a hash
-    of ``id``. Rows without a language or without a letter in their text are
+    A hash of ``id`` draws about ``per_language`` rows of each language, or all
+    if it has fewer. Rows without a language or without a letter in their text are
     left out; when none is left, raises ValueError.
     """
-    known = docs.select(F.col(id).alias("id"), F.col(lang).alias("lang"), F.col(text).alias("text"))
-    known = known.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    drawn = known.select("id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
+    known = docs.select(F.col(id).alias("id"), F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null")
+    share = known.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share"))
+    chance = F.pmod(F.xxhash64("id"), F.lit(1_000_003)) / 1_000_003
     sample = (
-        known.join(drawn.drop("n").distinct(), ["id", "lang"], "left_semi")
+        known.join(share, "lang")
+        .where((chance < F.col("share")) & F.col("text").rlike(r"\p{L}"))
         .select("lang", "text")
         .mapInArrow(_features, "lang string, features array<double>")
         .select("lang", array_to_vector("features").alias("features"))

@@ -122,7 +122,7 @@ def _compare(rows: list[dict], size: int, similarity: float) -> tuple[list, list
     shared = common[a, b].astype(np.float64)
     right = (shared / (sizes[a] + sizes[b] - shared) >= similarity) & (a != b)
     block = np.array([r["block"] for r in rows])
-    if block.min() != block.max():  # pairs within a block are compared in that block's own cell
+    if rows[0]["row"] != rows[0]["col"]:  # pairs within a block are compared in that block's own cell
         right &= block[a] != block[b]
     linked[:] = False
     linked[a[right], b[right]] = True

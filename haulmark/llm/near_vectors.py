@@ -57,8 +57,9 @@ def _normalised(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             value = None
             if label.is_valid and vector.is_valid and len(vector) and not vector.values.null_count:
                 value = vector.values.to_numpy(zero_copy_only=False).astype(np.float64)
-                size = np.linalg.norm(value / np.abs(value).max()) * np.abs(value).max() if value.any() else 0.0
-                value = value / size + 0.0 if np.isfinite(value).all() and size > 0 else None
+                value = value / np.abs(value).max() if np.isfinite(value).all() and value.any() else None
+            if value is not None:
+                value = value / np.linalg.norm(value) + 0.0
             vectors.append(None if value is None else value.tobytes())
             nodes.append(None if value is None else hashlib.md5(label.as_py().encode() + b"\0" + vectors[-1]).digest())
         yield pa.RecordBatch.from_arrays(
@@ -86,11 +87,12 @@ def _hashed(batches: Iterator[pa.RecordBatch], tables: int, projections: int) ->
         )
 
 
-def _compare(cell: list[tuple], table: int, similarity: float) -> Iterator[tuple[bytes, int, bytes]]:
+def _compare(cell: list[tuple], at: list[int], similarity: float) -> Iterator[tuple[bytes, int, bytes]]:
+    table, _, row, col = at
     nodes, copies, vectors, keys, blocks = zip(*cell, strict=True)
     values, keys, blocks = np.array([np.frombuffer(v) for v in vectors]), np.array(keys), np.array(blocks)
     a, b = np.nonzero(np.triu(values @ values.T >= similarity, 1))
-    if blocks.min() != blocks.max():  # pairs within a block are compared in that block's own cell
+    if row != col:  # pairs within a block are compared in that block's own cell
         a, b = a[blocks[a] != blocks[b]], b[blocks[a] != blocks[b]]
     if not len(a):
         return
@@ -116,12 +118,12 @@ def _verify(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa
         for *at, node, copies, vector, keys, block in zip(*(batch.column(i).to_pylist() for i in range(len(batch.schema))), strict=True):
             if at != key:
                 if len(cell) > 1:
-                    found.extend(_compare(cell, key[0], similarity))
+                    found.extend(_compare(cell, key, similarity))
                 key, cell = at, []
             cell.append((node, copies, vector, keys, block))
         yield result(found)
     if len(cell) > 1:
-        yield result(list(_compare(cell, key[0], similarity)))
+        yield result(list(_compare(cell, key, similarity)))
 
 
 def near_duplicates(
