@@ -35,13 +35,18 @@ _DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 def parse_document(raw: Column) -> Column:
     """VARIANT of a JSON object text; NULL when the text is not one JSON object.
 
-    The parser stops after the first complete value, so the text must also
-    begin and end with a brace to rule out leading or trailing garbage.
+    The parser stops after the first complete value. So the text is parsed as
+    the element of a list, which must end up with that one element. Text that
+    closes the list itself would still pass; where a text has a closing
+    bracket, it must also parse as the member of an object.
     """
-    text = F.trim(raw)
-    braced = text.startswith("{") & text.endswith("}")
-    doc = F.try_parse_json(raw)
-    return F.when(braced & F.schema_of_variant(doc).startswith("OBJECT"), doc)
+    listed = F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"x":'), raw, F.lit("}")))
+    doc = F.try_variant_get(listed, "$[0]", "variant")
+    alone = F.try_variant_get(listed, "$[1]", "variant").isNull() & (
+        ~F.contains(raw, F.lit("]")) | member.isNotNull()
+    )
+    return F.when(F.schema_of_variant(doc).startswith("OBJECT") & alone, doc)
 
 
 def _m(name: str) -> str:

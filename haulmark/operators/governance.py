@@ -29,6 +29,11 @@ def mask_bank_account(c: Column) -> Column:
     return F.concat(F.lit("******"), F.right(c, F.lit(4)))
 
 
+def _hidden(value: Column) -> Column:
+    """Nothing of the value: for tags without a masking rule of their own."""
+    return F.when(F.lit(False), value)
+
+
 # Masking rule per PII_TYPE tag value.
 MASKS: dict[str, Callable[[Column], Column]] = {
     "SSN": mask_ssn,
@@ -46,11 +51,11 @@ def role_view(df: DataFrame, role: str, privileged: Iterable[str] = PRIVILEGED_R
     cols = []
     for field in df.schema.fields:
         tag = field.metadata.get(PII_TAG)
-        mask = MASKS.get(tag) if tag else None
-        if mask is None:
+        if not tag:
             cols.append(F.col(field.name))
-        else:
-            cols.append(mask(F.col(field.name)).alias(field.name, metadata=field.metadata))
+            continue
+        mask = MASKS.get(tag, _hidden)
+        cols.append(mask(F.col(field.name)).alias(field.name, metadata=field.metadata))
     return df.select(*cols)
 
 
@@ -80,11 +85,17 @@ TAG_SCHEMA = T.StructType([
 ])
 
 
-def tag_references(spark: SparkSession, df: DataFrame, table_name: str) -> DataFrame:
-    """Classification tags attached to ``df``'s columns (read from its schema)."""
+def tag_references(spark: SparkSession, df: DataFrame, table_name: str,
+                   stored: Iterable[str] | None = None) -> DataFrame:
+    """Classification tags attached to ``df``'s columns (read from its schema).
+
+    ``stored`` names the columns that the table's files have; tags of others
+    are left out.
+    """
+    there = set(df.columns if stored is None else stored)
     rows = [
         (table_name, f.name, PII_TAG, f.metadata[PII_TAG])
         for f in df.schema.fields
-        if PII_TAG in f.metadata
+        if PII_TAG in f.metadata and f.name in there
     ]
     return spark.createDataFrame(rows, TAG_SCHEMA)

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from haulmark.functions.invoice_json import FLAT_COLUMNS, flat_columns, with_validation
 from haulmark.operators.ranking import top_k
+from haulmark.session import run_folder
+from haulmark.sources.snapshot import write_table
 from haulmark.sources.tables import INVOICE_TRANSACTIONS
 
 
@@ -25,22 +27,9 @@ def rows_where(df: DataFrame, cond: Column, cols: list[Column]) -> DataFrame:
     return df.select(F.explode(packed).alias("_r")).select("_r.*")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when it has fewer splits.
-
-    JSON parsing is the costly per-row step; a landing table stored as a few
-    large files would otherwise be parsed by a few tasks. Inputs that are
-    already split at least as widely as the cluster pass through unchanged.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def classify(landing: DataFrame) -> DataFrame:
     """Landing rows with typed field columns and ``reason`` (NULL = valid)."""
-    return with_validation(spread(landing))
+    return with_validation(landing)
 
 
 def flatten_valid(classified: DataFrame, keep: tuple[str, ...] = ("ingested_at",)) -> DataFrame:
@@ -69,12 +58,29 @@ def invoice_json_export(invoices: DataFrame) -> DataFrame:
 
 
 def to_invoice_schema(flat: DataFrame) -> DataFrame:
-    """Cast flattened rows to the invoice table's column types."""
-    return flat.select(*[
-        F.col(f.name).cast(f.dataType).alias(f.name) for f in INVOICE_TRANSACTIONS.fields
+    """Flattened rows in the invoice table's column types.
+
+    A document may hold a number that its column cannot, such as 3,000,000,000
+    miles. Such rows are left out, so that one of them never stops a merge or a
+    stream; :func:`out_of_range` lists them.
+    """
+    return flat.where(_fits()).select(*[
+        F.col(f.name).try_cast(f.dataType).alias(f.name) for f in INVOICE_TRANSACTIONS.fields
     ])
 
 
+def _fits() -> Column:
+    fits = F.lit(True)
+    for f in INVOICE_TRANSACTIONS.fields:
+        fits &= F.col(f.name).isNull() | F.col(f.name).try_cast(f.dataType).isNotNull()
+    return fits
+
+
+def out_of_range(flat: DataFrame) -> DataFrame:
+    """Flattened rows with a value that the invoice table cannot hold, with their reason."""
+    return flat.where(~_fits()).withColumn("reason", F.lit("OUT_OF_RANGE"))
+
+
 def latest_versions(flat: DataFrame) -> DataFrame:
     """Per invoice_id, the version with the greatest (ingested_at, raw_data).
 
@@ -90,12 +96,15 @@ def invoice_upsert(invoices: DataFrame, landing: DataFrame) -> DataFrame:
     """Invoice table after merging the latest landed version of each invoice_id.
 
     Rows whose id has a landed version are replaced by it (inserted when new);
-    all other rows stay, repeats included.
+    all other rows stay, repeats included, and so do those whose landed version
+    the invoice table cannot hold. The landed versions are written once to the
+    shared folder, so the documents are parsed only once.
     """
     flat = flatten_valid(classify(landing), keep=("ingested_at", "raw_data"))
-    latest = latest_versions(flat)
+    folder = run_folder(invoices.sparkSession, "landed_versions")
+    latest = write_table(to_invoice_schema(latest_versions(flat)), folder)
     kept = invoices.join(latest.select("invoice_id"), "invoice_id", "left_anti")
-    return to_invoice_schema(kept).unionByName(to_invoice_schema(latest))
+    return kept.select(*latest.columns).unionByName(latest)
 
 
 def ingest_monitor(landing: DataFrame) -> DataFrame:

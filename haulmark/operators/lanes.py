@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def lane_rate_benchmark(loads: DataFrame, min_loads: int = 2) -> DataFrame:
-    """Per lane with at least ``min_loads`` priced loads: count, mean, spread, range."""
+def lane_rate_benchmark(loads: DataFrame, min_loads: int = 1) -> DataFrame:
+    """Per lane with at least ``min_loads`` priced loads: count, mean, spread, range.
+
+    The spread of a single load is NULL.
+    """
     priced = loads.filter(F.col("rate_per_mile").isNotNull())
     stats = priced.groupBy("origin_city", "destination_state").agg(
         F.count(F.lit(1)).alias("load_count"),

@@ -41,8 +41,13 @@ def quality_report(
     tables: dict[str, DataFrame],
     golden: DataFrame,
     recs: DataFrame,
+    carrier_columns: list[str] | None = None,
 ) -> DataFrame:
-    """Row counts, key and range checks over raw tables, golden record and recommendations."""
+    """Row counts, key and range checks over raw tables, golden record and recommendations.
+
+    ``carrier_columns`` are those that the carrier files have, by default those
+    of the given table.
+    """
     rows = F.count(F.lit(1))
     s = F.col("recommendation_score")
     parts = [_long(tables[t], **{f"rows_{t}": rows}) for t in RAW_TABLES]
@@ -54,7 +59,7 @@ def quality_report(
         recommendation_null_keys=F.count_if(F.col("driver_id").isNull() | F.col("load_id").isNull()),
         scores_outside_unit=F.count_if(s.isNull() | (s < 0) | (s > 1)),
     ))
-    present = sum(1 for c in PII_COLUMNS if c in tables["carrier_profiles"].columns)
+    present = sum(1 for c in PII_COLUMNS if c in (carrier_columns or tables["carrier_profiles"].columns))
     meta = spark.createDataFrame(
         [("golden_columns", len(golden.columns)), ("pii_columns_present", present)],
         "check_name string, actual long",

@@ -8,6 +8,8 @@ Everything is Column arithmetic inside generated code; there is no Python UDF.
 
 from __future__ import annotations
 
+import re
+
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -22,8 +24,8 @@ SCORE_INPUTS = ("broker_id", "fraud_risk_level", "credit_score", "composite_risk
 
 
 def load_key(number: Column) -> Column:
-    """``LOAD-`` + load number zero-padded to 7 digits (longer numbers are cut)."""
-    return F.concat(F.lit("LOAD-"), F.lpad(number.cast("string"), 7, "0"))
+    """``LOAD-`` + load number, zero-padded to at least 7 digits."""
+    return F.format_string("LOAD-%07d", number.cast("long"))
 
 
 def match_score(rules: ScoreRules = DEFAULT.score) -> Column:
@@ -177,9 +179,12 @@ def recommendation_view_for_list(
     ).withColumn("load_id", F.col("load_number")).select(*VIEW_COLUMNS)
 
 
-def _key_text(n: int) -> str:
-    text = str(int(n))
-    return "LOAD-" + (text.rjust(7, "0") if len(text) <= 7 else text[:7])
+def _key_text(load: int | str) -> str:
+    """Load id of a load number, or of an id text such as ``LOAD-0000123`` or ``123``."""
+    digits = re.search(r"[0-9]+", str(load))
+    if not digits:
+        raise ValueError(f"no load number in {load!r}")
+    return f"LOAD-{int(digits[0]):07d}"
 
 
 def tier_summary(recs: DataFrame) -> DataFrame:
@@ -197,18 +202,19 @@ def tier_summary(recs: DataFrame) -> DataFrame:
     return ranked.select("risk_level", "order_no", "pair_count", "avg_score", "min_score", "max_score")
 
 
-def single_pair_score(loads: DataFrame, golden: DataFrame, driver_id: int, load_number: int,
+def single_pair_score(loads: DataFrame, golden: DataFrame, driver_id: int, load_number: int | str,
                       rules: ScoreRules = DEFAULT.score) -> DataFrame:
     """Score of one (driver, load number) pair; NULL when the load is unknown.
 
-    The load filter is pushed into the Parquet scan; the driver id does not
-    change the score.
+    ``load_number`` may be a number or a load id text. The load filter is
+    pushed into the Parquet scan; the driver id does not change the score.
     """
-    one = loads.filter(F.col("load_id") == _key_text(load_number))
+    key = _key_text(load_number)
+    one = loads.filter(F.col("load_id") == key)
     scored = scored_loads(one, golden, rules).agg(F.max("score").alias("score"))
     return scored.select(
         F.lit(int(driver_id)).cast("long").alias("driver_id"),
-        F.lit(int(load_number)).cast("long").alias("load_number"),
+        F.lit(int(key.removeprefix("LOAD-"))).cast("long").alias("load_number"),
         "score",
     )
 

@@ -28,7 +28,7 @@ DIMENSIONS = (
     "double_broker_flag", "relationship_start",
 )
 
-# Alternative names for dimensions and for the model itself.
+# Alternative names for dimensions.
 SYNONYMS = {
     "broker": "broker_name",
     "company": "broker_name",
@@ -41,7 +41,6 @@ SYNONYMS = {
     "fraud flag": "double_broker_flag",
     "double brokering": "double_broker_flag",
 }
-MODEL_SYNONYMS = ("broker profile", "broker 360", "golden record")
 
 
 def _metrics() -> dict[str, Callable[[], Column]]:
@@ -69,7 +68,7 @@ METRIC_NAMES = tuple(_metrics())
 
 @dataclass(frozen=True)
 class MetricRequest:
-    metrics: Sequence[str] = METRIC_NAMES
+    metrics: Sequence[str] | None = None
     dimensions: Sequence[str] = ()
     filters: Sequence[str] = ()
     facts: Sequence[str] = field(default_factory=tuple)
@@ -87,8 +86,11 @@ def resolve(name: str) -> str:
 def semantic_query(golden: DataFrame, request: MetricRequest) -> DataFrame:
     """Answer ``request`` over the golden record: one row per dimension combination.
 
-    Facts, when requested without dimensions or metrics, are returned per row.
+    Facts are returned per broker, next to its dimensions, and so exclude
+    metrics; a request for neither gets all metrics.
     """
+    if request.facts and request.metrics:
+        raise ValueError("facts are per broker and metrics per group: request one of them")
     metrics = _metrics()
     filters = _named_filters()
     df = golden
@@ -98,10 +100,13 @@ def semantic_query(golden: DataFrame, request: MetricRequest) -> DataFrame:
     for d in dims:
         if d not in DIMENSIONS:
             raise KeyError(f"{d!r} is not a dimension")
-    if request.facts and not request.metrics:
+    if request.facts:
+        unknown = [f for f in request.facts if resolve(f) not in FACTS]
+        if unknown:
+            raise KeyError(f"not facts: {unknown}")
         return df.select(*dims, *[resolve(f) for f in request.facts])
     aggs = []
-    for m in request.metrics:
+    for m in request.metrics or METRIC_NAMES:
         name = resolve(m)
         if name not in metrics:
             raise KeyError(f"{m!r} is not a metric")

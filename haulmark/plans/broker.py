@@ -13,13 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from haulmark.operators import geo, invoices, reports, weather
 from haulmark.operators.golden import golden_record
 from haulmark.plans.golden_sql import GOLDEN_RECORD_SQL
-from haulmark.session import run_folder
-from haulmark.sources.snapshot import write_table
+from haulmark.session import table_folder
+from haulmark.sources.snapshot import current_table, replace_table
 from haulmark.sources.tables import Tables
 
 
-def golden(spark: SparkSession, root: str) -> DataFrame:
-    """The golden record over the raw tables of ``root`` (lazy plan)."""
+def golden(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    """The golden record over the raw tables of ``root`` (lazy plan).
+
+    With ``stored``, the folder of a golden-record table that
+    :func:`broker_golden_record` wrote, its current version is read instead and
+    no invoice is touched.
+    """
+    if stored:
+        return current_table(spark, stored)
     t = Tables(spark, root)
     return golden_record(t.brokers, t.invoices, t.loads, t.weather)
 
@@ -52,84 +59,86 @@ def latest_weather(spark: SparkSession, root: str) -> DataFrame:
 
 
 def broker_golden_record(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Build the golden record and replace the golden-record table with it."""
-    path = out or f"{run_folder(spark, 'golden_record')}/broker_golden_record"
-    return write_table(golden(spark, root), path)
+    """Build the golden record and replace the golden-record table with it.
+
+    The table is at ``out``, by default the stable folder of ``root``'s tables.
+    """
+    return replace_table(golden(spark, root), out or table_folder(spark, root, "broker_golden_record"))
 
 
-def riskiest_brokers(spark: SparkSession, root: str) -> DataFrame:
-    """The 10."""
-    return reports.riskiest_brokers(golden(spark, root))
+def riskiest_brokers(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    """The 10 brokers with the highest composite risk."""
+    return reports.riskiest_brokers(golden(spark, root, stored))
 
 
-def top_risk_exposure(spark: SparkSession, root: str) -> DataFrame:
-    """15 highest composite risks with their credit, fraud class and exposure."""
-    return reports.top_risk_exposure(golden(spark, root))
+def top_risk_exposure(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    """The 15 highest composite risks with their credit, fraud class and exposure."""
+    return reports.top_risk_exposure(golden(spark, root, stored))
 
 
-def risk_distribution(spark: SparkSession, root: str) -> DataFrame:
+def risk_distribution(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """Per fraud class: brokers, mean credit, mean payment days, exposure, class order."""
-    return reports.risk_distribution(golden(spark, root))
+    return reports.risk_distribution(golden(spark, root, stored))
 
 
-def texas_high_risk(spark: SparkSession, root: str) -> DataFrame:
+def texas_high_risk(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """Texas brokers with high fraud class or HIGH weather."""
-    return reports.texas_high_risk(golden(spark, root))
+    return reports.texas_high_risk(golden(spark, root, stored))
 
 
-def texas_severe_weather(spark: SparkSession, root: str) -> DataFrame:
-    """HIGH or SEVERE weather plus group exposure."""
-    return reports.texas_severe_weather(golden(spark, root))
+def texas_severe_weather(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    """Texas brokers with HIGH or SEVERE weather, with the exposure of the group."""
+    return reports.texas_severe_weather(golden(spark, root, stored))
 
 
-def double_broker_exposure(spark: SparkSession, root: str) -> DataFrame:
+def double_broker_exposure(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """Double-brokering suspects with total exposure."""
-    return reports.double_broker_exposure(golden(spark, root))
+    return reports.double_broker_exposure(golden(spark, root, stored))
 
 
-def critical_brokers(spark: SparkSession, root: str) -> DataFrame:
-    """The CRITICAL class."""
-    return reports.critical_brokers(golden(spark, root))
+def critical_brokers(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    """All brokers of the CRITICAL fraud class."""
+    return reports.critical_brokers(golden(spark, root, stored))
 
 
-def top_factored_brokers(spark: SparkSession, root: str) -> DataFrame:
+def top_factored_brokers(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """5 largest factored amounts."""
-    return reports.top_factored_brokers(golden(spark, root))
+    return reports.top_factored_brokers(golden(spark, root, stored))
 
 
-def slow_payers(spark: SparkSession, root: str, limit: float = 45.0) -> DataFrame:
+def slow_payers(spark: SparkSession, root: str, limit: float = 45.0, stored: str | None = None) -> DataFrame:
     """Brokers paying in more than 45 days."""
-    return reports.slow_payers(golden(spark, root), limit)
+    return reports.slow_payers(golden(spark, root, stored), limit)
 
 
-def portfolio_kpis(spark: SparkSession, root: str) -> DataFrame:
+def portfolio_kpis(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """Mean risk, count above 70, mean days and exposure of the 15 riskiest."""
-    return reports.portfolio_kpis(golden(spark, root))
+    return reports.portfolio_kpis(golden(spark, root, stored))
 
 
-def risk_bands(spark: SparkSession, root: str) -> DataFrame:
+def risk_bands(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """Gauge colour and row marker per broker."""
-    return reports.risk_bands(golden(spark, root))
+    return reports.risk_bands(golden(spark, root, stored))
 
 
-def risk_brief(spark: SparkSession, root: str) -> DataFrame:
+def risk_brief(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """Assessment prompt text per CRITICAL broker."""
-    return reports.risk_brief(golden(spark, root))
+    return reports.risk_brief(golden(spark, root, stored))
 
 
-def avg_days_by_factoring_type(spark: SparkSession, root: str) -> DataFrame:
+def avg_days_by_factoring_type(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """Mean payment days per factoring type."""
-    return reports.avg_days_by_factoring_type(golden(spark, root))
+    return reports.avg_days_by_factoring_type(golden(spark, root, stored))
 
 
-def broker_search(spark: SparkSession, root: str, term: str = "freight") -> DataFrame:
+def broker_search(spark: SparkSession, root: str, term: str = "freight", stored: str | None = None) -> DataFrame:
     """Brokers whose name contains a term (case-insensitive)."""
-    return reports.broker_search(golden(spark, root), term)
+    return reports.broker_search(golden(spark, root, stored), term)
 
 
-def broker_lookup(spark: SparkSession, root: str, name: str | None = None) -> DataFrame:
+def broker_lookup(spark: SparkSession, root: str, name: str | None = None, stored: str | None = None) -> DataFrame:
     """Profile of an exact name."""
-    return reports.broker_lookup(golden(spark, root), name)
+    return reports.broker_lookup(golden(spark, root, stored), name)
 
 
 def approx_unique_lanes(spark: SparkSession, root: str) -> DataFrame:

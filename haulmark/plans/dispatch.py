@@ -7,17 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from haulmark.operators import scoring
 from haulmark.plans.broker import golden
 from haulmark.plans.golden_sql import GOLDEN_RECORD_SQL
-from haulmark.session import run_folder
-from haulmark.sources.snapshot import write_table
+from haulmark.session import table_folder
+from haulmark.sources.snapshot import current_table, replace_table
 from haulmark.sources.tables import Tables
 
 # Default live-lookup pair: the first driver and the first load.
 DEFAULT_PAIR = (1, 1)
 
 
-def load_scores(spark: SparkSession, root: str) -> DataFrame:
+def load_scores(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """Match score and tier per load."""
-    return scoring.load_scores(Tables(spark, root).loads, golden(spark, root))
+    return scoring.load_scores(Tables(spark, root).loads, golden(spark, root, stored))
 
 
 def recommendation_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -32,8 +32,8 @@ def recommendation_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def recommendations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Replace the recommendations table in one write, clustered by (driver_id, load_id)."""
-    path = out or f"{run_folder(spark, 'recommendations')}/recommendations"
-    return write_table(recommendation_rows(spark, root), path, cluster_by=("driver_id", "load_id"))
+    path = out or table_folder(spark, root, "recommendations")
+    return replace_table(recommendation_rows(spark, root), path, cluster_by=("driver_id", "load_id"))
 
 
 def lookup_recommendation(spark: SparkSession, table: str, driver_id: int,
@@ -46,7 +46,7 @@ def lookup_recommendation(spark: SparkSession, table: str, driver_id: int,
     """
     from pyspark.sql import functions as F
 
-    recs = spark.read.parquet(table)
+    recs = current_table(spark, table)
     return recs.filter(
         (F.col("driver_id") == F.lit(int(driver_id))) & (F.col("load_id") == F.lit(int(load_number)))
     ).select("driver_id", "load_id", "recommendation_score", "risk_level", "computed_at")
@@ -58,16 +58,16 @@ def tier_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def single_pair_score(spark: SparkSession, root: str, driver_id: int = DEFAULT_PAIR[0],
-                      load_number: int = DEFAULT_PAIR[1]) -> DataFrame:
+                      load_number: int | str = DEFAULT_PAIR[1], stored: str | None = None) -> DataFrame:
     """Score of one pair."""
-    return scoring.single_pair_score(Tables(spark, root).loads, golden(spark, root), driver_id,
+    return scoring.single_pair_score(Tables(spark, root).loads, golden(spark, root, stored), driver_id,
                                      load_number)
 
 
 def match_feed(spark: SparkSession, root: str, open_status: str = "OPEN",
-               threshold: float = 0.5) -> DataFrame:
-    """Best 15 open loads above a threshold."""
-    return scoring.match_feed(Tables(spark, root).loads, golden(spark, root), open_status, threshold)
+               threshold: float = 0.5, driver_id: int = DEFAULT_PAIR[0], stored: str | None = None) -> DataFrame:
+    """Best 15 open loads above a threshold for one driver; scores do not depend on the driver."""
+    return scoring.match_feed(Tables(spark, root).loads, golden(spark, root, stored), open_status, threshold)
 
 
 def driver_top_loads(spark: SparkSession, root: str, min_score: float = 0.5) -> DataFrame:
@@ -75,11 +75,11 @@ def driver_top_loads(spark: SparkSession, root: str, min_score: float = 0.5) ->
     return scoring.driver_top_loads(recommendation_rows(spark, root), min_score)
 
 
-def recommendation_view(spark: SparkSession, root: str) -> DataFrame:
+def recommendation_view(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """Recommendations with load and broker risk fields."""
     t = Tables(spark, root)
     return scoring.recommendation_view_for_list(
-        golden(spark, root), t.loads, t.brokers.select("broker_id")
+        golden(spark, root, stored), t.loads, t.brokers.select("broker_id")
     )
 
 
@@ -90,9 +90,9 @@ def lane_rate_benchmark(spark: SparkSession, root: str) -> DataFrame:
     return benchmark(Tables(spark, root).loads)
 
 
-def load_display(spark: SparkSession, root: str) -> DataFrame:
+def load_display(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """Its display labels, rate per mile, percent and colour."""
-    return scoring.load_display(Tables(spark, root).loads, golden(spark, root))
+    return scoring.load_display(Tables(spark, root).loads, golden(spark, root, stored))
 
 
 def command_map(spark: SparkSession, root: str, **filters) -> DataFrame:
@@ -153,7 +153,7 @@ recs AS (
          coalesce(s.score, 0.0)::DOUBLE AS recommendation_score,
          {_tier('s.score')} AS risk_level, current_timestamp AS computed_at
   FROM golden g CROSS JOIN nums
-  LEFT JOIN scored s ON s.load_id = 'LOAD-' || lpad(nums.n::VARCHAR, 7, '0'))"""
+  LEFT JOIN scored s ON s.load_id = 'LOAD-' || lpad(nums.n::VARCHAR, greatest(7, length(nums.n::VARCHAR))::INTEGER, '0'))"""
 
 RECOMMENDATIONS_SQL = f"""{_RECS}
 SELECT * FROM recs
@@ -203,7 +203,7 @@ view AS (
          l.equipment_required, l.miles, l.origin_latitude, l.origin_longitude, g.broker_name,
          g.credit_score, g.fraud_risk_level, g.composite_risk_score
   FROM recs r
-  JOIN load_postings l ON l.load_id = 'LOAD-' || lpad(r.load_id::VARCHAR, 7, '0')
+  JOIN load_postings l ON l.load_id = 'LOAD-' || lpad(r.load_id::VARCHAR, greatest(7, length(r.load_id::VARCHAR))::INTEGER, '0')
   JOIN golden g ON g.broker_id = l.broker_id)"""
 
 RECOMMENDATION_VIEW_SQL = f"""{_VIEW}
@@ -267,5 +267,5 @@ SELECT origin_city, destination_state, count(*) AS load_count,
        stddev_samp(rate_per_mile) AS stddev_rate_per_mile,
        min(rate_per_mile) AS min_rate_per_mile, max(rate_per_mile) AS max_rate_per_mile
 FROM load_postings WHERE rate_per_mile IS NOT NULL
-GROUP BY origin_city, destination_state HAVING count(*) >= 2
+GROUP BY origin_city, destination_state
 """

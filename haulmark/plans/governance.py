@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from haulmark.operators import governance
-from haulmark.sources.tables import Tables
+from haulmark.sources.tables import Tables, stored_columns
 
 
 def carriers_masked(spark: SparkSession, root: str, role: str = "ANALYST") -> DataFrame:
@@ -19,12 +19,14 @@ def carriers_privileged(spark: SparkSession, root: str, role: str = "ACCOUNTADMI
 
 
 def pii_tags(spark: SparkSession, root: str) -> DataFrame:
-    """PII classification tags attached to carrier columns."""
-    return governance.tag_references(spark, Tables(spark, root).carriers, "carrier_profiles")
+    """PII classification tags of the carrier columns that the stored table has."""
+    carriers = Tables(spark, root).carriers
+    stored = stored_columns(spark, root, "carrier_profiles")
+    return governance.tag_references(spark, carriers, "carrier_profiles", stored)
 
 
 def masked_peek(spark: SparkSession, root: str) -> DataFrame:
-    """First five masked."""
+    """The first five carriers with masked personal data."""
     return governance.masked_peek(Tables(spark, root).carriers)
 
 

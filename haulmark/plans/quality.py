@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from haulmark.operators.quality import quality_report as build_report
 from haulmark.plans.broker import golden
 from haulmark.plans.dispatch import recommendation_rows
-from haulmark.sources.tables import Tables
+from haulmark.sources.tables import Tables, stored_columns
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
@@ -19,4 +19,5 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
         "invoice_transactions": t.invoices,
         "load_postings": t.loads,
     }
-    return build_report(spark, tables, golden(spark, root), recommendation_rows(spark, root))
+    return build_report(spark, tables, golden(spark, root), recommendation_rows(spark, root),
+                        stored_columns(spark, root, "carrier_profiles"))

@@ -33,14 +33,14 @@ def semantic_totals(spark: SparkSession, root: str) -> DataFrame:
     return _by(spark, root)
 
 
-def semantic_query(spark: SparkSession, root: str, request: MetricRequest | None = None) -> DataFrame:
+def semantic_query(spark: SparkSession, root: str, request: MetricRequest | None = None, stored: str | None = None) -> DataFrame:
     """Answer a metric-model request; by default exposure and days per state for slow payers."""
     req = request or MetricRequest(
         metrics=("total_exposure", "avg_days", "broker_count"),
         dimensions=("state", "risk level"),
         filters=("SLOW PAYERS",),
     )
-    return run_request(golden(spark, root), req)
+    return run_request(golden(spark, root, stored), req)
 
 
 _METRICS = """

@@ -7,6 +7,7 @@ names in ``spark.checkpoint.dir``; nothing is written to machine-local scratch.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import tempfile
 import uuid
@@ -26,17 +27,18 @@ RECOMMENDED_CONF: dict[str, str] = {
 }
 
 
-def cluster_settings(input_bytes: int, total_cores: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
-    """Partition sizing for a cluster run over ``input_bytes`` of Parquet input.
+def cluster_settings(shuffle_bytes: int, total_cores: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Partition sizing for a cluster run whose largest shuffle moves ``shuffle_bytes``.
 
     Scan splits and shuffle partitions target ``partition_bytes`` each, so a
-    task's working set fits an executor core's memory share at any scale;
-    AQE starts from enough shuffle partitions for the whole input (at least
-    two waves of the cluster's cores) and coalesces small ones at run time.
+    task's working set fits an executor core's memory share at any scale.
+    Shuffles are sized by what they move, which for the aggregating jobs here
+    is far less than they read; AQE starts from at least two waves of the
+    cluster's cores and coalesces small partitions at run time.
     A partition more than 5x the median and above 4x the target is split by
     the skew-join rule.
     """
-    by_size = max(1, -(-input_bytes // partition_bytes))
+    by_size = max(1, -(-shuffle_bytes // partition_bytes))
     initial = max(2 * total_cores, by_size)
     return {
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
@@ -89,6 +91,12 @@ def shared_root(spark: SparkSession) -> str:
     )
 
 
+def table_folder(spark: SparkSession, root: str, name: str) -> str:
+    """The stable folder of derived table ``name`` for the raw tables of ``root``."""
+    digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_root(spark)}/haulmark/tables/{digest}/{name}"
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared root."""
     return f"{shared_root(spark)}/haulmark/{job}/{uuid.uuid4().hex}"

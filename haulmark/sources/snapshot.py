@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulmark.sources.landing import exists, list_children
 from haulmark.sources.tables import SNAPSHOT_TABLES, Tables
 
 
@@ -25,6 +26,30 @@ def write_table(df: DataFrame, path: str, cluster_by: tuple[str, ...] = ()) -> D
     return df.sparkSession.read.parquet(path)
 
 
+def _versions(spark: SparkSession, folder: str) -> tuple[list[int], list[int]]:
+    """All versions of a table folder, and those whose write was completed."""
+    found = sorted(int(n[2:]) for n in list_children(spark, folder) if n.startswith("v="))
+    return found, [v for v in found if exists(spark, f"{folder}/v={v}/_SUCCESS")]
+
+
+def replace_table(df: DataFrame, folder: str, cluster_by: tuple[str, ...] = ()) -> DataFrame:
+    """Make ``df`` the new version of the table at ``folder``; return it read back.
+
+    Readers see the previous version until the write is complete, and keep it
+    if the write fails. Earlier versions stay until an operator removes them.
+    """
+    found, _ = _versions(df.sparkSession, folder)
+    return write_table(df, f"{folder}/v={max(found, default=0) + 1}", cluster_by)
+
+
+def current_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest complete version of a table that :func:`replace_table` wrote."""
+    _, complete = _versions(spark, folder)
+    if not complete:
+        raise FileNotFoundError(f"no complete table version under {folder}")
+    return spark.read.parquet(f"{folder}/v={complete[-1]}")
+
+
 def snapshot_tables(tables: Tables, dest: str, names: tuple[str, ...] = SNAPSHOT_TABLES) -> DataFrame:
     """Copy each named table to ``dest/<name>`` and report source vs snapshot rows.
 

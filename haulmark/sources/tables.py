@@ -166,6 +166,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def stored_columns(spark: SparkSession, root: str, name: str) -> list[str]:
+    """Columns that the files of table ``name`` really have.
+
+    A read under the declared schema fills a missing column with NULLs, so
+    checks on a table's columns look at the files.
+    """
+    return spark.read.parquet(table_path(root, name)).columns
+
+
 def read_source(spark: SparkSession, path: str, name: str, fmt: str = "parquet",
                 options: dict[str, str] | None = None) -> DataFrame:
     """Read table ``name`` from any file source under its declared schema.

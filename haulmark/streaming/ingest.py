@@ -34,6 +34,17 @@ from haulmark.sources.landing import exists, landing_stream
 
 ACCEPTED_COLUMNS = (*FLAT_COLUMNS, "ingested_at")
 
+# Stored batches are read with declared schemas: a folder whose first write was
+# interrupted holds no file to infer one from.
+ACCEPTED_SCHEMA = """
+    invoice_id string, broker_id bigint, carrier_id bigint, invoice_amount decimal(38,0),
+    factoring_fee_pct bigint, invoice_date date, factored_date date, payment_received_date date,
+    origin_city string, destination_city string, miles bigint, status string,
+    equipment_type string, funding_method string, ingested_at timestamp, raw_data string,
+    text_digest binary, batch_id int
+"""
+SUPERSEDED_SCHEMA = "text_digest binary, of_batch int, batch_id int"
+
 
 def text_digest(raw: Column) -> Column:
     """SHA-256 of the document text (32 bytes): equal digests mean equal texts."""
@@ -66,11 +77,11 @@ class IngestStore:
         """Live accepted rows (with ``text_digest``, ``raw_data``, ``batch_id``), or None if none yet."""
         if not exists(spark, self.accepted):
             return None
-        df = spark.read.parquet(self.accepted)
+        df = spark.read.schema(ACCEPTED_SCHEMA).parquet(self.accepted)
         if before_batch is not None:
             df = df.filter(F.col("batch_id") < F.lit(before_batch))
         if exists(spark, self.superseded):
-            gone = spark.read.parquet(self.superseded)
+            gone = spark.read.schema(SUPERSEDED_SCHEMA).parquet(self.superseded)
             if before_batch is not None:
                 gone = gone.filter(F.col("batch_id") < F.lit(before_batch))
             gone = gone.select("text_digest", F.col("of_batch").alias("batch_id"))

@@ -159,12 +159,16 @@ def start_refresh(
     tables: Tables,
     landing_location: str,
     store: GoldenStore,
-    processing_time: str | None = "5 minutes",
+    processing_time: str | None = "1 minute",
     available_now: bool = False,
     max_files_per_trigger: int | None = None,
     rules: RiskRules = DEFAULT.risk,
 ) -> StreamingQuery:
-    """Start the refresh stream after making sure a base version exists."""
+    """Start the refresh stream after making sure a base version exists.
+
+    The record is behind by the trigger interval plus the time of a batch; one
+    minute leaves four for the batch within the five that reports allow.
+    """
     initial_build(spark, tables, store, rules)
     source = landing_stream(spark, landing_location, max_files_per_trigger)
 
