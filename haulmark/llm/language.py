@@ -104,11 +104,13 @@ def train(
     left out; when none is left, raises ValueError.
     """
     known = docs.select(F.col(id).alias("id"), F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null")
-    share = known.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share"))
+    counts = known.groupBy("lang").count().collect()  # a row per language
+    share = F.create_map(*(F.lit(x) for r in counts for x in (r["lang"], per_language / r["count"])))
+    if not counts:
+        raise ValueError("no labelled text to learn languages from")
     chance = F.pmod(F.xxhash64("id"), F.lit(1_000_003)) / 1_000_003
     sample = (
-        known.join(share, "lang")
-        .where((chance < F.col("share")) & F.col("text").rlike(r"\p{L}"))
+        known.where((chance < share[F.col("lang")]) & F.col("text").rlike(r"\p{L}"))
         .select("lang", "text")
         .mapInArrow(_features, "lang string, features array<double>")
         .select("lang", array_to_vector("features").alias("features"))
