@@ -8,7 +8,7 @@ from haulmark.operators import scoring
 from haulmark.plans.broker import golden
 from haulmark.plans.golden_sql import GOLDEN_RECORD_SQL
 from haulmark.session import table_folder
-from haulmark.sources.snapshot import current_table, replace_table
+from haulmark.sources.snapshot import current_table, has_table, replace_table
 from haulmark.sources.tables import Tables
 
 # Default live-lookup pair: the first driver and the first load.
@@ -49,7 +49,23 @@ def lookup_recommendation(spark: SparkSession, table: str, driver_id: int,
     recs = current_table(spark, table)
     return recs.filter(
         (F.col("driver_id") == F.lit(int(driver_id))) & (F.col("load_id") == F.lit(int(load_number)))
-    ).select("driver_id", "load_id", "recommendation_score", "risk_level", "computed_at")
+    ).select("driver_id", "load_id", "broker_id", "recommendation_score", "risk_level", "computed_at")
+
+
+def recommendation_lookup(spark: SparkSession, root: str, driver_id: int | None = 1,
+                          load: int | str | None = 1, table: str | None = None) -> DataFrame:
+    """The stored recommendation of one driver and load, without scoring again.
+
+    ``load`` is a load number or a load id text, whose digits form the number.
+    Fills the recommendations table first if it was never written.
+    """
+    folder = table or table_folder(spark, root, "recommendations")
+    if not has_table(spark, folder):
+        recommendations(spark, root, folder)
+    if driver_id is None or load is None:
+        return current_table(spark, folder).limit(0)
+    number = int("".join(c for c in str(load) if c in "0123456789") or 0)
+    return lookup_recommendation(spark, folder, driver_id, number)
 
 
 def tier_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -42,6 +42,11 @@ def replace_table(df: DataFrame, folder: str, cluster_by: tuple[str, ...] = ())
     return write_table(df, f"{folder}/v={max(found, default=0) + 1}", cluster_by)
 
 
+def has_table(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` has a complete table version."""
+    return bool(_versions(spark, folder)[1])
+
+
 def current_table(spark: SparkSession, folder: str) -> DataFrame:
     """The latest complete version of a table that :func:`replace_table` wrote."""
     _, complete = _versions(spark, folder)

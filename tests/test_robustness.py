@@ -118,3 +118,11 @@ def test_requested_facts_are_returned(spark, stored):
         by_hand.setdefault(r.hq_state, []).append(r.credit_score)
     rows = semantic.semantic_query(golden, semantic.MetricRequest(metrics=("avg_credit", "broker_count"), dimensions=("state",)))
     assert {r.hq_state: r.broker_count for r in rows.collect() if r.broker_count} == {k: len(v) for k, v in by_hand.items()}
+
+
+def test_lookup_answers_from_the_stored_table(spark, scratch):
+    table = dispatch.recommendations(spark, ROOT, f"{scratch}/recs")
+    row = table.where("load_id > 1").orderBy("driver_id", "load_id").first()
+    for load in (row.load_id, f"LOAD-{row.load_id:07d}"):
+        assert dispatch.recommendation_lookup(spark, ROOT, row.driver_id, load, f"{scratch}/recs").collect() == [row]
+    assert dispatch.recommendation_lookup(spark, ROOT, None, 1, f"{scratch}/recs").count() == 0
