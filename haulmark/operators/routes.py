@@ -20,15 +20,20 @@ ROUTE_COLUMNS = (
 )
 
 
+def path_points(polylines: DataFrame) -> Column:
+    """The points of ``coordinates``, which is an array of points or its JSON text."""
+    path = F.col("coordinates")
+    if polylines.schema["coordinates"].dataType.typeName() == "string":
+        path = F.from_json(path, "array<array<double>>")
+    return path
+
+
 def lane_routes(polylines: DataFrame) -> DataFrame:
     """One polyline per (origin 'City, ST', destination city name): smallest route_key.
 
     Keeps point count and endpoints of each path, not its points.
-    ``coordinates`` is an array of points or its JSON text.
     """
-    path = F.col("coordinates")
-    if polylines.schema["coordinates"].dataType.typeName() == "string":
-        path = F.from_json(path, "array<array<double>>")
+    path = path_points(polylines)
     (start_lon, start_lat), (end_lon, end_lat) = _endpoint(path, True), _endpoint(path, False)
     short = polylines.select(
         "origin_city",
@@ -65,9 +70,11 @@ def route_paths(loads: DataFrame, polylines: DataFrame) -> DataFrame:
     return joined.select("load_id", *ROUTE_COLUMNS)
 
 
-def route_geojson(responses: DataFrame) -> DataFrame:
+def route_geojson(responses: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Path and distance from routing responses; failed responses give NULLs.
 
+    ``keep`` names further columns of ``responses`` to return.
+
     A response is usable when the whole text is one JSON object, has no top-level ``error``
     key, and carries ``features[0].geometry.coordinates`` (pairs of numbers)
     and ``features[0].properties.segments[0].distance`` in metres.
@@ -83,4 +90,5 @@ def route_geojson(responses: DataFrame) -> DataFrame:
         F.when(ok, F.size(coords)).cast("int").alias("point_count"),
         F.when(ok, F.round(metres / F.lit(1000.0), 1)).alias("distance_km"),
         F.when(ok, coords).alias("coordinates"),
+        *keep,
     )

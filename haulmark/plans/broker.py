@@ -18,34 +18,40 @@ from haulmark.sources.snapshot import current_table, replace_table
 from haulmark.sources.tables import Tables
 
 
-def golden(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+def _invoices(spark: SparkSession, root: str, merged: str | None) -> DataFrame:
+    """The invoice table with landed invoices at ``merged``, or the raw one of ``root``."""
+    return current_table(spark, merged) if merged else Tables(spark, root).invoices
+
+
+def golden(spark: SparkSession, root: str, stored: str | None = None, merged: str | None = None) -> DataFrame:
     """The golden record over the raw tables of ``root`` (lazy plan).
 
     With ``stored``, the folder of a golden-record table that
     :func:`broker_golden_record` wrote, its current version is read instead and
-    no invoice is touched.
+    no invoice is touched. With ``merged``, the folder of an invoice table that
+    ``landing.invoice_upsert`` wrote, landed invoices count too.
     """
     if stored:
         return current_table(spark, stored)
     t = Tables(spark, root)
-    return golden_record(t.brokers, t.invoices, t.loads, t.weather)
+    return golden_record(t.brokers, _invoices(spark, root, merged), t.loads, t.weather)
 
 
-def payment_metrics(spark: SparkSession, root: str) -> DataFrame:
+def payment_metrics(spark: SparkSession, root: str, merged: str | None = None) -> DataFrame:
     """Per broker: invoices, factored amount, exact mean amount, mean payment lag,
     late (>45 d), disputed and outstanding totals."""
-    return invoices.payment_metrics(Tables(spark, root).invoices)
+    return invoices.payment_metrics(_invoices(spark, root, merged))
 
 
-def lane_analysis(spark: SparkSession, root: str) -> DataFrame:
+def lane_analysis(spark: SparkSession, root: str, merged: str | None = None) -> DataFrame:
     """Per broker: distinct lanes, most frequent origin/destination (ties: smallest),
     mean haul miles."""
-    return invoices.lane_analysis(Tables(spark, root).invoices)
+    return invoices.lane_analysis(_invoices(spark, root, merged))
 
 
-def broker_payment_trend(spark: SparkSession, root: str) -> DataFrame:
+def broker_payment_trend(spark: SparkSession, root: str, merged: str | None = None) -> DataFrame:
     """Per broker and invoice month: invoices, amount, paid count, mean payment days."""
-    return invoices.payment_trend(Tables(spark, root).invoices)
+    return invoices.payment_trend(_invoices(spark, root, merged))
 
 
 def geo_lane_density(spark: SparkSession, root: str) -> DataFrame:
@@ -58,12 +64,12 @@ def latest_weather(spark: SparkSession, root: str) -> DataFrame:
     return weather.latest_weather(Tables(spark, root).weather)
 
 
-def broker_golden_record(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def broker_golden_record(spark: SparkSession, root: str, out: str | None = None, merged: str | None = None) -> DataFrame:
     """Build the golden record and replace the golden-record table with it.
 
     The table is at ``out``, by default the stable folder of ``root``'s tables.
     """
-    return replace_table(golden(spark, root), out or table_folder(spark, root, "broker_golden_record"))
+    return replace_table(golden(spark, root, merged=merged), out or table_folder(spark, root, "broker_golden_record"))
 
 
 def riskiest_brokers(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:

@@ -7,10 +7,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from haulmark.operators import landing
+from haulmark.operators.growth import minute_counts, minute_growth
 from haulmark.plans.golden_sql import GOLDEN_RECORD_SQL
-from haulmark.session import run_folder
-from haulmark.sources.snapshot import write_table
+from haulmark.session import run_folder, table_folder
+from haulmark.sources.snapshot import current_table, has_table, replace_table
 from haulmark.sources.tables import Tables, table_path
+from haulmark.streaming.growth import start_growth
 from haulmark.streaming.ingest import IngestStore, start_ingest
 from haulmark.streaming.monitor import start_monitor
 from haulmark.streaming.refresh import GoldenStore, start_refresh
@@ -32,14 +34,17 @@ def invoice_json_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def invoice_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Merge landed versions into a copy of the invoice table and return the merged table."""
+    """Merge landed versions into the invoice table and return it.
+
+    The merged table is at ``out``, by default the stable folder of ``root``'s
+    tables; the raw files stay as delivered. Jobs on invoices read it when
+    given its folder as ``merged``.
+    """
     t = Tables(spark, root)
-    source = table_path(root, "invoice_transactions")
-    path = out or f"{run_folder(spark, 'invoice_upsert')}/invoice_transactions"
-    if path.rstrip("/") == source.rstrip("/"):
-        # overwriting the table being read would delete its files mid-job
+    path = out or table_folder(spark, root, "invoice_transactions")
+    if path.rstrip("/") == table_path(root, "invoice_transactions").rstrip("/"):
         raise ValueError("write the merged invoice table to a new location, not over its source")
-    return write_table(landing.invoice_upsert(t.invoices, t.landing), path)
+    return replace_table(landing.invoice_upsert(t.invoices, t.landing), path)
 
 
 def latest_ingested(spark: SparkSession, root: str) -> DataFrame:
@@ -57,6 +62,15 @@ def ingest_monitor(spark: SparkSession, root: str, work: str | None = None) -> D
     return spark.table(name)
 
 
+def landing_growth(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Drain the landing stream into its table of arrivals a minute; return every minute with running totals."""
+    folder = work or run_folder(spark, "landing_growth")
+    start_growth(spark, table_path(root, "invoice_transactions_json"), folder, available_now=True).awaitTermination()
+    if has_table(spark, f"{folder}/minutes"):
+        return minute_growth(current_table(spark, f"{folder}/minutes"))
+    return minute_growth(minute_counts(Tables(spark, root).landing.limit(0)))
+
+
 def invoice_stream_ingest(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Drain the landing stream through the ingest job; return the accepted rows."""
     store = IngestStore(work or run_folder(spark, "invoice_stream_ingest"))
@@ -146,7 +160,7 @@ latest AS (
                               ORDER BY ingested_at DESC, raw_data DESC) AS rn
     FROM v WHERE reason IS NULL)
   WHERE rn = 1)
-SELECT * FROM invoice_transactions
+SELECT * FROM main.invoice_transactions
 WHERE invoice_id NOT IN (SELECT invoice_id FROM latest)
 UNION ALL
 SELECT invoice_id, broker_id, carrier_id, invoice_amount::DECIMAL(18,2),
@@ -155,6 +169,15 @@ SELECT invoice_id, broker_id, carrier_id, invoice_amount::DECIMAL(18,2),
 FROM latest
 """
 
+LANDING_GROWTH_SQL = f"""{_PARSED},
+m AS (SELECT date_trunc('minute', ingested_at) AS minute_start, count(*) AS arrived, count(reason) AS rejected
+      FROM v GROUP BY 1),
+minutes AS (SELECT unnest(generate_series(min(minute_start), max(minute_start), INTERVAL 1 MINUTE)) AS minute_start FROM m)
+SELECT minute_start, coalesce(arrived, 0) AS arrived, coalesce(rejected, 0) AS rejected,
+       (sum(coalesce(arrived, 0)) OVER (ORDER BY minute_start))::BIGINT AS total_json_records
+FROM minutes LEFT JOIN m USING (minute_start)
+"""
+
 INGEST_MONITOR_SQL = """
 SELECT count(*) AS total_json_records, max(ingested_at) AS latest_ingestion
 FROM invoice_transactions_json

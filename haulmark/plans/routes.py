@@ -5,13 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from haulmark.operators import routes
-from haulmark.sources.tables import Tables
+from haulmark.operators.route_refresh import refreshed_polylines
+from haulmark.session import table_folder
+from haulmark.sources.snapshot import current_table, replace_table
+from haulmark.sources.tables import Tables, table_path
 
 
-def route_paths(spark: SparkSession, root: str) -> DataFrame:
-    """Road path per load from lane polylines."""
+def _polylines(spark: SparkSession, root: str) -> DataFrame:
+    """The polyline table as stored: paths may be arrays or JSON text."""
+    return spark.read.parquet(table_path(root, "route_polylines"))
+
+
+def route_paths(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
+    """Road path per load from lane polylines, or from the refreshed table at ``stored``."""
+    polylines = current_table(spark, stored) if stored else _polylines(spark, root)
+    return routes.route_paths(Tables(spark, root).loads, polylines)
+
+
+def route_polyline_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the polyline table with the latest routing response of every lane."""
     t = Tables(spark, root)
-    return routes.route_paths(t.loads, t.polylines)
+    fresh = refreshed_polylines(_polylines(spark, root), t.route_responses, t.geocodes)
+    return replace_table(fresh, out or table_folder(spark, root, "route_polylines"))
 
 
 def route_geojson(spark: SparkSession, root: str) -> DataFrame:

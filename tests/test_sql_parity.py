@@ -6,6 +6,7 @@ import pytest
 
 from haulmark.plans import (
     broker,
+    credit,
     dispatch,
     golden_sql,
     governance,
@@ -73,6 +74,10 @@ CASES = {
     "invoice_stream_ingest": (landing.invoice_stream_ingest, landing.INVOICE_STREAM_INGEST_SQL),
     "invoice_upsert": (landing.invoice_upsert, landing.INVOICE_UPSERT_SQL),
     "ingest_monitor": (landing.ingest_monitor, landing.INGEST_MONITOR_SQL),
+    "landing_growth": (landing.landing_growth, landing.LANDING_GROWTH_SQL),
+    "daily_credit_reports": (credit.daily_credit_reports, credit.DAILY_CREDIT_REPORTS_SQL),
+    "broker_risk_changes": (credit.broker_risk_changes, credit.BROKER_RISK_CHANGES_SQL),
+    "carrier_load_matches": (dispatch.carrier_load_matches, dispatch.CARRIER_LOAD_MATCHES_SQL),
     "latest_ingested": (landing.latest_ingested, landing.LATEST_INGESTED_SQL),
     "carriers_masked": (governance.carriers_masked, governance.CARRIERS_MASKED_SQL),
     "carriers_privileged": (governance.carriers_privileged, governance.CARRIERS_PRIVILEGED_SQL),
