@@ -101,7 +101,9 @@ def texas_severe_weather(
 def double_broker_exposure(golden: DataFrame) -> DataFrame:
     """Brokers flagged for double brokering, with per-broker and total exposure."""
     rows = golden.filter(F.col("double_broker_flag") == F.lit(True))
-    total = rows.agg(F.sum("total_factored_amount").cast("decimal(38,2)")).scalar()
+    # summed per class first: with the same columns, rows and total share one pass over the invoices
+    by_class = rows.groupBy("fraud_risk_level").agg(F.sum("total_factored_amount").alias("exposure"))
+    total = by_class.agg(F.sum("exposure").cast("decimal(38,2)")).scalar()
     return rows.select(
         "broker_id", "broker_name", "double_broker_flag", "total_factored_amount",
         "fraud_risk_level", total.alias("flagged_exposure"),

@@ -170,9 +170,10 @@ def confusion(scores: DataFrame) -> DataFrame:
     ).select("label", "prediction", "pair_count", accuracy.alias("accuracy"))
 
 
-def top_risk(scores: DataFrame, golden: DataFrame, k: int = 10) -> DataFrame:
+def top_risk(scores: DataFrame, brokers: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most likely high-risk brokers, with their names from ``brokers``."""
     ranked = top_k(scores, [F.col("probability").desc(), F.col("broker_id").asc()], k)
-    names = golden.select("broker_id", "broker_name")
+    names = brokers.select("broker_id", "broker_name")
     return ranked.join(names, "broker_id", "left").select(
         "rank", "broker_id", "broker_name", "probability", "label"
     ).orderBy("rank")

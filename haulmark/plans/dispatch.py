@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from haulmark.operators import scoring
 from haulmark.operators.carrier_matches import carrier_load_matches as matches_near_home
@@ -21,14 +22,14 @@ def load_scores(spark: SparkSession, root: str, stored: str | None = None) -> Da
     return scoring.load_scores(Tables(spark, root).loads, golden(spark, root, stored))
 
 
-def recommendation_rows(spark: SparkSession, root: str) -> DataFrame:
+def recommendation_rows(spark: SparkSession, root: str, stored: str | None = None) -> DataFrame:
     """Recommendation pairs as a lazy plan (no write).
 
     Drivers are the golden record's broker ids, i.e. the profile table's ids
     (one golden row per profile row), read directly from the profile table.
     """
     t = Tables(spark, root)
-    return scoring.recommendations(golden(spark, root), t.loads, drivers=t.brokers.select("broker_id"))
+    return scoring.recommendations(golden(spark, root, stored), t.loads, drivers=t.brokers.select("broker_id"))
 
 
 def recommendations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -120,10 +121,18 @@ def load_display(spark: SparkSession, root: str, stored: str | None = None) -> D
     return scoring.load_display(Tables(spark, root).loads, golden(spark, root, stored))
 
 
-def command_map(spark: SparkSession, root: str, **filters) -> DataFrame:
-    """Map rows of one driver with carrier home and destination point."""
+def command_map(spark: SparkSession, root: str, driver_id: int | None = None, stored: str | None = None,
+                **filters) -> DataFrame:
+    """Map rows of one driver with carrier home and destination point.
+
+    By default that of the first driver with a carrier. Every driver has the
+    same listed loads, so the two profile tables are enough to find that driver.
+    """
     t = Tables(spark, root)
-    return scoring.command_map(recommendation_view(spark, root), t.carriers, t.geocodes, **filters)
+    if driver_id is None:
+        drivers = t.brokers.select("broker_id").join(t.carriers.select("carrier_id"), F.expr("broker_id = carrier_id"))
+        driver_id = drivers.agg(F.min("broker_id")).scalar()
+    return scoring.command_map(recommendation_view(spark, root, stored), t.carriers, t.geocodes, driver_id, **filters)
 
 
 def map_kpis(spark: SparkSession, root: str, **filters) -> DataFrame:

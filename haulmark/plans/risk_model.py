@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from haulmark.operators import risk_model
 from haulmark.plans.broker import golden
 from haulmark.plans.golden_sql import GOLDEN_RECORD_SQL
-from haulmark.session import shared_root
+from haulmark.session import run_folder, shared_root
+from haulmark.sources.snapshot import write_table
+from haulmark.sources.tables import Tables
 
 
 def risk_label(spark: SparkSession, root: str) -> DataFrame:
@@ -27,6 +29,11 @@ def feature_stats(spark: SparkSession, root: str) -> DataFrame:
     return risk_model.feature_stats(risk_features(spark, root))
 
 
+def _written_features(spark: SparkSession, root: str) -> DataFrame:
+    """Features written once: training and scoring pass over them several times."""
+    return write_table(risk_features(spark, root), run_folder(spark, "risk_features"))
+
+
 def models_folder(spark: SparkSession, root: str) -> str:
     """Stable model location for the tables of ``root`` under the shared folder."""
     digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16]
@@ -35,7 +42,7 @@ def models_folder(spark: SparkSession, root: str) -> str:
 
 def risk_model_train(spark: SparkSession, root: str, models: str | None = None) -> DataFrame:
     """Train, save a new version, and report its training accuracy."""
-    feats = risk_features(spark, root).persist()
+    feats = _written_features(spark, root)
     trained = risk_model.train(feats, models or models_folder(spark, root))
     return risk_model.training_summary(trained, feats)
 
@@ -43,7 +50,7 @@ def risk_model_train(spark: SparkSession, root: str, models: str | None = None)
 def risk_model_scores(spark: SparkSession, root: str, models: str | None = None) -> DataFrame:
     """Score every broker with the latest saved model (trained and saved first if none)."""
     folder = models or models_folder(spark, root)
-    feats = risk_features(spark, root).persist()
+    feats = _written_features(spark, root)
     path = risk_model.latest_version_path(spark, folder)
     if path is None:
         path = risk_model.train(feats, folder).path
@@ -57,7 +64,7 @@ def model_confusion(spark: SparkSession, root: str, models: str | None = None) -
 
 def model_top_risk(spark: SparkSession, root: str, models: str | None = None) -> DataFrame:
     """The 10 most likely high-risk brokers."""
-    return risk_model.top_risk(risk_model_scores(spark, root, models), golden(spark, root))
+    return risk_model.top_risk(risk_model_scores(spark, root, models), Tables(spark, root).brokers)
 
 
 _G = f"WITH golden AS ({GOLDEN_RECORD_SQL})"
