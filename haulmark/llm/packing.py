@@ -1,17 +1,21 @@
 """Packing texts for training in length buckets that need the least padding.
 
 A dynamic program over the histogram of all lengths places the bucket limits.
-Inside a bucket, texts padded to its limit form batches of a fixed budget.
+Inside a bucket, texts padded to its limit form batches of a fixed token budget.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulmark.llm.mixing import word_count
 from haulmark.llm.staging import staged
+from haulmark.llm.token_spans import load_encoding
 
 MAX_LENGTH = 2048
 BUCKETS = 8
@@ -21,13 +25,64 @@ BATCH_BUDGET = 65_536
 PART_ROWS = 50_000
 
 
-def pieces(text: Column, max_length: int = MAX_LENGTH) -> Column:
-    """A text cut into pieces of at most ``max_length`` words; joined, they are the text again.
+def cut_points(starts: np.ndarray, text: bytes, max_length: int) -> tuple[list[int], list[int]]:
+    """Where the pieces of a text end, and how many tokens each has, at most ``max_length``.
 
-    White space stays with the word before it. Texts without words give none.
+    ``starts`` are the first bytes of the text's tokens. Pieces end between
+    characters; a token that runs over such an end counts where it starts.
+    """
+    ends, lengths, at = [], [], 0
+    while len(starts) - at > max_length:
+        end = int(starts[at + max_length])
+        while text[end] & 0xC0 == 0x80:
+            end -= 1
+        after = int(np.searchsorted(starts, end))
+        ends.append(end)
+        lengths.append(after - at)
+        at = after
+    return [*ends, len(text)], [*lengths, len(starts) - at]
+
+
+def _cut(batches: Iterator[pa.RecordBatch], max_length: int, ranks: str | None) -> Iterator[pa.RecordBatch]:
+    encoding, widths = load_encoding(ranks)
+    for batch in batches:
+        rows, pieces, texts, lengths = [], [], [], []
+        for row, value in enumerate(batch.column("text").cast(pa.large_binary())):
+            text = (value.as_py() or b"").decode("utf-8", "replace")
+            raw = text.encode()
+            if not raw.strip():
+                continue
+            tokens = encoding.encode_to_numpy(text, disallowed_special=())
+            ends, counts = [len(raw)], [len(tokens)]
+            if len(tokens) > max_length:
+                ends, counts = cut_points(np.cumsum(widths[tokens]) - widths[tokens], raw, max_length)
+            rows += [row] * len(ends)
+            pieces += range(len(ends))
+            texts += [raw[low:high] for low, high in zip([0, *ends], ends, strict=False)]
+            lengths += counts
+        yield pa.RecordBatch.from_arrays(
+            [
+                batch.column("id").take(pa.array(rows, pa.int64())),
+                pa.array(pieces, pa.int32()),
+                pa.array(texts, pa.binary()).cast(pa.string()),
+                pa.array(lengths, pa.int64()),
+            ],
+            ["id", "piece", "text", "length"],
+        )
+
+
+def pieces(docs: DataFrame, id: str, text: str, max_length: int = MAX_LENGTH, ranks: str | None = None) -> DataFrame:
+    """Texts cut into pieces of at most ``max_length`` tokens: ``id, piece, text, length``.
+
+    Every text is encoded once, as a whole. Its pieces, joined, are the text
+    again. Texts without words give none. ``max_length`` is at least 4, as one
+    character may take so many tokens.
     """
-    return F.regexp_extract_all(
-        text, F.lit(rf"(?:\A[\x20\x09-\x0D]++)?(?:[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+){{1,{max_length}}}+"), F.lit(0)
+    if max_length < 4:
+        raise ValueError("max_length must be at least 4 tokens")
+    id_type = docs.schema[id].dataType.simpleString()
+    return docs.select(F.col(id).alias("id"), F.col(text).alias("text")).mapInArrow(
+        partial(_cut, max_length=max_length, ranks=ranks), f"id {id_type}, piece int, text string, length bigint"
     )
 
 
@@ -67,18 +122,19 @@ def pack(
     buckets: int = BUCKETS,
     budget: int = BATCH_BUDGET,
     seed: int = 5,
+    ranks: str | None = None,
 ) -> DataFrame:
     """Assign every piece of every text to a batch.
 
     Returns ``id, piece, text, length, bucket, part, batch``: texts longer than
-    ``max_length`` words are cut into pieces, ``bucket`` is the length to which
+    ``max_length`` tokens are cut into pieces, ``bucket`` is the length to which
     a piece is padded, and pieces that agree in ``bucket, part, batch`` form a
-    batch of at most ``budget`` padded words. Length counts words. Texts that
-    are null or have no words are in no batch; repeated rows are packed as often
-    as they occur.
+    batch of at most ``budget`` padded tokens. Length counts tokens of the whole
+    text's encoding, whose rank file is ``ranks`` or the one in the folder that
+    TOKENIZER_DIR names. Texts that are null or have no words are in no batch;
+    repeated rows are packed as often as they occur.
     """
-    cut = docs.select(F.col(id).alias("id"), F.posexplode(pieces(F.col(text), max_length)).alias("piece", "text"))
-    cut = staged(cut.withColumn("length", word_count(F.col("text"))), "packing/pieces")
+    cut = staged(pieces(docs, id, text, max_length, ranks), "packing/pieces")
 
     # At most max_length rows, whatever the corpus.
     histogram = cut.groupBy("length").agg(F.count("*").alias("n")).orderBy("length").collect()

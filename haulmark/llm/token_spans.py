@@ -24,9 +24,12 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 
 @lru_cache(maxsize=2)
-def load_encoding(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
-    """A byte-level encoding from a rank file, and the number of bytes of each of its tokens."""
-    with open(path, "rb") as lines:
+def load_encoding(path: str | None = None) -> tuple[tiktoken.Encoding, np.ndarray]:
+    """A byte-level encoding from a rank file, and the number of bytes of each of its tokens.
+
+    Without a path, the rank file is the one in the folder that TOKENIZER_DIR names.
+    """
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE), "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     widths = np.zeros(max(ranks.values()) + 1, np.int64)
     widths[list(ranks.values())] = [len(token) for token in ranks]
@@ -51,7 +54,7 @@ def allocate(token_ends: np.ndarray, part_ends: np.ndarray) -> np.ndarray:
 
 
 def _count(batches: Iterator[pa.RecordBatch], path: str | None) -> Iterator[pa.RecordBatch]:
-    encoding, widths = load_encoding(path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
+    encoding, widths = load_encoding(path)
     for batch in batches:
         lists = batch.column("parts")
         texts = pc.fill_null(lists.values.cast(pa.large_binary()), b"")
