@@ -1,6 +1,7 @@
-"""Quality rules and the perplexity of texts under a Kneser-Ney model of the whole corpus.
+"""Quality rules and the perplexity of texts under two models of the whole corpus.
 
-The model's units are bytes folded into 64 symbols, so a four-gram hashes into
+A Kneser-Ney model of characters judges spelling, the model of ``word_pairs``
+wording and word order. The character model's units are bytes folded into 64 symbols, so a four-gram hashes into
 24 bits without collisions and the model has a proven largest size, whatever
 the corpus. Spark counts the four-grams of all texts; the counts become sorted
 arrays of hashes and probabilities that every task receives.
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from haulmark.llm.staging import staged
 from haulmark.llm.text_arrays import SPACES, text_blocks
+from haulmark.llm.word_pairs import surprises
 
 SYMBOLS, ORDER = 64, 4
 FENCE = 3.0
@@ -175,8 +177,8 @@ def _measures(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[p
                 filled = [x for x in text.split(b"\n") if x and not x.isspace()]
                 lines[start + i] = len(filled) - len(set(filled))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("id"), batch.column("lang"), *map(pa.array, (words, chars, signs, lines, repeats, surprise))],
-            ["id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "bits"],
+            [*(batch.column(c) for c in ("key", "id", "lang")), *map(pa.array, (words, chars, signs, lines, repeats, surprise))],
+            ["key", "id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "bits"],
         )
 
 
@@ -184,29 +186,47 @@ def judge(docs: DataFrame, id: str = "doc_id", text: str = "text", lang: str = "
     """Quality figures of every text and whether it stays.
 
     Returns ``id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
-    base_failed, kept, perplexity, low, high``. A text fails the base rules with
+    base_failed, kept, perplexity, low, high, word_perplexity, word_low,
+    word_high``. A text fails the base rules with
     fewer than 50 words or when over half of its words lie in repeated
     three-word windows. The others stay when their perplexity per symbol is
     within the band of their language: ``fence`` interquartile ranges around
-    the middle half of its texts, on a log scale. A null language is one of its
+    the middle half of its texts, on a log scale. The same holds for their
+    perplexity per word, whose band reaches on either side by twice ``fence``
+    times the distance from median to quartile, as texts with copies in the
+    corpus pull one side far out. A null language is one of its
     own; null and empty texts have no words and fail. Repeated rows are judged
     alike.
     """
     model = docs.sparkSession.sparkContext.broadcast(train(docs, text))
     id_type = docs.schema[id].dataType.simpleString()
+    key = F.xxhash64(F.col(id), F.col(text))
+    measures = docs.select(
+        key.alias("key"), F.col(id).alias("id"), F.col(lang).cast("string").alias("lang"), _padded(F.col(text)).alias("text")
+    ).mapInArrow(
+        partial(_measures, model=model),
+        f"key bigint, id {id_type}, lang string, n_words bigint, word_chars bigint, n_symbols bigint, "
+        "n_dup_lines bigint, n_repeat_words bigint, bits double",
+    )
     measured = staged(
-        docs.select(F.col(id).alias("id"), F.col(lang).cast("string").alias("lang"), _padded(F.col(text)).alias("text"))
-        .mapInArrow(
-            partial(_measures, model=model),
-            f"id {id_type}, lang string, n_words bigint, word_chars bigint, n_symbols bigint, "
-            "n_dup_lines bigint, n_repeat_words bigint, bits double",
-        )
+        measures.join(surprises(docs, key, text).withColumnRenamed("bits", "word_bits"), "key")
+        .drop("key")
         .withColumn("base_failed", F.expr(f"n_words < {LEAST_WORDS} or 100 * n_repeat_words > 50 * n_words")),
         "perplexity/measures",
     )
-    quarters = measured.where("not base_failed").groupBy(F.col("lang").alias("of")).agg(F.percentile_approx("bits", [0.25, 0.75], 1000).alias("q"))
-    reach = fence * (F.col("q")[1] - F.col("q")[0])
-    bands = quarters.select("of", F.pow(F.lit(2.0), F.col("q")[0] - reach).alias("low"), F.pow(F.lit(2.0), F.col("q")[1] + reach).alias("high"))
+    quarters = (
+        measured.where("not base_failed")
+        .groupBy(F.col("lang").alias("of"))
+        .agg(F.percentile_approx("bits", [0.25, 0.75], 1000).alias("q"), F.percentile_approx("word_bits", [0.25, 0.5, 0.75], 1000).alias("w"))
+    )
+    reach, q, w = fence * (F.col("q")[1] - F.col("q")[0]), F.col("q"), F.col("w")
+    ends = {
+        "low": q[0] - reach,
+        "high": q[1] + reach,
+        "word_low": w[0] - 2 * fence * (w[1] - w[0]),
+        "word_high": w[2] + 2 * fence * (w[2] - w[1]),
+    }
+    bands = quarters.select("of", *(F.pow(F.lit(2.0), end).alias(name) for name, end in ends.items()))
     return measured.join(bands, F.expr("lang <=> of"), "left").select(
         F.col("id").alias(id),
         "n_words",
@@ -215,8 +235,11 @@ def judge(docs: DataFrame, id: str = "doc_id", text: str = "text", lang: str = "
         "n_dup_lines",
         "n_repeat_words",
         "base_failed",
-        F.expr("not base_failed and pow(2D, bits) between low and high").alias("kept"),
+        F.expr("not base_failed and pow(2D, bits) between low and high and pow(2D, word_bits) between word_low and word_high").alias("kept"),
         F.expr("pow(2D, bits)").alias("perplexity"),
         "low",
         "high",
+        F.expr("pow(2D, word_bits)").alias("word_perplexity"),
+        "word_low",
+        "word_high",
     )
