@@ -18,6 +18,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulmark.llm.pii import find
+
 UNKNOWN = "unknown"
 FEATURES = 1 << 14
 
@@ -140,6 +142,10 @@ def train(spark: SparkSession, examples: int = 3000, false_alarms: float = 0.002
     return LicenceModel(classes, regression, max(0.5, highest))
 
 
+#: Two or more lines with letters or digits and no blank line between them.
+_WRAPPED = r"[^\p{L}0-9\n]*+[\p{L}0-9][^\n]*+(?:\n[^\p{L}0-9\n]*+[\p{L}0-9][^\n]*+)++"
+
+
 def _telling_words(confirm: float) -> str:
     """Pattern of words of which every text that holds ``confirm`` of a template's words has one.
 
@@ -154,39 +160,56 @@ def _telling_words(confirm: float) -> str:
 
 
 def scan(docs: DataFrame, model: LicenceModel, id: str = "doc_id", text: str = "text", confirm: float = 0.75) -> DataFrame:
-    """Licence notices in the paragraphs (lines) of every whole text.
-
-    Returns one row per paragraph whose family is predicted above the model's
-    threshold and that holds at least the share ``confirm`` of the different
-    words of a template of that family: ``id, paragraph, family, probability,
-    likeness``. ``paragraph`` counts lines from 0. Null and empty texts have no
-    rows, repeated rows have theirs again. Paragraphs without a word that the
-    confirmation needs are not classified, since no family could be confirmed.
+    """Licence notices in the lines and wrapped paragraphs of every whole text.
+
+    Returns one row per line, or per paragraph of several lines joined, whose
+    family is predicted above the model's threshold and that holds at least the
+    share ``confirm`` of the different words of a template of that family:
+    ``id, paragraph, family, probability, likeness``. ``paragraph`` is the line,
+    counted from 0, with which it begins. Blank lines end a paragraph; one with
+    a line that holds such a share by itself is left to its lines. Null and
+    empty texts have no rows, repeated rows have theirs again. What has no word
+    that the confirmation needs is not classified, since no family could be
+    confirmed.
     """
     telling = _telling_words(confirm)
-    lines = docs.where(F.rlike(F.col(text), F.lit(telling))).select(
-        F.col(id).alias("id"), F.posexplode(F.split(F.col(text), "\n")).alias("paragraph", "line")
+    texts = docs.where(F.rlike(F.col(text), F.lit(telling))).select(F.col(id).alias("id"), F.col(text).alias("text"))
+    single = F.transform(
+        F.split("text", "\n"), lambda line, i: F.struct(i.cast("int").alias("paragraph"), line.alias("line"), F.lit(False).alias("wrapped"))
+    )
+    joined = F.transform(
+        find(F.col("text"), _WRAPPED),
+        lambda s: F.struct(
+            F.regexp_count(F.substr("text", F.lit(1), s["start"]), F.lit("\n")).alias("paragraph"), s["found"].alias("line"), F.lit(True).alias("wrapped")
+        ),
+    )
+    lines = texts.select("id", F.explode(F.concat(single, joined)).alias("of")).select("id", "of.*")
+    lines = lines.where(F.rlike("line", F.lit(telling))).select(
+        "id", "paragraph", words(F.col("line")).alias("words"), F.when(F.col("wrapped"), F.split("line", "\n")).alias("lines")
     )
-    lines = lines.where(F.rlike("line", F.lit(telling))).select("id", "paragraph", words(F.col("line")).alias("words"))
     scored = model.regression.transform(_features(lines)).select(
-        "id", "paragraph", "words", F.col("prediction").cast("int").alias("best"), vector_to_array("probability").alias("p")
+        "id", "paragraph", "words", "lines", F.col("prediction").cast("int").alias("best"), vector_to_array("probability").alias("p")
     )
     names = F.array(*map(F.lit, model.classes))
     found = scored.where(F.col("best") != model.classes.index(UNKNOWN)).select(
-        "id", "paragraph", "words", F.element_at(names, F.col("best") + 1).alias("family"), F.element_at("p", F.col("best") + 1).alias("probability")
+        "id", "paragraph", "words", "lines", F.element_at(names, F.col("best") + 1).alias("family"), F.element_at("p", F.col("best") + 1).alias("probability")
     )
-    likeness = F.lit(0.0)
-    for family, templates in TEMPLATES.items():
-        shares = [_share(template) for template in templates]
-        likeness = F.when(F.col("family") == family, F.greatest(*shares, F.lit(0.0))).otherwise(likeness)
+
+    def likeness(held: Column) -> Column:
+        share = F.lit(0.0)
+        for family, templates in TEMPLATES.items():
+            share = F.when(F.col("family") == family, F.greatest(*(_share(t, held) for t in templates), F.lit(0.0))).otherwise(share)
+        return share
+
     return (
         found.where(F.col("probability") >= model.threshold)
-        .withColumn("likeness", likeness)
+        .withColumn("likeness", likeness(F.col("words")))
         .where(F.col("likeness") >= confirm)
+        .where(F.col("lines").isNull() | ~F.exists("lines", lambda line: likeness(words(line)) >= confirm))
         .select(F.col("id").alias(id), "paragraph", "family", "probability", "likeness")
     )
 
 
-def _share(template: str) -> Column:
+def _share(template: str, held: Column) -> Column:
     wanted = F.array_distinct(words(F.lit(template)))
-    return F.size(F.array_intersect(wanted, F.col("words"))) / F.size(wanted)
+    return F.size(F.array_intersect(wanted, held)) / F.size(wanted)
