@@ -39,7 +39,8 @@ BROAD = {
     "email": rf"(?<!{_NAME}){_NAME}++\x20?[(\[](?:at|AT)[)\]]\x20?[A-Za-z0-9-]++(?:\x20?(?:\.|[(\[](?:dot|DOT)[)\]])\x20?[A-Za-z0-9-]++)++",
     "card": r"(?<![0-9])(?:[0-9]{4}[\x20-]?){3}[0-9]{4}(?![0-9])|(?<![0-9])3[0-9]{3}[\x20-]?[0-9]{6}[\x20-]?[0-9]{5}(?![0-9])",
     "phone": r"(?:\+[0-9]{1,3}[\x20.-]?)?\([0-9]{2,4}\)\x20?[0-9]{3,4}[\x20.-]?[0-9]{3,4}(?![0-9])"
-    r"|\+[0-9]{1,3}(?:[\x20.-]?[0-9]{2,4}){3}(?![0-9])",
+    r"|\+[0-9]{1,3}(?:[\x20.-]?[0-9]{2,4}){3}(?![0-9])"
+    r"|(?<![0-9])(?<![0-9][.-])[0-9]{3}[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9]|[.-][0-9])",
 }
 
 #: What every text that has such data contains.
@@ -150,7 +151,9 @@ def _examples(n: int, seed: int) -> list[tuple[str, list[str]]]:
 
     def phone() -> str:
         area, rest = digits(3), f"{digits(3)}-{digits(4)}"
-        return draw.choice([f"+{draw.randint(1, 99)} ({area}) {rest}", f"({area}) {rest}", f"+{draw.randint(1, 99)} {area} {digits(3)} {digits(4)}"])
+        gap = draw.choice(" .-")
+        plain = f"{area}{gap}{digits(3)}{gap}{digits(4)}"
+        return draw.choice([f"+{draw.randint(1, 99)} ({area}) {rest}", f"({area}) {rest}", f"+{draw.randint(1, 99)} {area} {digits(3)} {digits(4)}", plain])
 
     rows = []
     for _ in range(n):
@@ -239,7 +242,7 @@ def find_pii(docs: DataFrame, model: PiiModel, text: str = "text") -> DataFrame:
     content = F.coalesce(F.col(text), F.lit(""))
     base = F.concat(*(_ranked(base_spans(content, kind), F.lit(rank)) for rank, kind in enumerate(KINDS)))
     found = docs.withColumn("base", F.array_sort(base)).withColumn(
-        "_more", F.when(F.rlike(content, F.lit(r"[0-9]{3}|[(\[](?:at|AT)[)\]]")), candidates(content))
+        "_more", F.when(F.rlike(content, F.lit(r"[0-9]{3}|[(\[(?:at|AT)[)\]]")), candidates(content))
     )
     more = F.filter(
         F.filter("_more", lambda c: ~F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))), model.accepts
