@@ -242,7 +242,7 @@ def find_pii(docs: DataFrame, model: PiiModel, text: str = "text") -> DataFrame:
     content = F.coalesce(F.col(text), F.lit(""))
     base = F.concat(*(_ranked(base_spans(content, kind), F.lit(rank)) for rank, kind in enumerate(KINDS)))
     found = docs.withColumn("base", F.array_sort(base)).withColumn(
-        "_more", F.when(F.rlike(content, F.lit(r"[0-9]{3}|[(\[(?:at|AT)[)\]]")), candidates(content))
+        "_more", F.when(F.rlike(content, F.lit(r"[0-9]{3}|\+[0-9]|[(\[](?:at|AT)[)\]]")), candidates(content))
     )
     more = F.filter(
         F.filter("_more", lambda c: ~F.exists("base", lambda b: (b["start"] < c["end"]) & (c["start"] < b["end"]))), model.accepts
