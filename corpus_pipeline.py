@@ -14,9 +14,9 @@ from haulmark.llm.staging import numbered, staged
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents whose language can be told. Without any labelled document, all stay."""
+    """Documents whose language can be told; without any labelled document, all that have a letter."""
     if docs.where("lang is not null and text rlike '\\\\p{L}'").isEmpty():
-        return docs
+        return docs.where("text rlike '\\\\p{L}'")
     rows, name = numbered(docs)
     found = language.identify(rows, language.train(docs), text=name["text"])
     told = found.where(f"lang_pred <> '{language.UNDETERMINED}'")

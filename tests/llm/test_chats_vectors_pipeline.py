@@ -84,3 +84,9 @@ def test_pipeline_stages_keep_columns_and_take_effect(spark):
     assert [r.text[:12] for r in seen["personal data"].where("doc_id = 15").collect()] == ["mail [EMAIL]"]
     assert all(seen[name].columns == ["doc_id", "text", "lang", "source", "times"] for name in list(seen)[:4])
     assert {r.doc_id for r in docs.collect()} == {r.doc_id for r in seen["source mix"].collect()}
+
+
+def test_texts_without_letters_go_without_any_label(spark):
+    rows = [(0, "some words", None), (1, "12 34", None), (2, None, None), (3, None, "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert [r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()] == [0]
