@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulmark.llm import language, licences, mixing, near_text, near_vectors, packing, perplexity, pii, token_spans
+from haulmark.llm import exact_search, language, licences, mixing, near_text, near_vectors, packing, perplexity, pii, token_spans
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -68,3 +68,10 @@ def document_licences(spark: SparkSession, root: str) -> DataFrame:
 def embedding_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Links, component and whether it is kept for every embedding, compared within its label."""
     return near_vectors.near_duplicates(_table(spark, root, "embeddings"))
+
+
+def embedding_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 best matches, by inner product in steps of 1/64, of every 20th embedding among all others."""
+    vectors = _table(spark, root, "embeddings").select("vec_id", exact_search.sparse_terms(F.col("embedding"), 64).alias("terms"))
+    found = exact_search.top_matches(vectors.where("vec_id % 20 = 0"), vectors, k=20, id="vec_id")
+    return found.withColumnRenamed("id", "vec_id")
