@@ -15,12 +15,14 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
 _TURN = "struct<role:string,text:string>"
 
-#: Layouts: field paths, as ``field_paths`` writes them, and the turns they hold. A turn
+#: Layouts: the field paths they need, as ``field_paths`` writes them, and the turns they hold. A turn
 #: source is a fixed role with the path of its text, or a list of turns with the names of
 #: its role and text fields.
 LAYOUTS: dict[str, tuple[str, Sequence[tuple[str, ...]]]] = {
     "messages": ("messages[].content,messages[].role", [("list", "messages", "role", "content")]),
     "conversations": ("conversations[].from,conversations[].value", [("list", "conversations", "from", "value")]),
+    "no_messages": ("messages[]", [("list", "messages", "role", "content")]),
+    "no_conversations": ("conversations[]", [("list", "conversations", "from", "value")]),
     "prompt_response": ("prompt,response", [("user", "prompt"), ("assistant", "response")]),
     "prompt_completion": ("completion,prompt", [("user", "prompt"), ("assistant", "completion")]),
     "question_answer": ("answer,question", [("user", "question"), ("assistant", "answer")]),
@@ -40,26 +42,23 @@ ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assi
 
 
 def field_paths(record: Column) -> Column:
-    """The nested field paths of a VARIANT record, types left out, such as ``messages[].role``.
+    """The field paths of a VARIANT record, such as ``id`` or ``messages[].role``; ``messages[]`` for an empty list.
 
-    Paths are sorted and joined by commas. Only objects within one list level
-    are told apart, which is as deep as any supported layout goes.
+    Fields within more than one list or object are not told apart, as no
+    supported layout needs them.
     """
-    shape = F.schema_of_variant(record)
-    # OBJECT<messages: ARRAY<OBJECT<content: STRING, role: STRING>>> -> messages[].content,messages[].role
-    shape = F.regexp_extract(shape, r"^OBJECT<(.*)>$", 1)
-    inner = F.regexp_extract(shape, r"^([^:,<]+): ARRAY<OBJECT<([^<>]*)>>$", 2)
-    outer = F.regexp_extract(shape, r"^([^:,<]+): ARRAY<OBJECT<([^<>]*)>>$", 1)
 
-    def names(fields: Column) -> Column:
-        return F.transform(F.split(fields, ", "), lambda x: F.regexp_replace(x, r": [^:]*$", ""))
+    def paths(field: Column) -> Column:
+        rows = F.try_variant_get(field["value"], "$", "array<map<string,variant>>")
+        names = F.array_distinct(F.flatten(F.transform(rows, lambda row: F.map_keys(row))))
+        listed = F.transform(names, lambda name: F.concat(field["key"], F.lit("[]."), name))
+        return F.when(F.size(rows) == 0, F.array(F.concat(field["key"], F.lit("[]")))).otherwise(F.coalesce(listed, F.array(field["key"])))
 
-    nested = F.transform(names(inner), lambda x: F.concat(outer, F.lit("[]."), x))
-    return F.array_join(F.array_sort(F.when(inner != "", nested).otherwise(names(shape))), ",")
+    return F.flatten(F.transform(F.map_entries(F.try_variant_get(record, "$", "map<string,variant>")), paths))
 
 
 def fingerprint(paths: Column) -> Column:
-    return F.xxhash64(paths)
+    return F.xxhash64(F.array_join(F.array_sort(paths), ","))
 
 
 def _renamed(turns: Column, role: str, text: str) -> Column:
@@ -81,14 +80,17 @@ def _turns(record: Column, sources: Sequence[tuple[str, ...]]) -> Column:
 
 
 def canonical_turns(record: Column, paths: Column, layouts: Mapping[str, tuple] = LAYOUTS) -> Column:
-    """``array<struct<role, text>>`` of a VARIANT record; null when no layout has its fingerprint.
+    """``array<struct<role, text>>`` of a VARIANT record; null when it fits no layout.
 
-    Null roles and texts become empty strings, and roles get their canonical
+    A record fits a layout when those of its paths that the layout needs have
+    the layout's fingerprint; its other fields don't matter. Of several, the
+    one that needs most paths is taken. Null roles and texts become empty strings, and roles get their canonical
     names.
     """
-    mark, found = fingerprint(paths), F.lit(None).cast(f"array<{_TURN}>")
-    for shape, sources in layouts.values():
-        found = F.when(mark == fingerprint(F.lit(shape)), _turns(record, sources)).otherwise(found)
+    found = F.lit(None).cast(f"array<{_TURN}>")
+    for shape, sources in sorted(layouts.values(), key=lambda layout: layout[0].count(",")):
+        needed = F.array(*(F.lit(path) for path in shape.split(",")))
+        found = F.when(fingerprint(F.array_intersect(paths, needed)) == fingerprint(needed), _turns(record, sources)).otherwise(found)
     names = F.create_map(*(F.lit(x) for pair in ROLES.items() for x in pair))
     return F.transform(
         found,

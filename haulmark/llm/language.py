@@ -101,13 +101,13 @@ def train(
 
     A hash of ``id`` draws about ``per_language`` rows of each language, or all
     if it has fewer. Rows without a language or without a letter in their text are
-    left out; when none is left, raises ValueError.
+    left out; when none is left, the model knows no language.
     """
     known = docs.select(F.col(id).alias("id"), F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null")
     counts = known.groupBy("lang").count().collect()  # a row per language
-    share = F.create_map(*(F.lit(x) for r in counts for x in (r["lang"], per_language / r["count"])))
     if not counts:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel(np.zeros((FEATURES, 0), np.float32), np.zeros(0), Vote([]), {})
+    share = F.create_map(*(F.lit(x) for r in counts for x in (r["lang"], per_language / r["count"])))
     chance = F.pmod(F.xxhash64("id"), F.lit(1_000_003)) / 1_000_003
     sample = (
         known.where((chance < share[F.col("lang")]) & F.col("text").rlike(r"\p{L}"))
@@ -117,8 +117,6 @@ def train(
         .persist()
     )
     languages = sorted(r[0] for r in sample.select("lang").distinct().collect())
-    if not languages:
-        raise ValueError("no labelled text to learn languages from")
     members: dict[str, list[str]] = {}
     for language in languages:
         members.setdefault(family_of(language), []).append(language)
@@ -172,7 +170,7 @@ def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterato
                 each = np.where(whole, model.weights[:, k][hashed], 0)
                 margins[start + full, k] = np.add.reduceat(each, offsets[full], dtype=np.float64) / count
         margins += model.biases
-        family, score = _winners(model.families, margins)
+        family, score = _winners(model.families, margins) if model.members else (np.zeros(0), np.zeros(len(batch)))
         names = np.full(len(batch), UNDETERMINED, object)
         for i, name in enumerate(model.families.classes):
             own = np.flatnonzero(family == i)
@@ -193,7 +191,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
     """``docs`` with ``lang_pred`` and ``score`` (0 to 1) appended.
 
     ``lang_pred`` is a language that ``model`` learned, or ``und`` with score 0
-    for a null text or one without a letter. The whole text counts. Columns of
+    for a null text or one without a letter, and for all if it learned none. The whole text counts. Columns of
     ``docs`` that have one of the two names are replaced.
     """
     rest = docs.withColumn("_letters", F.when(F.col(text).rlike(r"\p{L}"), F.col(text))).drop("lang_pred", "score")

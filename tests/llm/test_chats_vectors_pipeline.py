@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from haulmark.llm import chat, near_vectors
+from haulmark.llm import chat, jobs, near_vectors
 
 
 def test_layouts_become_the_same_turns(spark):
@@ -16,11 +16,18 @@ def test_layouts_become_the_same_turns(spark):
         '{"prompt": "hi", "response": "yo"}',
         '{"instruction": "hi", "output": "yo"}',
         '{"question": "hi", "answer": "yo"}',
+        '{"id": 7, "conversations": [{"from": "human", "value": "hi"}, {"from": "gpt", "value": "yo"}], "tags": ["a"]}',
+        '{"messages": [{"role": "user", "content": "hi", "name": "Jo"}, {"role": "assistant", "content": "yo"}], "source": {"a": 1}}',
+        '{"prompt": "hi", "id": "x", "response": "yo"}',
         '{"something": "else"}',
+        '{"messages": [{"role": "user"}]}',
+        '{"messages": [], "id": 1}',
+        "[1]",
+        None,
     ]
     rows = spark.createDataFrame(list(enumerate(records)), "id int, json string").withColumn("record", F.parse_json("json"))
     found = [r.formatted for r in chat.format_chats(rows).orderBy("id").collect()]
-    assert found == ["<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\nyo<|im_end|>\n"] * 5 + [None]
+    assert found == ["<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\nyo<|im_end|>\n"] * 8 + [None, None, "", None, None]
 
 
 def test_control_strings_and_odd_turns_survive_the_round_trip(spark):
@@ -90,3 +97,12 @@ def test_texts_without_letters_go_without_any_label(spark):
     rows = [(0, "some words", None), (1, "12 34", None), (2, None, None), (3, None, "en")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert [r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()] == [0]
+
+
+def test_languages_of_unlabelled_and_empty_tables(spark, scratch):
+    rows = [(0, "some words", None), (1, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for name, table in (("unlabelled", docs), ("empty", docs.limit(0)), ("letterless", docs.selectExpr("doc_id", "'1' as text", "'en' as lang"))):
+        table.write.parquet(f"{scratch}/{name}/documents.parquet")
+        found = jobs.document_languages(spark, f"{scratch}/{name}")
+        assert [(r.doc_id, r.lang_pred, r.score) for r in found.orderBy("doc_id").collect()] == [(i, "und", 0.0) for i in range(table.count())]
