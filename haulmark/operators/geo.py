@@ -29,7 +29,12 @@ def origin_cells(loads: DataFrame) -> DataFrame:
 
 def geo_lane_density(loads: DataFrame) -> DataFrame:
     """Exact distinct origin cells and cell-to-state pairs per broker."""
-    return origin_cells(loads).groupBy("broker_id").agg(
+    return cell_density(origin_cells(loads))
+
+
+def cell_density(cells: DataFrame) -> DataFrame:
+    """:func:`geo_lane_density` from the rows of :func:`origin_cells`, repeated or not."""
+    return cells.groupBy("broker_id").agg(
         F.count_distinct("cell_q", "cell_r").alias("origin_cells"),
         F.count_distinct("cell_q", "cell_r", "dest_state").alias("lane_density"),
     )

@@ -203,16 +203,16 @@ def merge_state(a: InvoiceState, b: InvoiceState) -> InvoiceState:
     return InvoiceState(merged.select(*CELL_KEYS, *_typed_measures()))
 
 
-def merge_touched(prev: InvoiceState, delta: InvoiceState, keys: DataFrame) -> InvoiceState:
-    """:func:`merge_state` that re-aggregates only the brokers in ``keys``.
+def without(a: InvoiceState, b: InvoiceState) -> InvoiceState:
+    """State of the invoices of ``a`` that are not in ``b``, a part of them: cell measures subtract.
 
-    ``delta`` must only hold brokers of ``keys``. Untouched cells are copied
-    through (a filtered scan, no shuffle); only the touched brokers' cells and
-    the delta are grouped again.
+    Cells without an invoice go, and sums of nothing are null again.
     """
-    touched = merge_state(prev.restrict(keys), delta)
-    kept = prev.cells.join(keys, "broker_id", "left_anti")
-    return InvoiceState(kept.unionByName(touched.cells.select(*kept.columns)))
+    less = b.cells.select(*CELL_KEYS, *((-F.col(c)).alias(c) for c in _MEASURES))
+    left = merge_state(a, InvoiceState(less)).cells.where("total_invoices <> 0")
+    for total, count in (("_amount_sum", "_amount_count"), ("_lag_sum", "_paid_count"), ("_miles_sum", "_miles_count")):
+        left = left.withColumn(total, F.when(F.col(count) != 0, F.col(total)))
+    return InvoiceState(left)
 
 
 def _most_frequent(cells: DataFrame, col: str, out: str) -> DataFrame:

@@ -57,16 +57,16 @@ def invoice_json_export(invoices: DataFrame) -> DataFrame:
     return invoices.select("invoice_id", doc.alias("raw_data"))
 
 
-def to_invoice_schema(flat: DataFrame) -> DataFrame:
-    """Flattened rows in the invoice table's column types.
+def to_invoice_schema(flat: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Flattened rows in the invoice table's column types, and the columns of ``keep``.
 
     A document may hold a number that its column cannot, such as 3,000,000,000
     miles. Such rows are left out, so that one of them never stops a merge or a
-    stream; :func:`out_of_range` lists them.
+    stream; :func:`refused` lists them.
     """
     return flat.where(_fits()).select(*[
         F.col(f.name).try_cast(f.dataType).alias(f.name) for f in INVOICE_TRANSACTIONS.fields
-    ])
+    ], *keep)
 
 
 def _fits() -> Column:
@@ -76,9 +76,17 @@ def _fits() -> Column:
     return fits
 
 
-def out_of_range(flat: DataFrame) -> DataFrame:
-    """Flattened rows with a value that the invoice table cannot hold, with their reason."""
-    return flat.where(~_fits()).withColumn("reason", F.lit("OUT_OF_RANGE"))
+def refused(classified: DataFrame) -> DataFrame:
+    """Landing rows that the invoice table cannot take: invalid ones, and those with a number out of range."""
+    typed = classified.select("raw_data", "ingested_at", "reason", *flat_columns())
+    reason = F.coalesce("reason", F.when(~_fits(), F.lit("OUT_OF_RANGE")))
+    return typed.select("raw_data", "ingested_at", reason.alias("reason")).where("reason is not null")
+
+
+def landed_invoices(classified: DataFrame) -> DataFrame:
+    """All other landing rows as invoices, each with its arrival and text."""
+    keep = ("ingested_at", "raw_data")
+    return to_invoice_schema(flatten_valid(classified, keep), keep)
 
 
 def latest_versions(flat: DataFrame) -> DataFrame:
@@ -96,13 +104,12 @@ def invoice_upsert(invoices: DataFrame, landing: DataFrame) -> DataFrame:
     """Invoice table after merging the latest landed version of each invoice_id.
 
     Rows whose id has a landed version are replaced by it (inserted when new);
-    all other rows stay, repeats included, and so do those whose landed version
-    the invoice table cannot hold. The landed versions are written once to the
+    all other rows stay, repeats included. Versions that the invoice table
+    cannot hold don't count. The landed versions are written once to the
     shared folder, so the documents are parsed only once.
     """
-    flat = flatten_valid(classify(landing), keep=("ingested_at", "raw_data"))
     folder = run_folder(invoices.sparkSession, "landed_versions")
-    latest = write_table(to_invoice_schema(latest_versions(flat)), folder)
+    latest = write_table(latest_versions(landed_invoices(classify(landing))), folder)
     kept = invoices.join(latest.select("invoice_id"), "invoice_id", "left_anti")
     return kept.select(*latest.columns).unionByName(latest)
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulmark.operators import geo, invoices, reports, weather
 from haulmark.operators.golden import golden_record
+from haulmark.operators.invoice_table import stored_invoices
 from haulmark.plans.golden_sql import GOLDEN_RECORD_SQL
 from haulmark.session import table_folder
 from haulmark.sources.snapshot import current_table, replace_table
@@ -20,7 +21,7 @@ from haulmark.sources.tables import Tables
 
 def _invoices(spark: SparkSession, root: str, merged: str | None) -> DataFrame:
     """The invoice table with landed invoices at ``merged``, or the raw one of ``root``."""
-    return current_table(spark, merged) if merged else Tables(spark, root).invoices
+    return stored_invoices(spark, merged) if merged else Tables(spark, root).invoices
 
 
 def golden(spark: SparkSession, root: str, stored: str | None = None, merged: str | None = None) -> DataFrame:

@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulmark.operators import landing
 from haulmark.operators.growth import minute_counts, minute_growth
+from haulmark.operators.invoice_table import merge_documents, open_invoices, stored_invoices
 from haulmark.plans.golden_sql import GOLDEN_RECORD_SQL
-from haulmark.session import run_folder, table_folder
-from haulmark.sources.snapshot import current_table, has_table, replace_table
+from haulmark.session import run_folder
+from haulmark.sources.buckets import BucketStore
+from haulmark.sources.snapshot import current_table, has_table
 from haulmark.sources.tables import Tables, table_path
 from haulmark.streaming.growth import start_growth
 from haulmark.streaming.ingest import IngestStore, start_ingest
 from haulmark.streaming.monitor import start_monitor
-from haulmark.streaming.refresh import GoldenStore, start_refresh
+from haulmark.streaming.refresh import GoldenStore, start_live, start_refresh
 
 
 def invoice_json_flatten(spark: SparkSession, root: str) -> DataFrame:
@@ -36,15 +38,22 @@ def invoice_json_export(spark: SparkSession, root: str) -> DataFrame:
 def invoice_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Merge landed versions into the invoice table and return it.
 
-    The merged table is at ``out``, by default the stable folder of ``root``'s
-    tables; the raw files stay as delivered. Jobs on invoices read it when
-    given its folder as ``merged``.
+    The table is in the store at ``out``, by default a new one; the raw files
+    stay as delivered. The ingest stream may merge into the same store. Jobs
+    on invoices read it when given its folder as ``merged``. Documents that
+    the table cannot take are in the store's ``rejects``, with their reason.
     """
     t = Tables(spark, root)
-    path = out or table_folder(spark, root, "invoice_transactions")
-    if path.rstrip("/") == table_path(root, "invoice_transactions").rstrip("/"):
-        raise ValueError("write the merged invoice table to a new location, not over its source")
-    return replace_table(landing.invoice_upsert(t.invoices, t.landing), path)
+    folder = out or run_folder(spark, "invoice_table")
+    if folder.rstrip("/") == table_path(root, "invoice_transactions"):
+        raise ValueError("keep the merged invoice table at a location of its own, not over its source")
+    store = BucketStore(folder)
+    classified = landing.classify(t.landing).persist()
+    run = store.latest(spark).batches.get("upsert", -1) + 1
+    landing.refused(classified).write.mode("overwrite").parquet(f"{folder}/rejects/run={run}")
+    store.update(spark, "upsert", run, lambda change: merge_documents(change, landing.landed_invoices(classified), t.invoices))
+    classified.unpersist()
+    return stored_invoices(spark, folder)
 
 
 def latest_ingested(spark: SparkSession, root: str) -> DataFrame:
@@ -71,24 +80,35 @@ def landing_growth(spark: SparkSession, root: str, work: str | None = None) -> D
     return minute_growth(minute_counts(Tables(spark, root).landing.limit(0)))
 
 
-def invoice_stream_ingest(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """Drain the landing stream through the ingest job; return the accepted rows."""
+def invoice_stream_ingest(spark: SparkSession, root: str, work: str | None = None, out: str | None = None) -> DataFrame:
+    """Drain the landing stream through the ingest job; return the accepted rows.
+
+    Their latest versions are merged into the invoice table at ``out``, as by
+    :func:`invoice_upsert`; by default it lies in the job's work folder.
+    """
     store = IngestStore(work or run_folder(spark, "invoice_stream_ingest"))
-    q = start_ingest(spark, table_path(root, "invoice_transactions_json"), store, available_now=True)
-    q.awaitTermination()
+    t = Tables(spark, root)
+    table = open_invoices(spark, out or f"{store.root}/invoices", t.invoices)
+    start_ingest(spark, table_path(root, "invoice_transactions_json"), store, available_now=True, invoices=table).awaitTermination()
     rows = store.accepted_rows(spark)
-    if rows is None:
-        return landing.invoice_json_flatten(Tables(spark, root).landing).limit(0)
-    return rows
+    return landing.invoice_json_flatten(t.landing).limit(0) if rows is None else rows
 
 
 def golden_record_refresh(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Drain the landing stream through the refresh job; return the latest golden record."""
-    t = Tables(spark, root)
     store = GoldenStore(work or run_folder(spark, "golden_record_refresh"))
-    q = start_refresh(spark, t, table_path(root, "invoice_transactions_json"), store,
-                      available_now=True)
-    q.awaitTermination()
+    location = table_path(root, "invoice_transactions_json")
+    start_refresh(spark, Tables(spark, root), location, store, available_now=True).awaitTermination()
+    return store.read(spark)
+
+
+def live_golden_record(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Drain invoice documents, loads and weather as streams; return the golden record that follows them.
+
+    Each landed invoice counts once, in its latest version.
+    """
+    store = GoldenStore(work or run_folder(spark, "live_golden_record"))
+    start_live(spark, Tables(spark, root), store, available_now=True).awaitTermination()
     return store.read(spark)
 
 
@@ -200,3 +220,8 @@ invoice_transactions AS (
 golden AS ({GOLDEN_RECORD_SQL})
 SELECT * FROM golden
 """
+
+LIVE_GOLDEN_RECORD_SQL = f"""WITH invoice_transactions AS ({INVOICE_UPSERT_SQL}),
+golden AS ({GOLDEN_RECORD_SQL})
+SELECT * FROM golden
+"""

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import posixpath
+import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from haulmark.sources.tables import INVOICE_LANDING
 
@@ -34,20 +37,54 @@ def list_children(spark: SparkSession, location: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(path)]
 
 
-def landing_stream(
-    spark: SparkSession,
-    location: str,
-    max_files_per_trigger: int | None = None,
-) -> DataFrame:
-    """Stream of landed JSON documents at ``location`` (a folder of Parquet files, or one file).
+def read_text(spark: SparkSession, location: str) -> str:
+    """Text of a small file."""
+    fs, path = _fs_path(spark, location)
+    stream = fs.open(path)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def create_once(spark: SparkSession, location: str, text: str) -> bool:
+    """Create a small file whole; False, and no change, when it exists.
+
+    The text is written under another name first. Renaming is one step on file
+    systems with an atomic rename, so of several writers only one succeeds.
+    """
+    fs, path = _fs_path(spark, location)
+    draft = path.suffix(f".{uuid.uuid4().hex}")
+    stream = fs.create(draft)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    hadoop, context = spark.sparkContext._jvm.org.apache.hadoop.fs, spark.sparkContext
+    files = hadoop.FileContext.getFileContext(fs.getUri(), context._jsc.hadoopConfiguration())
+    try:
+        files.rename(draft, path, context._gateway.new_array(hadoop.Options.Rename, 0))
+    except Py4JJavaError:
+        if not fs.exists(path):
+            raise
+        fs.delete(draft, False)
+        return False
+    return True
+
+
+def file_stream(spark: SparkSession, location: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of the rows that land at ``location`` (a folder of Parquet files, or one file).
 
     The file source tracks processed files in the query's checkpoint, so a
     restarted query neither skips nor repeats a file.
     """
-    reader = spark.readStream.schema(INVOICE_LANDING)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if is_directory(spark, location):
         return reader.parquet(location)
     folder, name = posixpath.split(location.rstrip("/"))
     return reader.option("pathGlobFilter", name).parquet(folder)
+
+
+def landing_stream(spark: SparkSession, location: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of landed JSON documents at ``location``."""
+    return file_stream(spark, location, INVOICE_LANDING, max_files_per_trigger)

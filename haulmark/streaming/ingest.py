@@ -7,7 +7,10 @@ Each micro-batch (``foreachBatch``):
 3. drops texts accepted by an earlier batch (exact re-deliveries), looking
    them up by the text's SHA-256 digest, so the lookup reads a narrow digest
    column of earlier batches and never their document texts;
-4. writes the new rows to ``accepted/batch_id=N``.
+4. writes the new rows to ``accepted/batch_id=N``;
+5. merges the batch's invoices into the stored invoice table, if one is given.
+
+Digests lie in buckets, and a batch looks only into those of its own texts.
 
 When files land out of time order, a later batch may hold an earlier copy of
 a text already accepted. That copy is accepted in the new batch and the older
@@ -21,6 +24,7 @@ offsets in the checkpoint, every document is applied exactly once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +32,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from haulmark.functions.invoice_json import FLAT_COLUMNS, flat_columns
-from haulmark.operators.landing import classify, rows_where, to_invoice_schema
+from haulmark.operators.invoice_table import merge_documents
+from haulmark.operators.landing import classify, landed_invoices, refused, rows_where, to_invoice_schema
+from haulmark.sources.buckets import BucketStore
 from haulmark.sources.concurrent import run_all
 from haulmark.sources.landing import exists, landing_stream
 
@@ -41,8 +47,9 @@ ACCEPTED_SCHEMA = """
     factoring_fee_pct bigint, invoice_date date, factored_date date, payment_received_date date,
     origin_city string, destination_city string, miles bigint, status string,
     equipment_type string, funding_method string, ingested_at timestamp, raw_data string,
-    text_digest binary, batch_id int
+    text_digest binary, batch_id int, bucket int
 """
+TEXT_BUCKETS = 16
 SUPERSEDED_SCHEMA = "text_digest binary, of_batch int, batch_id int"
 
 
@@ -73,13 +80,17 @@ class IngestStore:
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
 
-    def read_accepted(self, spark: SparkSession, before_batch: int | None = None) -> DataFrame | None:
+    def read_accepted(
+        self, spark: SparkSession, before_batch: int | None = None, buckets: list[int] | None = None
+    ) -> DataFrame | None:
         """Live accepted rows (with ``text_digest``, ``raw_data``, ``batch_id``), or None if none yet."""
         if not exists(spark, self.accepted):
             return None
         df = spark.read.schema(ACCEPTED_SCHEMA).parquet(self.accepted)
         if before_batch is not None:
             df = df.filter(F.col("batch_id") < F.lit(before_batch))
+        if buckets is not None:
+            df = df.filter(F.col("bucket").isin(buckets))
         if exists(spark, self.superseded):
             gone = spark.read.schema(SUPERSEDED_SCHEMA).parquet(self.superseded)
             if before_batch is not None:
@@ -93,27 +104,26 @@ class IngestStore:
         df = self.read_accepted(spark)
         return None if df is None else df.select(*ACCEPTED_COLUMNS)
 
-    def accepted_invoices(self, spark: SparkSession, up_to_batch: int | None = None) -> DataFrame | None:
-        """Accepted rows cast to the invoice table's schema (optionally up to a batch)."""
+    def accepted_invoices(self, spark: SparkSession) -> DataFrame | None:
+        """Accepted rows cast to the invoice table's schema."""
         df = self.read_accepted(spark)
-        if df is not None and up_to_batch is not None:
-            df = df.filter(F.col("batch_id") <= F.lit(up_to_batch))
         return None if df is None else to_invoice_schema(df)
 
 
-def accept_batch(batch: DataFrame, batch_id: int, store: IngestStore) -> DataFrame:
+def accept_batch(batch: DataFrame, batch_id: int, store: IngestStore, invoices: BucketStore | None = None) -> DataFrame:
     """Split one micro-batch into quarantine and new accepted rows; write both.
 
+    The quarantine also records documents with a number that the invoice table
+    cannot hold. With ``invoices``, the store of that table, the latest version
+    of each invoice in the batch is merged into it.
+
     Returns the rows of this batch whose text was not accepted before (read
     back from the written files); an earlier copy that supersedes an accepted
     row is written but not returned, since its invoice is already counted.
     """
     spark = batch.sparkSession
     classified = classify(batch).persist()
-    rejects = rows_where(
-        classified, F.col("reason").isNotNull(),
-        [F.col("raw_data"), F.col("ingested_at"), F.col("reason")],
-    )
+    rejects = refused(classified)
     valid = rows_where(
         classified, F.col("reason").isNull(),
         [F.struct(*flat_columns()).alias("_row"), F.col("raw_data"), F.col("ingested_at")],
@@ -128,8 +138,13 @@ def accept_batch(batch: DataFrame, batch_id: int, store: IngestStore) -> DataFra
             F.any_value("_row").alias("_row"),
             F.any_value("raw_data").alias("raw_data"),
         )
+        .withColumn("bucket", F.pmod(F.xxhash64("text_digest"), F.lit(TEXT_BUCKETS)).cast("int"))
     )
-    prior = store.read_accepted(spark, before_batch=batch_id)
+    prior = None
+    if exists(spark, store.accepted):
+        digests = valid.select(text_digest(F.col("raw_data")).alias("text_digest"))
+        buckets = digests.select(F.pmod(F.xxhash64("text_digest"), F.lit(TEXT_BUCKETS))).distinct()
+        prior = store.read_accepted(spark, before_batch=batch_id, buckets=[r[0] for r in buckets.collect()])
     superseded = None
     matched = None
     if prior is not None:
@@ -142,26 +157,42 @@ def accept_batch(batch: DataFrame, batch_id: int, store: IngestStore) -> DataFra
         earlier = F.col("_old_at").isNotNull() & (F.col("ingested_at") < F.col("_old_at"))
         superseded = matched.filter(earlier).select("text_digest", "of_batch")
         firsts = matched.filter(F.col("_old_at").isNull() | earlier).drop("_old_at", "of_batch")
-    new_rows = firsts.select("_row.*", "ingested_at", "raw_data", "text_digest")
+    new_rows = firsts.select("_row.*", "ingested_at", "raw_data", "text_digest", "bucket").repartition("bucket")
     path = f"{store.accepted}/batch_id={batch_id}"
     gone_path = f"{store.superseded}/batch_id={batch_id}"
     writes = [
         lambda: rejects.write.mode("overwrite").parquet(f"{store.rejects}/batch_id={batch_id}"),
-        lambda: new_rows.write.mode("overwrite").parquet(path),
+        lambda: new_rows.write.mode("overwrite").partitionBy("bucket").parquet(path),
     ]
     if superseded is not None:
         writes.append(lambda: superseded.write.mode("overwrite").parquet(gone_path))
+    if invoices is not None:
+        writes.append(
+            lambda: invoices.update(spark, store.root, batch_id, lambda change: merge_documents(change, landed_invoices(classified)))
+        )
     run_all(*writes)
     classified.unpersist()
     if matched is not None:
         matched.unpersist()
-    written = spark.read.parquet(path)
+    written = spark.read.schema(ACCEPTED_SCHEMA).parquet(path).drop("batch_id", "bucket")
     if superseded is None:
         return written
     again = spark.read.parquet(gone_path).select("text_digest")
     return written.join(again, "text_digest", "left_anti").select(*written.columns)
 
 
+def started(
+    source: DataFrame, run: Callable[[DataFrame, int], None], checkpoint: str, processing_time: str | None, available_now: bool
+) -> StreamingQuery:
+    """Start ``run`` on the batches of a stream."""
+    writer = source.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
 def start_ingest(
     spark: SparkSession,
     landing_location: str,
@@ -169,16 +200,16 @@ def start_ingest(
     processing_time: str | None = "1 minute",
     available_now: bool = False,
     max_files_per_trigger: int | None = None,
+    invoices: BucketStore | None = None,
 ) -> StreamingQuery:
-    """Start the ingest stream; ``available_now`` drains what has landed and stops."""
+    """Start the ingest stream; ``available_now`` drains what has landed and stops.
+
+    ``invoices`` is the store of the invoice table that accepted documents are
+    merged into; see :func:`haulmark.operators.invoice_table.open_invoices`.
+    """
     source = landing_stream(spark, landing_location, max_files_per_trigger)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        accept_batch(batch, batch_id, store)
+        accept_batch(batch, batch_id, store, invoices)
 
-    writer = source.writeStream.foreachBatch(run).option("checkpointLocation", store.checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    return started(source, run, store.checkpoint, processing_time, available_now)

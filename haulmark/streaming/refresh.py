@@ -1,23 +1,15 @@
-"""Bounded-staleness refresh of the golden record while invoices land.
-
-The refresh stream runs the ingest step of :mod:`haulmark.streaming.ingest`
-and then, in the same micro-batch, updates the golden record of the brokers
-named by newly accepted invoices only.
-
-It keeps the invoice profile as mergeable state: one row per (broker,
-origin, destination) cell with invoice counts and payment sums (see
-``operators.invoices.InvoiceState``). A batch merges its own invoices into
-the state and recomputes the golden rows of the touched brokers from their
-state, their carried-over load spread and the stored latest weather, so its
-cost follows the state and the batch, never the invoice history; a broker
-holding a third of all invoices costs the same as any other.
-
-Version ``N+1`` (state parts, golden table and a commit marker under
-``versions/v=N+1``) is written by batch ``N`` from the latest committed
-version not above ``N``, so a replayed batch rewrites the same version and
-readers only ever see committed ones. With a processing-time trigger of at
-most five minutes, a refreshed row is at most one interval plus one batch
-behind the latest accepted document.
+"""Bounded-staleness refresh of the golden record while its inputs arrive.
+
+:func:`start_refresh` runs the ingest step of :mod:`haulmark.streaming.ingest`
+and adds every newly accepted document to the invoices of the record.
+:func:`start_live` follows invoice documents, load postings and weather
+observations together, and counts each invoice once, in its latest version.
+
+Both keep the record in a store of buckets (:mod:`haulmark.operators.record`):
+a batch reads and writes the buckets of the brokers that it concerns. It ends
+with one commit that names the batch, so readers see whole batches only, and a
+batch that is replayed after a failure is applied once. With a processing-time
+trigger, a row is at most one interval plus one batch behind its inputs.
 """
 
 from __future__ import annotations
@@ -29,129 +21,50 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from haulmark.config import DEFAULT, RiskRules
-from haulmark.operators.geo import geo_lane_density
-from haulmark.operators.golden import assemble_golden
-from haulmark.operators.invoices import InvoiceState, invoice_state, merge_touched, profile_from_state
-from haulmark.operators.landing import to_invoice_schema
-from haulmark.operators.weather import latest_weather
-from haulmark.sources.concurrent import run_all
-from haulmark.sources.landing import exists, landing_stream, list_children
-from haulmark.sources.tables import Tables
-from haulmark.streaming.ingest import IngestStore, accept_batch
+from haulmark.operators.invoice_table import create_invoices, merge_documents
+from haulmark.operators.landing import classify, landed_invoices, refused, to_invoice_schema
+from haulmark.operators.record import GOLDEN, build_record, change_record
+from haulmark.sources.buckets import BUCKETS, BucketStore, Change
+from haulmark.sources.landing import file_stream, landing_stream
+from haulmark.sources.tables import SCHEMAS, Tables, table_path
+from haulmark.streaming.ingest import IngestStore, accept_batch, started
 
-COMMIT_MARKER = "_COMMITTED"
+#: Tables that the live record follows, each as one column of the joint stream.
+FEEDS = ("invoice_transactions_json", "load_postings", "texas_weather")
 
 
 @dataclass(frozen=True)
 class GoldenStore:
+    """Folder layout of a refresh job; ``buckets`` counts for a new store."""
+
     root: str
+    buckets: int = BUCKETS
 
     @property
     def ingest(self) -> IngestStore:
         return IngestStore(f"{self.root}/ingest")
 
     @property
-    def versions(self) -> str:
-        return f"{self.root}/versions"
+    def tables(self) -> BucketStore:
+        return BucketStore(f"{self.root}/tables", self.buckets)
 
     @property
-    def geo(self) -> str:
-        return f"{self.root}/geo"
+    def rejects(self) -> str:
+        return f"{self.root}/rejects"
 
     @property
-    def weather(self) -> str:
-        return f"{self.root}/latest_weather"
-
-    def version_path(self, v: int) -> str:
-        return f"{self.versions}/v={v}"
-
-    def latest_version(self, spark: SparkSession, at_most: int | None = None) -> int | None:
-        """Highest committed version (optionally not above ``at_most``)."""
-        done = []
-        for name in list_children(spark, self.versions):
-            if not name.startswith("v="):
-                continue
-            v = int(name[2:])
-            if at_most is not None and v > at_most:
-                continue
-            if exists(spark, f"{self.version_path(v)}/{COMMIT_MARKER}"):
-                done.append(v)
-        return max(done) if done else None
-
-    def read(self, spark: SparkSession, v: int | None = None) -> DataFrame:
-        """The golden record of version ``v`` (default: latest committed)."""
-        version = self.latest_version(spark) if v is None else v
-        if version is None:
-            raise FileNotFoundError(f"no golden-record version under {self.versions}")
-        return spark.read.parquet(f"{self.version_path(version)}/golden")
-
-    def read_state(self, spark: SparkSession, v: int) -> InvoiceState:
-        return InvoiceState(spark.read.parquet(f"{self.version_path(v)}/cells"))
-
-    def write_state(self, spark: SparkSession, v: int, state: InvoiceState) -> InvoiceState:
-        """Write the state of version ``v`` and return it read back."""
-        state.cells.write.mode("overwrite").parquet(f"{self.version_path(v)}/cells")
-        return self.read_state(spark, v)
-
-    def commit(self, spark: SparkSession, v: int, golden: DataFrame) -> None:
-        """Write the golden table of version ``v``, then its commit marker."""
-        base = self.version_path(v)
-        golden.write.mode("overwrite").parquet(f"{base}/golden")
-        jvm = spark.sparkContext._jvm
-        marker = jvm.org.apache.hadoop.fs.Path(f"{base}/{COMMIT_MARKER}")
-        fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        fs.create(marker, True).close()
-
-
-def all_invoices(spark: SparkSession, tables: Tables, store: GoldenStore,
-                 up_to_batch: int | None = None) -> DataFrame:
-    """The invoice table with the accepted landed invoices appended."""
-    added = store.ingest.accepted_invoices(spark, up_to_batch)
-    return tables.invoices if added is None else tables.invoices.unionByName(added)
+    def checkpoint(self) -> str:
+        return f"{self.root}/_checkpoint"
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The golden record as of the last commit."""
+        return self.tables.read(spark, GOLDEN)
 
-def initial_build(spark: SparkSession, tables: Tables, store: GoldenStore,
-                  rules: RiskRules = DEFAULT.risk) -> None:
-    """Write version 0 (state and golden record of the batch tables) unless one exists."""
-    if store.latest_version(spark) is not None:
-        return
-    # loads and weather do not change while invoices stream: store their parts
-    # once, next to the invoice state (three independent jobs, run together)
-    run_all(
-        lambda: geo_lane_density(tables.loads).write.mode("overwrite").parquet(store.geo),
-        lambda: latest_weather(tables.weather).write.mode("overwrite").parquet(store.weather),
-        lambda: store.write_state(spark, 0, invoice_state(tables.invoices, rules)),
-    )
-    written = store.read_state(spark, 0)
-    golden = assemble_golden(
-        tables.brokers, profile_from_state(written), spark.read.parquet(store.geo),
-        spark.read.parquet(store.weather), rules,
-    )
-    store.commit(spark, 0, golden)
-
-
-def refresh_batch(batch: DataFrame, batch_id: int, tables: Tables, store: GoldenStore,
-                  rules: RiskRules = DEFAULT.risk) -> None:
-    """Ingest one micro-batch and upsert the golden rows of the brokers it touches."""
-    spark = batch.sparkSession
-    fresh = to_invoice_schema(accept_batch(batch, batch_id, store.ingest))
-    touched = fresh.filter(F.col("broker_id").isNotNull()).select("broker_id").distinct()
-    if touched.isEmpty():
-        return
-    prev_v = store.latest_version(spark, at_most=batch_id)
-    state = merge_touched(store.read_state(spark, prev_v), invoice_state(fresh, rules), touched)
-    prev_golden = store.read(spark, prev_v)
-    new_v = batch_id + 1
-    written = store.write_state(spark, new_v, state)
-    updated = assemble_golden(
-        tables.brokers.join(touched, "broker_id", "left_semi"),
-        profile_from_state(written.restrict(touched)),
-        spark.read.parquet(store.geo).join(touched, "broker_id", "left_semi"),
-        spark.read.parquet(store.weather),
-        rules,
-    )
-    golden = prev_golden.join(touched, "broker_id", "left_anti").unionByName(updated)
-    store.commit(spark, new_v, golden)
+
+def all_invoices(spark: SparkSession, tables: Tables, store: GoldenStore) -> DataFrame:
+    """The invoice table with the accepted landed invoices appended."""
+    added = store.ingest.accepted_invoices(spark)
+    return tables.invoices if added is None else tables.invoices.unionByName(added)
 
 
 def start_refresh(
@@ -164,22 +77,62 @@ def start_refresh(
     max_files_per_trigger: int | None = None,
     rules: RiskRules = DEFAULT.risk,
 ) -> StreamingQuery:
-    """Start the refresh stream after making sure a base version exists.
+    """Start the refresh stream, after a first build of the record for a new store.
 
     The record is behind by the trigger interval plus the time of a batch; one
     minute leaves four for the batch within the five that reports allow.
     """
-    initial_build(spark, tables, store, rules)
+
+    def first(change: Change) -> None:
+        build_record(change, tables.brokers, tables.invoices, tables.loads, tables.weather, rules)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        fresh = to_invoice_schema(accept_batch(batch, batch_id, store.ingest))
+        store.tables.update(spark, "refresh", batch_id, lambda change: change_record(change, tables.brokers, fresh, rules=rules))
+
+    store.tables.update(spark, "first build", 0, first)
     source = landing_stream(spark, landing_location, max_files_per_trigger)
+    return started(source, run, store.checkpoint, processing_time, available_now)
+
+
+def start_live(
+    spark: SparkSession,
+    tables: Tables,
+    store: GoldenStore,
+    feeds: dict[str, str] | None = None,
+    processing_time: str | None = "1 minute",
+    available_now: bool = False,
+    max_files_per_trigger: int | None = None,
+    rules: RiskRules = DEFAULT.risk,
+) -> StreamingQuery:
+    """Start the live record: brokers and invoices are there, the tables of ``FEEDS`` arrive.
+
+    ``feeds`` gives other locations for them than beside ``tables``. Landed
+    invoices are merged into the store's invoice table; documents that it
+    cannot take go to ``rejects`` with their reason. In which order rows
+    arrive doesn't matter.
+    """
+
+    def first(change: Change) -> None:
+        create_invoices(change, tables.invoices)
+        build_record(change, tables.brokers, tables.invoices, tables.loads.limit(0), tables.weather.limit(0), rules)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        refresh_batch(batch, batch_id, tables, store, rules)
-
-    writer = source.writeStream.foreachBatch(run).option(
-        "checkpointLocation", f"{store.root}/_checkpoint"
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+        documents, loads, weather = (batch.where(F.col(name).isNotNull()).select(f"{name}.*") for name in FEEDS)
+        classified = classify(documents).persist()
+        refused(classified).write.mode("overwrite").parquet(f"{store.rejects}/batch_id={batch_id}")
+
+        def change(tables_now: Change) -> None:
+            added, removed = merge_documents(tables_now, landed_invoices(classified))
+            change_record(tables_now, tables.brokers, added, removed, loads, weather, rules)
+
+        store.tables.update(spark, "live", batch_id, change)
+        classified.unpersist()
+
+    store.tables.update(spark, "first build", 0, first)
+    source = None
+    for name in FEEDS:
+        location = (feeds or {}).get(name) or table_path(tables.root, name)
+        rows = file_stream(spark, location, SCHEMAS[name], max_files_per_trigger).select(F.struct("*").alias(name))
+        source = rows if source is None else source.unionByName(rows, allowMissingColumns=True)
+    return started(source, run, store.checkpoint, processing_time, available_now)

@@ -65,9 +65,10 @@ def test_a_number_too_large_stops_neither_merge_nor_stream(spark, scratch):
     t = Tables(spark, ROOT)
     merged = landing.invoice_upsert(t.invoices, docs)
     assert [r.invoice_id for r in merged.where("invoice_id like 'INV-T%'").collect()] == ["INV-T2"]
-    assert [r.reason for r in landing.out_of_range(landing.invoice_json_flatten(docs)).collect()] == ["OUT_OF_RANGE"]
     store = GoldenStore(f"{scratch}/store")
     start_refresh(spark, t, f"{scratch}/landing", store, available_now=True).awaitTermination()
+    for rejects in (landing.refused(landing.classify(docs)), spark.read.parquet(store.ingest.rejects)):
+        assert [(r.raw_data, r.reason) for r in rejects.collect()] == [(_document(1, 3_000_000_000)[0], "OUT_OF_RANGE")]
     before = t.invoices.where("broker_id = 1").count()
     assert store.read(spark).where("broker_id = 1").first().total_invoices == before + 1
 

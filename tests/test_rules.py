@@ -170,7 +170,7 @@ def test_profile_from_merged_state_equals_one_pass_profile(spark):
     import os
 
     from haulmark.operators.invoices import (
-        invoice_profile, invoice_state, merge_state, merge_touched, profile_from_state)
+        invoice_profile, invoice_state, merge_state, profile_from_state, without)
     from haulmark.sources.tables import Tables
     from tests.conftest import data_dir
 
@@ -180,9 +180,8 @@ def test_profile_from_merged_state_equals_one_pass_profile(spark):
     direct = invoice_profile(inv)
     cols = direct.columns
     assert sorted(map(tuple, merged.select(*cols).collect())) == sorted(map(tuple, direct.collect()))
-    keys = b.select("broker_id").filter("broker_id IS NOT NULL").distinct()
-    partial = profile_from_state(merge_touched(invoice_state(a), invoice_state(b), keys))
-    assert sorted(map(tuple, partial.select(*cols).collect())) == sorted(map(tuple, direct.collect()))
+    rest = profile_from_state(without(invoice_state(inv), invoice_state(b))).select(*cols)
+    assert sorted(map(tuple, rest.collect())) == sorted(map(tuple, invoice_profile(a).collect()))
 
 
 def test_view_over_stored_recommendations_equals_single_join_view(spark):

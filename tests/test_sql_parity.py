@@ -73,6 +73,7 @@ CASES = {
     "invoice_json_rejects": (landing.invoice_json_rejects, landing.INVOICE_JSON_REJECTS_SQL),
     "invoice_stream_ingest": (landing.invoice_stream_ingest, landing.INVOICE_STREAM_INGEST_SQL),
     "invoice_upsert": (landing.invoice_upsert, landing.INVOICE_UPSERT_SQL),
+    "live_golden_record": (landing.live_golden_record, landing.LIVE_GOLDEN_RECORD_SQL),
     "ingest_monitor": (landing.ingest_monitor, landing.INGEST_MONITOR_SQL),
     "landing_growth": (landing.landing_growth, landing.LANDING_GROWTH_SQL),
     "daily_credit_reports": (credit.daily_credit_reports, credit.DAILY_CREDIT_REPORTS_SQL),
