@@ -179,12 +179,14 @@ def recommendation_view_for_list(
     ).withColumn("load_id", F.col("load_number")).select(*VIEW_COLUMNS)
 
 
+def load_number_of(load: int | str) -> int:
+    """The number that the digits of a load id form, such as ``LOAD-0000123`` or ``123``; 0 without any."""
+    return int(re.sub(r"[^0-9]", "", str(load)) or 0)
+
+
 def _key_text(load: int | str) -> str:
-    """Load id of a load number, or of an id text such as ``LOAD-0000123`` or ``123``."""
-    digits = re.search(r"[0-9]+", str(load))
-    if not digits:
-        raise ValueError(f"no load number in {load!r}")
-    return f"LOAD-{int(digits[0]):07d}"
+    """Load id of a load number or id text."""
+    return f"LOAD-{load_number_of(load):07d}"
 
 
 def tier_summary(recs: DataFrame) -> DataFrame:

@@ -66,8 +66,7 @@ def recommendation_lookup(spark: SparkSession, root: str, driver_id: int | None
         recommendations(spark, root, folder)
     if driver_id is None or load is None:
         return current_table(spark, folder).limit(0)
-    number = int("".join(c for c in str(load) if c in "0123456789") or 0)
-    return lookup_recommendation(spark, folder, driver_id, number)
+    return lookup_recommendation(spark, folder, driver_id, scoring.load_number_of(load))
 
 
 def tier_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from haulmark.functions.invoice_json import parse_document
 from haulmark.operators import landing, semantic
 from haulmark.operators.lanes import lane_rate_benchmark
-from haulmark.operators.scoring import load_key, single_pair_score
+from haulmark.operators.scoring import load_key, load_number_of, single_pair_score
 from haulmark.plans import broker, dispatch, governance, quality
 from haulmark.sources.snapshot import current_table, replace_table
 from haulmark.sources.tables import Tables
@@ -36,6 +36,7 @@ def test_long_load_numbers_are_their_own_loads(spark, stored):
     )
     short, long, text = (single_pair_score(loads, golden, 1, n).first() for n in (1234567, 12345678, "LOAD-12345678"))
     assert short.score < long.score == text.score and text.load_number == 12345678
+    assert [load_number_of(x) for x in ("LOAD-00-12", "LOAD-0000007", 5, "none")] == [12, 7, 5, 0]
     keys = spark.range(1).select(load_key(F.lit(7)), load_key(F.lit(12345678))).first()
     assert tuple(keys) == ("LOAD-0000007", "LOAD-12345678")
 
