@@ -8,7 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulmark.operators import landing, late_payment, reports
+from haulmark.operators import cash_forecast as cash
+from haulmark.operators import double_billing, landing, late_payment, payment_history, reports
 from haulmark.operators.golden import golden_record
 from haulmark.plans.broker import golden
 from haulmark.plans.golden_sql import GOLDEN_RECORD_SQL
@@ -79,6 +80,21 @@ def late_payment_risk(spark: SparkSession, root: str, cutoff: datetime.date = da
     return late_payment.late_payment_risk(t.invoices, t.brokers, cutoff)
 
 
+def cash_forecast(spark: SparkSession, root: str, cutoff: datetime.date = datetime.date(2025, 10, 1)) -> DataFrame:
+    """Money expected and received from the invoices open at ``cutoff``, per broker and week."""
+    return cash.cash_forecast(Tables(spark, root).invoices, cutoff)
+
+
+def payment_record_at_funding(spark: SparkSession, root: str) -> DataFrame:
+    """Every invoice with its broker's payment record as known on the day it was bought."""
+    return payment_history.payment_record_at_funding(Tables(spark, root).invoices)
+
+
+def double_billed_hauls(spark: SparkSession, root: str, max_days: int = 3) -> DataFrame:
+    """Invoices that bill the same haul as an invoice of another carrier."""
+    return double_billing.double_billed_hauls(Tables(spark, root).invoices, max_days)
+
+
 _MERGED_GOLDEN = f"WITH invoice_transactions AS ({INVOICE_UPSERT_SQL}) SELECT * FROM ({GOLDEN_RECORD_SQL})"
 
 DAILY_CREDIT_REPORTS_SQL = f"""
@@ -110,3 +126,33 @@ FROM o JOIN n USING (broker_id)
 WHERE o.fraud_risk_level IS DISTINCT FROM n.fraud_risk_level
    OR o.composite_risk_score IS DISTINCT FROM n.composite_risk_score
 """
+
+PAYMENT_RECORD_AT_FUNDING_SQL = """
+WITH bought AS (
+  SELECT DISTINCT ON (invoice_id) *, coalesce(factored_date, invoice_date) AS funding_day FROM invoice_transactions),
+days AS (SELECT DISTINCT broker_id, funding_day FROM bought),
+record AS (
+  SELECT d.broker_id, d.funding_day, count(*) AS earlier_invoices, sum(e.invoice_amount) AS earlier_amount,
+         avg(e.payment_received_date - e.invoice_date) FILTER (e.payment_received_date < d.funding_day) AS avg_days_to_pay,
+         count(*) FILTER (e.payment_received_date < d.funding_day AND e.payment_received_date - e.invoice_date > 45) AS late,
+         sum(e.invoice_amount) FILTER (coalesce(e.payment_received_date >= d.funding_day, true)) AS outstanding
+  FROM days d JOIN bought e ON e.broker_id = d.broker_id AND e.funding_day < d.funding_day
+  GROUP BY ALL)
+SELECT b.invoice_id, b.broker_id, b.funding_day, coalesce(earlier_invoices, 0) AS earlier_invoices,
+       coalesce(earlier_amount, 0)::DECIMAL(28,2) AS earlier_amount, avg_days_to_pay, coalesce(late, 0) AS late_payment_count,
+       coalesce(outstanding, 0)::DECIMAL(28,2) AS outstanding_amount
+FROM bought b LEFT JOIN record r ON r.broker_id = b.broker_id AND r.funding_day = b.funding_day
+"""
+
+DOUBLE_BILLED_HAULS_SQL = """
+WITH billed AS (
+  SELECT DISTINCT ON (invoice_id) *, lower(replace(origin_city, ' ', '')) AS origin,
+         lower(replace(destination_city, ' ', '')) AS destination
+  FROM invoice_transactions WHERE invoice_amount > 0)
+SELECT a.invoice_id, a.broker_id, a.carrier_id, a.invoice_date, a.invoice_amount, count(*) AS matching_invoices,
+       count(DISTINCT b.carrier_id) AS matching_carriers,
+       arg_min(b.invoice_id, (b.invoice_date, b.invoice_id)) AS first_match_id
+FROM billed a JOIN billed b USING (broker_id, origin, destination, miles, equipment_type)
+WHERE a.carrier_id <> b.carrier_id AND abs(a.invoice_date - b.invoice_date) <= 3
+GROUP BY ALL
+"""

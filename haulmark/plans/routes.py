@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulmark.operators import routes
+from haulmark.operators import route_weather, routes
 from haulmark.operators.route_refresh import refreshed_polylines
 from haulmark.session import table_folder
 from haulmark.sources.snapshot import current_table, replace_table
@@ -29,6 +29,12 @@ def route_polyline_refresh(spark: SparkSession, root: str, out: str | None = Non
     return replace_table(fresh, out or table_folder(spark, root, "route_polylines"))
 
 
+def route_weather_risk(spark: SparkSession, root: str, radius_km: float = 50.0) -> DataFrame:
+    """Worst weather on the pickup day in the Texas cities that each load's road passes."""
+    t = Tables(spark, root)
+    return route_weather.route_weather_risk(t.loads, _polylines(spark, root), t.geocodes, t.weather, radius_km)
+
+
 def route_geojson(spark: SparkSession, root: str) -> DataFrame:
     """Path and distance parsed from routing responses."""
     return routes.route_geojson(Tables(spark, root).route_responses)
@@ -53,3 +59,26 @@ FROM load_postings lp
 JOIN picked r ON r.okey = lp.origin_city || ', ' || lp.origin_state_code
              AND r.dname = lp.destination_city
 """
+
+ROUTE_WEATHER_RISK_SQL = f"""
+WITH trips AS (
+  SELECT load_id, route_key, pickup_date::DATE AS day
+  FROM ({ROUTE_PATHS_SQL}) JOIN load_postings USING (load_id) WHERE point_count > 0),
+points AS (SELECT route_key, unnest(coordinates) AS point FROM route_polylines),
+passed AS (
+  SELECT DISTINCT route_key, city_name
+  FROM points JOIN (SELECT DISTINCT * FROM city_geocodes WHERE state_code = 'TX') ON
+    2 * 6371.0088 * asin(sqrt(least(1.0, pow(sin(radians(latitude - point[2]) / 2), 2)
+      + cos(radians(latitude)) * cos(radians(point[2])) * pow(sin(radians(longitude - point[1]) / 2), 2)))) <= 50),
+seen AS (
+  SELECT route_key, p.city_name, date_valid_std AS day,
+         min(list_position(['SEVERE', 'HIGH', 'MEDIUM', 'LOW'], weather_risk_level)) AS severity
+  FROM passed p JOIN texas_weather w ON lower(trim(w.city_name)) = lower(trim(p.city_name))
+  WHERE weather_risk_level IN ('SEVERE', 'HIGH', 'MEDIUM', 'LOW')
+  GROUP BY ALL)
+SELECT load_id, count(city_name) AS cities_observed,
+       ['SEVERE', 'HIGH', 'MEDIUM', 'LOW'][min(severity)] AS worst_weather_risk,
+       arg_min(city_name, (severity, city_name)) AS worst_city
+FROM trips LEFT JOIN seen USING (route_key, day)
+GROUP BY load_id
+"""

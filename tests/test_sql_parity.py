@@ -78,6 +78,9 @@ CASES = {
     "landing_growth": (landing.landing_growth, landing.LANDING_GROWTH_SQL),
     "daily_credit_reports": (credit.daily_credit_reports, credit.DAILY_CREDIT_REPORTS_SQL),
     "broker_risk_changes": (credit.broker_risk_changes, credit.BROKER_RISK_CHANGES_SQL),
+    "payment_record_at_funding": (credit.payment_record_at_funding, credit.PAYMENT_RECORD_AT_FUNDING_SQL),
+    "double_billed_hauls": (credit.double_billed_hauls, credit.DOUBLE_BILLED_HAULS_SQL),
+    "route_weather_risk": (routes.route_weather_risk, routes.ROUTE_WEATHER_RISK_SQL),
     "carrier_load_matches": (dispatch.carrier_load_matches, dispatch.CARRIER_LOAD_MATCHES_SQL),
     "latest_ingested": (landing.latest_ingested, landing.LATEST_INGESTED_SQL),
     "carriers_masked": (governance.carriers_masked, governance.CARRIERS_MASKED_SQL),
