@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from haulmark.llm.text_arrays import text_blocks
 
 UNDETERMINED = "und"
+PREDICTED = ("lang_pred", "score")
 FEATURES = 2048
 
 #: About so many labelled texts per language train the machines.
@@ -157,10 +158,10 @@ def _winners(vote: Vote, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return best, 1 / (1 + np.exp(-np.clip(2 * least[np.arange(n), best], -30, 30)))
 
 
-def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
+def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel, text: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         margins = np.zeros((len(batch), len(model.biases)))
-        for start, end, data, offsets in text_blocks(batch.column("_letters")):
+        for start, end, data, offsets in text_blocks(batch.column(text)):
             full = np.flatnonzero(np.diff(offsets))
             if not len(full) or not len(model.biases):
                 continue
@@ -178,9 +179,9 @@ def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterato
                 best, sure = _winners(model.members[name], margins[own])
                 names[own] = np.array(model.members[name].classes, object)[best]
                 score[own] *= sure
-        empty = np.asarray(batch.column("_letters").is_null())
-        names[empty], score[empty] = UNDETERMINED, 0.0
-        keep = [i for i, x in enumerate(batch.schema.names) if x != "_letters"]
+        wordless = ~np.asarray(batch.column("_letters"))
+        names[wordless], score[wordless] = UNDETERMINED, 0.0
+        keep = [i for i, x in enumerate(batch.schema.names) if x not in ("_letters", *PREDICTED)]
         yield pa.RecordBatch.from_arrays(
             [*(batch.column(i) for i in keep), pa.array(names, pa.string()), pa.array(score)],
             [*(batch.schema.names[i] for i in keep), "lang_pred", "score"],
@@ -194,6 +195,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
     for a null text or one without a letter, and for all if it learned none. The whole text counts. Columns of
     ``docs`` that have one of the two names are replaced.
     """
-    rest = docs.withColumn("_letters", F.when(F.col(text).rlike(r"\p{L}"), F.col(text))).drop("lang_pred", "score")
-    names = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rest.drop("_letters").schema)
-    return rest.mapInArrow(partial(_predict, model=model), f"{names}{', ' * bool(names)}lang_pred string, score double")
+    given = docs.drop(*(name for name in PREDICTED if name != text))
+    names = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in given.drop("_letters", *PREDICTED).schema)
+    marked = given.withColumn("_letters", F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)))
+    return marked.mapInArrow(partial(_predict, model=model, text=text), f"{names}{', ' * bool(names)}lang_pred string, score double")
