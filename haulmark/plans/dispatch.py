@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from haulmark.operators import scoring
 from haulmark.operators.carrier_matches import carrier_load_matches as matches_near_home
+from haulmark.operators.dispatch_plan import dispatch_plan as one_load_per_carrier
 from haulmark.plans.broker import golden
 from haulmark.plans.golden_sql import GOLDEN_RECORD_SQL
 from haulmark.session import table_folder
@@ -95,6 +96,14 @@ def carrier_load_matches(spark: SparkSession, root: str, min_score: float = 0.5,
     return matches_near_home(t.carriers, scored, min_score, radius_km)
 
 
+def dispatch_plan(spark: SparkSession, root: str, min_score: float = 0.5, radius_km: float = 80.0,
+                  stored: str | None = None) -> DataFrame:
+    """The dispatcher's plan: open loads handed out to the active carriers near them, one each."""
+    t = Tables(spark, root)
+    scored = scoring.scored_loads(t.loads, golden(spark, root, stored))
+    return one_load_per_carrier(t.carriers, scored, min_score, radius_km)
+
+
 def driver_top_loads(spark: SparkSession, root: str, min_score: float = 0.5) -> DataFrame:
     """Up to 8 best recommended loads per driver at or above a minimum score."""
     return scoring.driver_top_loads(recommendation_rows(spark, root), min_score)
@@ -294,20 +303,28 @@ SELECT row_number() OVER (ORDER BY equipment_required)::INTEGER AS position, equ
 FROM (SELECT DISTINCT equipment_required FROM view WHERE equipment_required IS NOT NULL)
 """
 
-CARRIER_LOAD_MATCHES_SQL = f"""{_SCORED},
+_NEAR = f"""{_SCORED},
 near AS (
   SELECT c.carrier_id, s.load_id, s.broker_id, s.score AS match_score, s.total_rate,
          2 * 6371.0088 * asin(sqrt(least(1.0, pow(sin(radians(s.origin_latitude - c.home_latitude) / 2), 2)
            + cos(radians(s.origin_latitude)) * cos(radians(c.home_latitude))
              * pow(sin(radians(s.origin_longitude - c.home_longitude) / 2), 2)))) AS distance_km
   FROM carrier_profiles c JOIN scored s ON s.equipment_required = c.equipment_type
-  WHERE c.status = 'ACTIVE' AND s.status = 'OPEN' AND s.score >= 0.5)
+  WHERE c.status = 'ACTIVE' AND s.status = 'OPEN' AND s.score >= 0.5)"""
+
+CARRIER_LOAD_MATCHES_SQL = f"""{_NEAR}
 SELECT carrier_id, rank, load_id, broker_id, match_score, distance_km, total_rate FROM (
   SELECT *, row_number() OVER (PARTITION BY carrier_id ORDER BY match_score DESC, load_id)::INTEGER AS rank
   FROM near WHERE distance_km <= 80)
 WHERE rank <= 8
 """
 
+# All pairs that a dispatch plan may choose from, best first.
+SUITABLE_PAIRS_SQL = f"""{_NEAR}
+SELECT carrier_id, load_id FROM near WHERE distance_km <= 80
+ORDER BY match_score DESC, floor(distance_km * 1000 + 0.5), carrier_id, load_id
+"""
+
 LANE_RATE_BENCHMARK_SQL = """
 SELECT origin_city, destination_state, count(*) AS load_count,
        avg(rate_per_mile) AS avg_rate_per_mile,
