@@ -1,0 +1,20 @@
+"""Estimated distinct counts whose memory follows the number of values."""
+
+from __future__ import annotations
+
+from math import ceil, log2
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def estimated_distinct(hashed: Column, rsd: float) -> Column:
+    """Estimate of the distinct non-NULL 64-bit hashes of a group, with relative standard error ``rsd``.
+
+    The HyperLogLog sketch of a group with few values is a short list of them,
+    so millions of small groups don't cost a full sketch each.
+    """
+    size = min(max(ceil(2 * log2(1.04 / rsd)), 4), 21)
+    sketch = F.hll_sketch_agg(hashed, F.lit(size))
+    # The union of a sketch with itself is estimated from its registers alone, whatever order the rows came in.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

@@ -149,7 +149,7 @@ def broker_lookup(spark: SparkSession, root: str, name: str | None = None, store
 
 
 def approx_unique_lanes(spark: SparkSession, root: str) -> DataFrame:
-    """HyperLogLog++ estimates of lanes."""
+    """HyperLogLog estimates of lanes."""
     return invoices.approx_unique_lanes(Tables(spark, root).invoices)
 
 

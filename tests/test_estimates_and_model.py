@@ -29,6 +29,12 @@ def test_approx_counts_within_bounds(spark):
             [("origin_cells", "est_origin_cells"), ("lane_density", "est_lane_density")])
 
 
+def test_brokers_with_few_lanes_are_counted_exactly(spark):
+    lanes = spark.range(400 * 25).select(
+        (F.col("id") % 400).alias("broker_id"), F.concat(F.lit("City "), F.col("id")).alias("origin_city"), F.lit("Waco").alias("destination_city"))
+    assert {r.est_unique_lanes for r in invoices.approx_unique_lanes(lanes).collect()} == {25}
+
+
 def test_hex_cells_separate_integer_degree_points(spark):
     pts = spark.createDataFrame(
         [(1, float(lat), float(lon), "TX") for lat in range(26, 37) for lon in range(-106, -93)],
