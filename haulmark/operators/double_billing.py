@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulmark.operators.ranking import top_k_per_group
@@ -27,7 +27,11 @@ def double_billed_hauls(invoices: DataFrame, max_days: int = 3) -> DataFrame:
     Invoices are never paired. Each carrier's invoices of a haul are counted for
     every day that they are near to, and a carrier's own count is taken off the
     day's total. So a haul billed very often costs a row per carrier and day.
+
+    All invoices move once, by haul. Hauls that one carrier billed end there; the
+    others are stored in the checkpoint folder and counted from it.
     """
+    each = Window.partitionBy(*HAUL)
     billed = (
         invoices.where("invoice_amount > 0")
         .select(
@@ -35,15 +39,17 @@ def double_billed_hauls(invoices: DataFrame, max_days: int = 3) -> DataFrame:
             _city_key("origin_city").alias("origin"), _city_key("destination_city").alias("destination"), "miles", "equipment_type",
         )
         .dropna(subset=[*HAUL, "carrier_id", "day"])
+        .withColumn("contested", F.min("carrier_id").over(each) < F.max("carrier_id").over(each))
+        .where("contested")
+        .drop("contested")
         .dropDuplicates(["invoice_id"])
+        .checkpoint()
     )
     daily = billed.groupBy(*HAUL, "carrier_id", "day").agg(F.count("*").alias("n"), F.min("invoice_id").alias("invoice_id"))
-    carriers = daily.groupBy(*HAUL).agg(F.min("carrier_id").alias("least"), F.max("carrier_id").alias("greatest"))
-    contested = daily.join(carriers.where("least < greatest").select(*HAUL), HAUL, "left_semi")
 
     near_days = F.sequence(F.date_sub("day", max_days), F.date_add("day", max_days))
     near = (
-        contested.select(*HAUL, "carrier_id", "n", F.struct("day", "invoice_id").alias("first"), F.explode(near_days).alias("day"))
+        daily.select(*HAUL, "carrier_id", "n", F.struct("day", "invoice_id").alias("first"), F.explode(near_days).alias("day"))
         .groupBy(*HAUL, "day", "carrier_id")
         .agg(F.sum("n").alias("n"), F.min("first").alias("first"))
     )
