@@ -26,7 +26,11 @@ def payment_record_at_funding(invoices: DataFrame, late_after_days: int = DEFAUL
     bought = F.coalesce("factored_date", "invoice_date")
     each = invoices.select(
         "invoice_id", "broker_id", "invoice_amount", "payment_received_date", bought.alias("funding_day"), payment_lag().alias("lag")
-    ).dropDuplicates(["invoice_id"])
+    )
+    # Copies are rare, so looking for them before invoices meet by id would only hold every invoice in memory.
+    # Whole rows in one column are sorted, which takes less memory than hashing each column.
+    row = F.struct(*each.columns)
+    each = each.repartition("invoice_id").groupBy("invoice_id").agg(F.any_value(row).alias("row")).select("row.*")
 
     nothing = F.lit(0).cast("long")
     purchase = F.struct(
