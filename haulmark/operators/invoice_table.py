@@ -50,7 +50,7 @@ def merge_documents(change: Change, documents: DataFrame, invoices: DataFrame |
     added = latest.join(landed, "invoice_id", "left").where(F.col("stored").isNull() | (_version() > F.col("stored"))).drop("stored")
     added = latest if new else added.persist()
     ids = added.select("invoice_id")
-    rows = stored.join(ids, "invoice_id", "left_anti").unionByName(added)
+    rows = stored.join(ids, "invoice_id", "left_anti").unionByName(added.hint("rebalance"))
     if new:
         change.create(NAME, "invoice_id", rows)
     else:

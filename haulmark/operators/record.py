@@ -90,7 +90,7 @@ def _change_origins(change: Change, loads: DataFrame) -> DataFrame:
     cells = origin_cells(loads).distinct()
     fresh = cells.join(change.read(ORIGINS, change.buckets_of(ORIGINS, cells)), cells.columns, "left_anti").persist()
     buckets = change.buckets_of(ORIGINS, fresh)
-    change.replace(ORIGINS, buckets, change.read(ORIGINS, buckets).unionByName(fresh))
+    change.replace(ORIGINS, buckets, change.read(ORIGINS, buckets).unionByName(fresh.hint("rebalance")))
     return fresh.select("broker_id")
 
 
@@ -101,6 +101,6 @@ def _change_weather(change: Change, weather: DataFrame) -> DataFrame:
     fresh = latest_weather(stored.unionByName(latest)).exceptAll(stored).select(*LATEST_COLUMNS).persist()
     buckets = change.buckets_of(WEATHER, fresh)
     kept = change.read(WEATHER, buckets).join(fresh, "city_name", "left_anti")
-    change.replace(WEATHER, buckets, kept.unionByName(fresh))
+    change.replace(WEATHER, buckets, kept.unionByName(fresh.hint("rebalance")))
     city = F.split_part("primary_origin", F.lit(","), F.lit(1)).alias("city_name")
     return change.read(GOLDEN).select("broker_id", city).join(fresh, "city_name", "left_semi").select("broker_id")

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from haulmark.sources.landing import create_once, list_children, read_text
 
-#: Buckets of a new store. Choose so many that one bucket of the largest table suits one task.
+#: Buckets of a new store. More of them let a small change read and write less.
 BUCKETS = 8
 
 
@@ -122,6 +122,7 @@ class Change:
 
     def _written(self, key: str, rows: DataFrame) -> dict[str, str]:
         folder = f"{self.root}/data/{uuid.uuid4().hex}"
-        rows.select("*", self._bucket(key)).repartition("bucket").write.partitionBy("bucket").parquet(folder)
+        # Every task writes its rows of each bucket, so a large bucket never has to fit one task.
+        rows.select("*", self._bucket(key)).write.partitionBy("bucket").parquet(folder)
         names = [n for n in list_children(self.spark, folder) if n.startswith("bucket=")]
         return {n.removeprefix("bucket="): f"{folder}/{n}" for n in names}
