@@ -156,8 +156,8 @@ def accept_batch(batch: DataFrame, batch_id: int, store: IngestStore, invoices:
         matched = firsts.join(candidates, "text_digest", "left").persist()
         earlier = F.col("_old_at").isNotNull() & (F.col("ingested_at") < F.col("_old_at"))
         superseded = matched.filter(earlier).select("text_digest", "of_batch")
-        firsts = matched.filter(F.col("_old_at").isNull() | earlier).drop("_old_at", "of_batch")
-    new_rows = firsts.select("_row.*", "ingested_at", "raw_data", "text_digest", "bucket").repartition("bucket")
+        firsts = matched.filter(F.col("_old_at").isNull() | earlier).drop("_old_at", "of_batch").hint("rebalance")
+    new_rows = firsts.select("_row.*", "ingested_at", "raw_data", "text_digest", "bucket")
     path = f"{store.accepted}/batch_id={batch_id}"
     gone_path = f"{store.superseded}/batch_id={batch_id}"
     writes = [
