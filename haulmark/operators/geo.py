@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulmark.functions.estimates import estimated_distinct
 from haulmark.functions.hexgrid import hex_cell
 
 
@@ -42,11 +41,11 @@ def cell_density(cells: DataFrame) -> DataFrame:
 
 
 def approx_lane_density(loads: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog estimates of the same two counts."""
-    cells = origin_cells(loads)
+    """HyperLogLog++ estimates of the same two counts (fixed-size sketches, one of each per broker)."""
+    cells = origin_cells(loads).distinct().repartition("broker_id")
     cell_key = F.xxhash64("cell_q", "cell_r")
     pair_key = F.xxhash64("cell_q", "cell_r", "dest_state")
     return cells.groupBy("broker_id").agg(
-        estimated_distinct(cell_key, rsd).alias("est_origin_cells"),
-        estimated_distinct(pair_key, rsd).alias("est_lane_density"),
+        F.approx_count_distinct(cell_key, rsd).alias("est_origin_cells"),
+        F.approx_count_distinct(pair_key, rsd).alias("est_lane_density"),
     )

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulmark.config import DEFAULT, RiskRules
-from haulmark.functions.estimates import estimated_distinct
 from haulmark.functions.numeric import ratio_half_away
 
 
@@ -114,10 +113,13 @@ def invoice_profile(invoices: DataFrame, rules: RiskRules = DEFAULT.risk) -> Dat
 
 
 def approx_unique_lanes(invoices: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog estimate of distinct lanes per broker."""
-    lane = F.when(lane_text().isNotNull(), F.xxhash64(lane_text()))
-    lanes = _with_broker(invoices).select("broker_id", lane.alias("lane"))
-    return lanes.groupBy("broker_id").agg(estimated_distinct(F.col("lane"), rsd).alias("est_unique_lanes"))
+    """HyperLogLog++ estimate of distinct lanes per broker (fixed-size sketch per group).
+
+    A broker's different lanes meet in one task first, so each broker has one
+    sketch, not one in every task that reads invoices.
+    """
+    lanes = _with_broker(invoices).select("broker_id", lane_text().alias("lane")).distinct().repartition("broker_id")
+    return lanes.groupBy("broker_id").agg(F.approx_count_distinct("lane", rsd).alias("est_unique_lanes"))
 
 
 def sandbox_aggregation(invoices: DataFrame, top: int = 10) -> DataFrame:

@@ -29,10 +29,14 @@ def test_approx_counts_within_bounds(spark):
             [("origin_cells", "est_origin_cells"), ("lane_density", "est_lane_density")])
 
 
-def test_brokers_with_few_lanes_are_counted_exactly(spark):
-    lanes = spark.range(400 * 25).select(
-        (F.col("id") % 400).alias("broker_id"), F.concat(F.lit("City "), F.col("id")).alias("origin_city"), F.lit("Waco").alias("destination_city"))
-    assert {r.est_unique_lanes for r in invoices.approx_unique_lanes(lanes).collect()} == {25}
+def test_each_broker_has_one_sketch(spark, capsys):
+    t = Tables(spark, os.path.join(data_dir(), "sf0.01"))
+    for estimates in (invoices.approx_unique_lanes(t.invoices), geo.approx_lane_density(t.loads)):
+        estimates.explain()
+        plan = capsys.readouterr().out
+        # Read from the top, the brokers meet after the last sketch and before the first.
+        assert "Exchange hashpartitioning(broker_id" in plan[plan.rindex("approx_count_distinct") :]
+        assert "Exchange" not in plan[: plan.rindex("approx_count_distinct")]
 
 
 def test_hex_cells_separate_integer_degree_points(spark):
