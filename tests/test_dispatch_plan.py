@@ -58,3 +58,16 @@ def test_crowded_towns_with_equal_scores_and_distances(spark, monkeypatch):
     assert {(r.carrier_id, r.load_id) for r in found} == best_first(pair[2:] for pair in sorted(pairs))
     none = spark.createDataFrame([], LOADS)
     assert dispatch_plan(spark.createDataFrame(carriers, CARRIERS), none).isEmpty()
+
+
+def test_a_busy_warehouse_is_settled_in_few_rounds(spark, monkeypatch):
+    # Made-up: 300 loads start at one point, 200 carriers live around it.
+    rounds, visits = [], handing_out._visits
+    monkeypatch.setattr(handing_out, "_visits", lambda *given: rounds.append(1) or visits(*given))
+    carriers = [(i, "Van", 30 + (i * 7 % 200) / 1000, -100.0, "ACTIVE") for i in range(200)]
+    loads = [(f"L{i:03}", 1, "OPEN", 0.5 + i % 50 / 100, "Van", 30.0, -100.0, None) for i in range(300)]
+    found = dispatch_plan(spark.createDataFrame(carriers, CARRIERS), spark.createDataFrame(loads, LOADS)).collect()
+    nearest = sorted(range(200), key=lambda i: carriers[i][2])
+    best = sorted(loads, key=lambda load: (-load[3], load[0]))
+    assert {(r.carrier_id, r.load_id) for r in found} == {(c, load[0]) for c, load in zip(nearest, best, strict=False)}
+    assert len(rounds) <= 3
