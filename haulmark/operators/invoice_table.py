@@ -50,12 +50,13 @@ def merge_documents(change: Change, documents: DataFrame, invoices: DataFrame |
     added = latest.join(landed, "invoice_id", "left").where(F.col("stored").isNull() | (_version() > F.col("stored"))).drop("stored")
     added = latest if new else added.persist()
     ids = added.select("invoice_id")
-    rows = stored.join(ids, "invoice_id", "left_anti").unionByName(added.hint("rebalance"))
     if new:
-        change.create(NAME, "invoice_id", rows)
-    else:
-        change.replace(NAME, buckets, rows)
-    return added, stored.join(ids, "invoice_id", "left_semi")
+        change.create(NAME, "invoice_id", stored.join(ids, "invoice_id", "left_anti").unionByName(added.hint("rebalance")))
+        return added, stored.join(ids, "invoice_id", "left_semi")
+    # One join finds the rows that stay and those that go.
+    marked = stored.join(ids.withColumn("replaced", F.lit(True)), "invoice_id", "left")
+    rows = marked.unionByName(added.withColumn("replaced", F.lit(False)).hint("rebalance"))
+    return added, change.replace(NAME, buckets, rows, leaving="replaced")
 
 
 def open_invoices(spark: SparkSession, folder: str, invoices: DataFrame) -> BucketStore:

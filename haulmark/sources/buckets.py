@@ -108,21 +108,30 @@ class Change:
 
     def create(self, name: str, key: str, rows: DataFrame) -> None:
         """Make ``rows`` a new table, or the whole contents of one, in buckets by ``key``."""
-        self.commit.tables[name] = StoredTable(key, rows.schema.json(), self._written(key, rows))
+        self.commit.tables[name] = StoredTable(key, rows.schema.json(), self._written(rows.select("*", self._bucket(key))))
 
-    def replace(self, name: str, buckets: list[int], rows: DataFrame) -> None:
-        """Make ``rows`` the whole contents of these buckets."""
+    def replace(self, name: str, buckets: list[int], rows: DataFrame, leaving: str | None = None) -> DataFrame:
+        """Make ``rows`` the whole contents of these buckets, except those whose column ``leaving`` is true.
+
+        Those are written beside the table in the same pass, and returned.
+        """
         table = self.commit.tables[name]
         kept = {number: folder for number, folder in table.folders.items() if int(number) not in buckets}
-        columns = StructType.fromJson(json.loads(table.schema)).names
-        table.folders = kept | (self._written(table.key, rows.select(*columns)) if buckets else {})
+        schema = StructType.fromJson(json.loads(table.schema))
+        bucket = self._bucket(table.key)
+        if leaving:
+            bucket = F.when(F.col(leaving), F.lit(-1)).otherwise(bucket).alias("bucket")
+        written = self._written(rows.select(*schema.names, bucket)) if buckets else {}
+        left = written.pop("-1", None)
+        table.folders = kept | written
+        return self.spark.read.schema(schema).parquet(left) if left else self.spark.createDataFrame([], schema)
 
     def _bucket(self, key: str) -> Column:
         return F.pmod(F.xxhash64(key), F.lit(self.commit.buckets)).alias("bucket")
 
-    def _written(self, key: str, rows: DataFrame) -> dict[str, str]:
+    def _written(self, rows: DataFrame) -> dict[str, str]:
         folder = f"{self.root}/data/{uuid.uuid4().hex}"
         # Every task writes its rows of each bucket, so a large bucket never has to fit one task.
-        rows.select("*", self._bucket(key)).write.partitionBy("bucket").parquet(folder)
+        rows.write.partitionBy("bucket").parquet(folder)
         names = [n for n in list_children(self.spark, folder) if n.startswith("bucket=")]
         return {n.removeprefix("bucket="): f"{folder}/{n}" for n in names}

@@ -6,11 +6,14 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from haulmark.operators.invoice_table import merge_documents, open_invoices, stored_invoices
 from haulmark.operators.landing import (
+    classify,
     invoice_json_export,
     invoice_json_flatten,
     invoice_json_rejects,
     invoice_upsert,
+    landed_invoices,
 )
 from haulmark.sources.tables import INVOICE_LANDING, INVOICE_TRANSACTIONS
 
@@ -92,6 +95,19 @@ def test_upsert_latest_arrival_wins_and_keeps_other_rows(spark):
     assert sum(1 for r in out if r.invoice_id == "INV-OTHER") == 2
 
 
+def test_merge_hands_back_the_replaced_rows_without_joining_again(spark, scratch):
+    rest = (1, Decimal("1.00"), 1, dt.date(2025, 1, 1), None, None, None, None, 1, "PENDING", "Reefer", "Standard")
+    base = spark.createDataFrame([("INV-X1", 1, *rest)] * 2 + [("INV-OTHER", 2, *rest)] * 2, INVOICE_TRANSACTIONS)
+    store, removed = open_invoices(spark, scratch, base), []
+    for number, docs in enumerate([[json.dumps(GOOD)], [json.dumps(GOOD)]]):
+        documents = landed_invoices(classify(landing(spark, docs)))
+        store.update(spark, "test", number, lambda change, new=documents: removed.append(merge_documents(change, new)[1]))
+    assert [[r.invoice_id for r in rows.collect()] for rows in removed] == [["INV-X1"] * 2, []]
+    assert "Join" not in removed[0]._jdf.queryExecution().toString()
+    stored = stored_invoices(spark, scratch).collect()
+    assert sorted((r.invoice_id, r.broker_id) for r in stored) == [("INV-OTHER", 2)] * 2 + [("INV-X1", 7)]
+
+
 def test_snapshot_is_unaffected_by_later_source_writes(spark, scratch):
     import os
 
