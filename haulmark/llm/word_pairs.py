@@ -2,11 +2,11 @@
 
 Spark counts the words of all texts and then all pairs of neighbouring words.
 Pairs of two very frequent words are few, whatever the corpus: their counts go
-to every task, which scores them where it reads the text. It does the same for
-pairs with a rare word, which count as seen once. All other pairs are
-dealt by hash to shards, each of which counts its pairs, scores their
-occurrences and returns a sum per text; so the pairs may grow with the corpus,
-and none of them is frequent enough to fill a shard alone.
+to every task, which scores them where it reads the text. All other pairs are
+dealt to shards by the rarer of their words, so a shard meets every occurrence
+of its pairs, and of its words as well. It counts and scores them and returns
+a sum per text. So pairs and words may grow with the corpus, and none of those
+in shards is frequent enough to fill one alone.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulmark.llm.staging import staged
-from haulmark.llm.text_arrays import mixed, text_blocks, word_hashes
+from haulmark.llm.text_arrays import combined, text_blocks, word_hashes
 
 #: How many occurrences the word's own frequency weighs against those after the word before it.
 PRIOR = 500.0
@@ -30,13 +30,20 @@ PRIOR = 500.0
 #: Pairs of words that one shard scores, about.
 SHARD_PAIRS = 2_000_000
 
-#: Words whose counts every task receives. The others share their mean count.
+#: Words whose counts every task receives, at most. The others are counted in the shards.
 MOST_WORDS = 1 << 20
 
+#: Groups of words that are counted together, by the first bits of their hashes.
+WORD_BINS = 256
+
 #: The most frequent words, whose pairs are scored where the text is read. Any further word,
 #: and so any other pair, makes up at most one in so many.
 FREQUENT = 1024
 
+#: What a message to a shard may hold, and what comes back from there.
+_PARTS = ("keys", "texts", "sizes", "pairs", "rare", "others", "sums")
+_SUMS = ("keys", "texts", "sizes", "sums")
+
 #: Stands before and after every text, as a word of its own.
 BOUNDARY = np.uint64(1)
 
@@ -53,8 +60,8 @@ class Vocabulary:
     """The most frequent words of those that occur more than once, and the size of the corpus.
 
     ``hashes`` ascend, ``ranks`` are the words' places by falling count from 1,
-    and ``counts`` is by rank. Rank 0 stands for all other words, with their
-    mean count. ``total`` counts all words, ``different`` the different ones.
+    and ``counts`` is by rank. Rank 0 stands for all other words.
+    ``total`` counts all words, ``different`` the different ones.
     ``pairs[a, b]`` counts how often rank ``b`` follows ``a``, both below
     ``frequent`` and not 0.
     """
@@ -74,6 +81,15 @@ class Vocabulary:
         at = np.minimum(np.searchsorted(self.hashes, seen), len(self.hashes) - 1)
         return np.where(self.hashes[at] == seen, self.ranks[at], 0).astype(np.uint32)[place]
 
+    def bits(self, pair: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """What pairs add to the sum of their text, from their counts and those of their second words.
+
+        Every word of a text, its boundary included, comes first in one pair
+        and second in another. So the second word's count can stand for the
+        first one's: single pairs differ from ``surprise``, sums over a text don't.
+        """
+        return surprise(pair, word, word, self.total, self.different)
+
 
 def surprise(pair: np.ndarray, before: np.ndarray, word: np.ndarray, total: int, different: int) -> np.ndarray:
     """``-log2 p`` of a word after another, from the counts of the pair and of both words.
@@ -102,42 +118,85 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(found or [np.zeros(0, np.uint64)]), np.concatenate(sizes or [np.zeros(0, np.int64)])
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Compressed numbers. Bytes of equal weight lie together, which packs them better."""
+    return pa.compress(numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, n: int, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data, n * width, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, n).T).view(kind).reshape(n)
+
+
+def _added(words: list[np.ndarray], times: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Different words, ascending, and the sum of their counts."""
+    every = np.concatenate(words)
+    order = np.argsort(every, kind="stable")
+    every = every[order]
+    heads = np.flatnonzero(np.append(True, every[1:] != every[:-1])[: len(every)])
+    return every[heads], np.add.reduceat(np.concatenate(times)[order], heads) if len(heads) else np.zeros(0, np.int64)
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    words, times = np.zeros(0, np.uint64), np.zeros(0, np.int64)
     for batch in batches:
-        found, times = np.unique(_words(batch.column("text"))[0], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times.astype(np.int64))], ["hash", "n"])
+        found, n = np.unique(_words(batch.column("text"))[0], return_counts=True)
+        words, times = _added([words, found], [times, n])
+    width = (1 << 64) // WORD_BINS
+    edges = np.append(np.searchsorted(words, np.arange(WORD_BINS, dtype=np.uint64) * np.uint64(width)), len(words))
+    filled = np.flatnonzero(np.diff(edges))
+    parts = [slice(edges[i], edges[i + 1]) for i in filled]
+    yield pa.RecordBatch.from_arrays(
+        [
+            pa.array(filled, pa.int32()),
+            pa.array([part.stop - part.start for part in parts], pa.int64()),
+            pa.array([_packed(np.diff(words[part], prepend=np.uint64(0))) for part in parts], pa.binary()),
+            pa.array([_packed(times[part]) for part in parts], pa.binary()),
+        ],
+        ["bin", "size", "steps", "times"],
+    )
+
+
+def _add_up(counted: pa.Table) -> pa.Table:
+    """Counts of the words of one bin."""
+    rows = counted.to_pylist()
+    words = [np.cumsum(_unpacked(row["steps"], row["size"], np.uint64), dtype=np.uint64) for row in rows]
+    words, times = _added(words, [_unpacked(row["times"], row["size"], np.int64) for row in rows])
+    return pa.table({"hash": words.view(np.int64), "n": times})
 
 
 def vocabulary(texts: DataFrame) -> Vocabulary:
     """Count the words of every whole ``text``."""
-    counted = texts.select("text").mapInArrow(_count, "hash bigint, n bigint")
-    counted = staged(counted.groupBy("hash").agg(F.sum("n").alias("n")), "word_pairs/words")
-    total, different = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    rows = counted.where("n > 1").orderBy(F.desc("n"), "hash").limit(MOST_WORDS).toArrow()
+    counted = texts.select("text").mapInArrow(_count, "bin int, size bigint, steps binary, times binary")
+    counted = staged(counted.groupBy("bin").applyInArrow(_add_up, "hash bigint, n bigint"), "word_pairs/words")
+    sizes = counted.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).toArrow()
+    n, words = sizes["n"].to_numpy(), sizes["words"].to_numpy()
+    fitting = n[(np.cumsum(words) <= MOST_WORDS) & (n > 1)]
+    rows = counted.where(F.col("n") >= int(fitting[-1] if len(fitting) else n.max(initial=0) + 1)).toArrow()
     hashes, counts = rows["hash"].to_numpy().view(np.uint64), rows["n"].to_numpy()
     order = np.argsort(hashes)
     hashes, counts = hashes[order], counts[order]
     falling = np.argsort(-counts, kind="stable")
     ranks = np.zeros(len(counts), np.uint32)
     ranks[falling] = np.arange(1, len(counts) + 1)
-    others = (total - counts.sum()) / max(1, different - len(counts))
-    return Vocabulary(hashes, ranks, np.concatenate([[max(1, others)], counts[falling]]), total, different, FREQUENT)
+    return Vocabulary(hashes, ranks, np.append(0, counts[falling]), int(n @ words), int(words.sum()), FREQUENT)
 
 
-def _neighbours(texts: pa.Array, known: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ranks of all pairs of neighbouring words, which of them are frequent, and how many each text has."""
-    words, sizes = _words(texts)
-    ranks = known.ranked(words)
-    pairs = np.stack([ranks, np.append(ranks[1:], ranks[:1])], axis=1)  # a boundary ends the last text too
-    return pairs, ((pairs > 0) & (pairs < known.frequent)).all(axis=1), sizes
+def _neighbours(words: np.ndarray, known: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ranks of both words of all pairs of neighbours, and which pairs are frequent."""
+    before = known.ranked(words)
+    word = np.append(before[1:], before[:1])  # a boundary ends the last text too
+    often = (before > 0) & (before < known.frequent)
+    return before, word, often & np.append(often[1:], often[:1])
 
 
 def _count_frequent(batches: Iterator[pa.RecordBatch], known: Broadcast) -> Iterator[pa.RecordBatch]:
     most = known.value.frequent
     counts = np.zeros(most**2, np.int64)
     for batch in batches:
-        pairs, frequent, _ = _neighbours(batch.column("text"), known.value)
-        counts += np.bincount(pairs[frequent] @ np.array([most, 1]), minlength=len(counts))
+        before, word, frequent = _neighbours(_words(batch.column("text"))[0], known.value)
+        counts += np.bincount(before[frequent].astype(np.int64) * most + word[frequent], minlength=len(counts))
     found = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["pair", "n"])
 
@@ -155,71 +214,107 @@ def frequent_pairs(texts: DataFrame, known: Broadcast) -> np.ndarray:
 def _deal(batches: Iterator[pa.RecordBatch], known: Broadcast, shards: int) -> Iterator[pa.RecordBatch]:
     """Pairs of neighbouring words to their shards, with the texts that they are from.
 
-    Pairs of frequent words and those with a rare one are scored here; a shard
-    only passes on their sums.
+    Texts are numbered within their batch, the ``block``. Its first message
+    holds their keys, numbers of pairs and the sums of their frequent pairs,
+    which are scored here; a shard only passes it on. Pairs of ranked words go
+    out as the other word's rank and the rarer one's, whose remainder is the
+    shard. Pairs with a word that has no rank form messages of their own.
     """
-    words = known.value
+    model = known.value
     for batch in batches:
-        pairs, frequent, sizes = _neighbours(batch.column("text"), words)
-        if not len(pairs):
+        words, sizes = _words(batch.column("text"))
+        if not len(words):
+            continue
+        before, word, frequent = _neighbours(words, model)
+        text, keys = np.repeat(np.arange(len(sizes), dtype=np.uint32), sizes), batch.column("key").to_numpy()
+        block = int(combined([keys.view(np.uint64), np.arange(len(keys), dtype=np.uint64)]).sum(dtype=np.uint64).view(np.int64))
+
+        def message(shard: int, block=block, **values: bytes) -> pa.RecordBatch:
+            parts = [pa.array([values.get(name)], pa.binary()) for name in _PARTS]
+            return pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), pa.array([block], pa.int64()), *parts], ["shard", "block", *_PARTS])
+
+        def messages(own: np.ndarray, shard: np.ndarray, message=message, text=text, **values: np.ndarray) -> Iterator[pa.RecordBatch]:
+            order = np.argsort(shard.astype(np.uint16), kind="stable")
+            edges = np.append(0, np.cumsum(np.bincount(shard, minlength=shards)))
+            for number in np.flatnonzero(np.diff(edges)):
+                part = order[edges[number] : edges[number + 1]]
+                of = text[own[part]]
+                heads = np.flatnonzero(np.append(True, of[1:] != of[:-1]))
+                yield message(
+                    int(number),
+                    texts=_packed(np.diff(of[heads], prepend=np.uint32(0))),
+                    sizes=np.diff(heads, append=len(of)).astype(np.uint32).tobytes(),
+                    **{name: _packed(value[part]) for name, value in values.items()},
+                )
+
+        own = np.flatnonzero(frequent)
+        bits = model.bits(model.pairs[before[own], word[own]], model.counts[word[own]])
+        sums = np.bincount(text[own], bits, len(keys)).astype(np.float32)
+        yield message(block % shards, keys=keys.tobytes(), sizes=sizes.astype(np.uint32).tobytes(), sums=sums.tobytes())
+
+        ranked = (before > 0) & (word > 0)
+        own = np.flatnonzero(ranked & ~frequent)
+        first, second = before[own], word[own]
+        rarer = np.maximum(first, second)
+        # The last bit tells whether the rarer word comes second.
+        yield from messages(own, rarer % shards, pairs=np.minimum(first, second).astype(np.uint64) << np.uint64(32) | rarer // shards * 2 + (second == rarer))
+
+        own = np.flatnonzero(~ranked)
+        after = np.append(words[1:], words[:1])[own]
+        first, second = before[own], word[own]
+        last = second == 0
+        rare = np.where(last, after, words[own])
+        # Ranks stay below 2^31; of two words without rank, the first one's hash takes their place.
+        other = np.where(last, np.where(first > 0, first, words[own] >> np.uint64(33) | np.uint64(1 << 31)), second).astype(np.uint32)
+        yield from messages(own, (rare >> np.uint64(48)) % np.uint64(shards), rare=rare << np.uint64(16) >> np.uint64(17) << np.uint64(1) | last, others=other)
+
+
+def _ranked_bits(pairs: np.ndarray, shard: int, shards: int, model: Vocabulary) -> np.ndarray:
+    # Each different pair is scored once.
+    found, place, times = np.unique(pairs, return_inverse=True, return_counts=True)
+    other, rarer = found >> np.uint64(32), (found & np.uint64(0xFFFFFFFF)) // np.uint64(2) * np.uint64(shards) + np.uint64(shard)
+    return model.bits(times, model.counts[np.where(found % np.uint64(2) == 1, rarer, other)])[place]
+
+
+def _rare_bits(rare: np.ndarray, others: np.ndarray, model: Vocabulary) -> np.ndarray:
+    words, place, n = np.unique(rare, return_inverse=True, return_counts=True)
+    found, pair, times = np.unique(place.astype(np.uint64) << np.uint64(32) | others, return_inverse=True, return_counts=True)
+    word, other = (found >> np.uint64(32)).astype(np.int64), found & np.uint64(0xFFFFFFFF)
+    last = words[word] % np.uint64(2) == 1
+    return model.bits(times, np.where(last, n[word], model.counts[np.where(last, 0, other)]))[pair]
+
+
+def _score(shard: pa.Table, known: Broadcast, shards: int) -> pa.Table:
+    """Sums of a shard's pairs by text, for every message."""
+    rows, number = shard.drop_columns("shard").to_pylist(), shard["shard"][0].as_py()
+    for kind in ("pairs", "rare"):
+        own = [row for row in rows if row[kind] is not None]
+        if not own:
             continue
-        text, keys = np.repeat(np.arange(len(sizes)), sizes), batch.column("key").to_numpy()
-
-        def message(number: int, own: np.ndarray, pairs: bytes | None, sums: bytes | None, keys=keys, text=text) -> pa.RecordBatch:
-            heads = np.flatnonzero(np.diff(text[own], prepend=-1))
-            sizes = np.diff(heads, append=len(own)).astype(np.uint32)
-            values = (keys[text[own[heads]]].tobytes(), sizes.tobytes(), pairs, sums)
-            return pa.RecordBatch.from_arrays(
-                [pa.array([number], pa.int32()), *(pa.array([x], pa.binary()) for x in values)],
-                ["shard", "keys", "sizes", "pairs", "sums"],
-            )
-
-        rare = (pairs == 0).any(axis=1)
-        own = np.flatnonzero(frequent | rare)
-        if len(own):
-            before, word = pairs[own].T
-            times = np.ones(len(own), np.int64)
-            times[frequent[own]] = words.pairs[before[frequent[own]], word[frequent[own]]]
-            bits = surprise(times, words.counts[before], words.counts[word], words.total, words.different)
-            heads = np.flatnonzero(np.diff(text[own], prepend=-1))
-            yield message(int(keys[0] % shards), own, None, np.add.reduceat(bits, heads).astype(np.float32).tobytes())
-        rest = np.flatnonzero(~(frequent | rare))
-        shard = (mixed(pairs[rest, 0].astype(np.uint64) << np.uint64(32) | pairs[rest, 1]) % np.uint64(shards)).astype(np.uint16)
-        order = np.argsort(shard, kind="stable")
-        edges = np.searchsorted(shard[order], np.arange(shards + 1))
-        for number in np.flatnonzero(np.diff(edges)):
-            own = rest[order[edges[number] : edges[number + 1]]]
-            # Bytes of equal weight lie together, which packs them better.
-            planes = pairs[own].view(np.uint8).reshape(len(own), 8).T.tobytes()
-            yield message(int(number), own, pa.compress(planes, "zstd", asbytes=True), None)
-
-
-def _score(shard: pa.Table, known: Broadcast) -> pa.Table:
-    """Sum of ``-log2 p`` of a shard's pairs, and their number, by text."""
-    words, keys, every, sums, packed = known.value, [], [], [], []
-    for row in shard.to_pylist():
-        sizes = np.frombuffer(row["sizes"], np.uint32).astype(np.int64)
-        if row["sums"] is None:
-            packed.append((np.frombuffer(row["keys"], np.int64), sizes, row["pairs"]))
+        sizes = [np.frombuffer(row["sizes"], np.uint32).astype(np.int64) for row in own]
+        codes = np.concatenate([_unpacked(row[kind], n.sum(), np.uint64) for row, n in zip(own, sizes, strict=True)])
+        if kind == "pairs":
+            bits = _ranked_bits(codes, number, shards, known.value)
         else:
-            keys.append(np.frombuffer(row["keys"], np.int64))
-            every.append(sizes)
-            sums.append(np.frombuffer(row["sums"], np.float32))
-    if packed:
-        pairs = []
-        for _, sizes, planes in packed:
-            n = int(sizes.sum())
-            planes = np.frombuffer(pa.decompress(planes, n * 8, "zstd", asbytes=True), np.uint8)
-            pairs.append(np.ascontiguousarray(planes.reshape(8, n).T).view(np.uint64).reshape(n))
-        # Each different pair is scored once.
-        found, place, times = np.unique(np.concatenate(pairs), return_inverse=True, return_counts=True)
-        before, word = (found & np.uint64(0xFFFFFFFF)).astype(np.int64), (found >> np.uint64(32)).astype(np.int64)
-        bits = surprise(times, words.counts[before], words.counts[word], words.total, words.different).astype(np.float32)[place]
-        sizes = np.concatenate([sizes for _, sizes, _ in packed])
-        keys.extend(own for own, _, _ in packed)
-        every.append(sizes)
-        sums.append(np.add.reduceat(bits, np.cumsum(sizes) - sizes, dtype=np.float64).astype(np.float32))
-    return pa.table({"key": np.concatenate(keys), "bits": np.concatenate(sums), "n": np.concatenate(every).astype(np.int32)})
+            others = np.concatenate([_unpacked(row["others"], n.sum(), np.uint32) for row, n in zip(own, sizes, strict=True)])
+            bits = _rare_bits(codes, others, known.value)
+        every = np.concatenate(sizes)
+        sums = np.add.reduceat(bits, np.cumsum(every) - every).astype(np.float32)
+        for row, part in zip(own, np.split(sums, np.cumsum([len(n) for n in sizes])[:-1]), strict=True):
+            row |= {"sizes": None, "sums": part.tobytes()}
+    return pa.table({"block": [row["block"] for row in rows]} | {name: pa.array([row[name] for row in rows], pa.binary()) for name in _SUMS})
+
+
+def _gather(block: pa.Table) -> pa.Table:
+    """Sum and number of pairs of every text of a block, from all shards."""
+    rows = block.to_pylist()
+    heads = [row for row in rows if row["keys"] is not None]  # several, if a block is repeated
+    keys = np.frombuffer(heads[0]["keys"], np.int64)
+    sums = np.zeros(len(keys))
+    for row in rows:
+        own = np.frombuffer(row["sums"], np.float32)
+        sums[slice(None) if row["texts"] is None else np.cumsum(_unpacked(row["texts"], len(own), np.uint32))] += own
+    return pa.table({"key": keys, "bits": sums, "n": np.frombuffer(heads[0]["sizes"], np.uint32).astype(np.int64) * len(heads)})
 
 
 def surprises(docs: DataFrame, key: Column, text: str) -> DataFrame:
@@ -231,7 +326,10 @@ def surprises(docs: DataFrame, key: Column, text: str) -> DataFrame:
     known.pairs = frequent_pairs(texts, context.broadcast(known))
     known = context.broadcast(known)
     dealt = texts.mapInArrow(
-        partial(_deal, known=known, shards=shards), "shard int, keys binary, sizes binary, pairs binary, sums binary"
+        partial(_deal, known=known, shards=shards), f"shard int, block bigint, {', '.join(f'{name} binary' for name in _PARTS)}"
+    )
+    scored = dealt.groupBy("shard").applyInArrow(
+        lambda shard: _score(shard, known, shards), f"block bigint, {', '.join(f'{name} binary' for name in _SUMS)}"
     )
-    scored = dealt.groupBy("shard").applyInArrow(lambda shard: _score(shard, known), "key bigint, bits float, n int")
-    return scored.groupBy("key").agg((F.sum("bits") / F.sum("n")).alias("bits"))
+    gathered = scored.groupBy("block").applyInArrow(_gather, "key bigint, bits double, n bigint")
+    return gathered.groupBy("key").agg((F.sum("bits") / F.sum("n")).alias("bits"))

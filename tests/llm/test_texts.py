@@ -193,6 +193,12 @@ def test_perplexity_equals_a_plain_count_of_word_pairs(docs, monkeypatch, freque
         assert found[i] == pytest.approx(math.prod(c ** (-1 / len(chances)) for c in chances), rel=1e-4)
 
 
+@pytest.mark.parametrize("most", [0, 5, 150])
+def test_words_beyond_the_shared_vocabulary_keep_their_own_counts(docs, monkeypatch, most):
+    monkeypatch.setattr(word_pairs, "MOST_WORDS", most)
+    test_perplexity_equals_a_plain_count_of_word_pairs(docs, monkeypatch, 4)
+
+
 def test_one_pair_in_half_of_a_corpus_stays_out_of_the_shards(spark):
     texts = ["ab cd " * 200 + f"w{i} x{i} y{i}" for i in range(50)]
     rows = spark.createDataFrame(list(enumerate(texts)), "key long, text string").select("key", word_pairs._spaced(F.col("text")).alias("text"))
