@@ -11,12 +11,14 @@ in shards is frequent enough to fill one alone.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,13 +35,16 @@ SHARD_PAIRS = 2_000_000
 #: Words whose counts every task receives, at most. The others are counted in the shards.
 MOST_WORDS = 1 << 20
 
-#: Groups of words that are counted together, by the first bits of their hashes.
-WORD_BINS = 256
+#: Ranges of word hashes, or of pairs of frequent words, that are each added up together.
+BINS = 256
 
 #: The most frequent words, whose pairs are scored where the text is read. Any further word,
 #: and so any other pair, makes up at most one in so many.
 FREQUENT = 1024
 
+#: Counts packed by bin.
+_BINNED = "bin int, size bigint, steps binary, times binary"
+
 #: What a message to a shard may hold, and what comes back from there.
 _PARTS = ("keys", "texts", "sizes", "pairs", "rare", "others", "sums")
 _SUMS = ("keys", "texts", "sizes", "sums")
@@ -130,7 +135,7 @@ def _unpacked(data: bytes, n: int, kind: type) -> np.ndarray:
 
 
 def _added(words: list[np.ndarray], times: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Different words, ascending, and the sum of their counts."""
+    """Different words or pairs, ascending, and the sum of their counts."""
     every = np.concatenate(words)
     order = np.argsort(every, kind="stable")
     every = every[order]
@@ -138,20 +143,15 @@ def _added(words: list[np.ndarray], times: list[np.ndarray]) -> tuple[np.ndarray
     return every[heads], np.add.reduceat(np.concatenate(times)[order], heads) if len(heads) else np.zeros(0, np.int64)
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    words, times = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    for batch in batches:
-        found, n = np.unique(_words(batch.column("text"))[0], return_counts=True)
-        words, times = _added([words, found], [times, n])
-    width = (1 << 64) // WORD_BINS
-    edges = np.append(np.searchsorted(words, np.arange(WORD_BINS, dtype=np.uint64) * np.uint64(width)), len(words))
-    filled = np.flatnonzero(np.diff(edges))
-    parts = [slice(edges[i], edges[i + 1]) for i in filled]
-    yield pa.RecordBatch.from_arrays(
+def _binned(found: np.ndarray, times: np.ndarray, end: int) -> pa.RecordBatch:
+    """Counts of ascending numbers below ``end``, one packed row for each of their ``BINS``."""
+    bins, heads = np.unique(found // np.uint64(-(-end // BINS)), return_index=True)
+    parts = [slice(*ends) for ends in itertools.pairwise([*heads, len(found)])]
+    return pa.RecordBatch.from_arrays(
         [
-            pa.array(filled, pa.int32()),
+            pa.array(bins.astype(np.int32)),
             pa.array([part.stop - part.start for part in parts], pa.int64()),
-            pa.array([_packed(np.diff(words[part], prepend=np.uint64(0))) for part in parts], pa.binary()),
+            pa.array([_packed(np.diff(found[part], prepend=np.uint64(0))) for part in parts], pa.binary()),
             pa.array([_packed(times[part]) for part in parts], pa.binary()),
         ],
         ["bin", "size", "steps", "times"],
@@ -159,18 +159,34 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _add_up(counted: pa.Table) -> pa.Table:
-    """Counts of the words of one bin."""
+    """Sums of all counts of one bin."""
     rows = counted.to_pylist()
-    words = [np.cumsum(_unpacked(row["steps"], row["size"], np.uint64), dtype=np.uint64) for row in rows]
-    words, times = _added(words, [_unpacked(row["times"], row["size"], np.int64) for row in rows])
-    return pa.table({"hash": words.view(np.int64), "n": times})
+    found = [np.cumsum(_unpacked(row["steps"], row["size"], np.uint64), dtype=np.uint64) for row in rows]
+    found, times = _added(found, [_unpacked(row["times"], row["size"], np.int64) for row in rows])
+    return pa.table({"found": found.view(np.int64), "n": times})
+
+
+def _add_up_words(counted: pa.Table) -> pa.Table:
+    """Counts of the words of one bin. Those that occur once share a row without hash."""
+    every = _add_up(counted)
+    again = every.filter(pc.greater(every["n"], 1))
+    again = again.rename_columns(["hash", "n"]).append_column("words", pa.array(np.ones(len(again), np.int64)))
+    return pa.concat_tables([again, pa.table({"hash": pa.array([None], pa.int64()), "n": [1], "words": [len(every) - len(again)]})])
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    words, times = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    for batch in batches:
+        found, n = np.unique(_words(batch.column("text"))[0], return_counts=True)
+        words, times = _added([words, found], [times, n])
+    yield _binned(words, times, 1 << 64)
 
 
 def vocabulary(texts: DataFrame) -> Vocabulary:
     """Count the words of every whole ``text``."""
-    counted = texts.select("text").mapInArrow(_count, "bin int, size bigint, steps binary, times binary")
-    counted = staged(counted.groupBy("bin").applyInArrow(_add_up, "hash bigint, n bigint"), "word_pairs/words")
-    sizes = counted.groupBy("n").agg(F.count("*").alias("words")).orderBy(F.desc("n")).toArrow()
+    counted = texts.select("text").mapInArrow(_count, _BINNED)
+    counted = staged(counted.groupBy("bin").applyInArrow(_add_up_words, "hash bigint, n bigint, words bigint"), "word_pairs/words")
+    sizes = counted.groupBy("n").agg(F.sum("words").alias("words")).orderBy(F.desc("n")).toArrow()
     n, words = sizes["n"].to_numpy(), sizes["words"].to_numpy()
     fitting = n[(np.cumsum(words) <= MOST_WORDS) & (n > 1)]
     rows = counted.where(F.col("n") >= int(fitting[-1] if len(fitting) else n.max(initial=0) + 1)).toArrow()
@@ -198,16 +214,16 @@ def _count_frequent(batches: Iterator[pa.RecordBatch], known: Broadcast) -> Iter
         before, word, frequent = _neighbours(_words(batch.column("text"))[0], known.value)
         counts += np.bincount(before[frequent].astype(np.int64) * most + word[frequent], minlength=len(counts))
     found = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["pair", "n"])
+    yield _binned(found.astype(np.uint64), counts[found], len(counts))
 
 
 def frequent_pairs(texts: DataFrame, known: Broadcast) -> np.ndarray:
     """Counts of all pairs of frequent words, as ``Vocabulary.pairs``."""
     most = known.value.frequent
-    counted = texts.select("text").mapInArrow(partial(_count_frequent, known=known), "pair bigint, n bigint")
-    rows = counted.groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    counted = texts.select("text").mapInArrow(partial(_count_frequent, known=known), _BINNED)
+    rows = counted.groupBy("bin").applyInArrow(_add_up, "found bigint, n bigint").toArrow()
     counts = np.zeros(most**2, np.int64)
-    counts[rows["pair"].to_numpy()] = rows["n"].to_numpy()
+    counts[rows["found"].to_numpy()] = rows["n"].to_numpy()
     return counts.reshape(most, most)
 
 
@@ -257,7 +273,8 @@ def _deal(batches: Iterator[pa.RecordBatch], known: Broadcast, shards: int) -> I
         first, second = before[own], word[own]
         rarer = np.maximum(first, second)
         # The last bit tells whether the rarer word comes second.
-        yield from messages(own, rarer % shards, pairs=np.minimum(first, second).astype(np.uint64) << np.uint64(32) | rarer // shards * 2 + (second == rarer))
+        codes = np.minimum(first, second).astype(np.uint64) << np.uint64(32) | rarer // shards * 2 + (second == rarer)
+        yield from messages(own, rarer % shards, pairs=codes)
 
         own = np.flatnonzero(~ranked)
         after = np.append(words[1:], words[:1])[own]
@@ -266,7 +283,9 @@ def _deal(batches: Iterator[pa.RecordBatch], known: Broadcast, shards: int) -> I
         rare = np.where(last, after, words[own])
         # Ranks stay below 2^31; of two words without rank, the first one's hash takes their place.
         other = np.where(last, np.where(first > 0, first, words[own] >> np.uint64(33) | np.uint64(1 << 31)), second).astype(np.uint32)
-        yield from messages(own, (rare >> np.uint64(48)) % np.uint64(shards), rare=rare << np.uint64(16) >> np.uint64(17) << np.uint64(1) | last, others=other)
+        # The first 16 bits choose the shard; the last one tells whether the rare word comes second.
+        codes = rare << np.uint64(16) >> np.uint64(17) << np.uint64(1) | last
+        yield from messages(own, (rare >> np.uint64(48)) % np.uint64(shards), rare=codes, others=other)
 
 
 def _ranked_bits(pairs: np.ndarray, shard: int, shards: int, model: Vocabulary) -> np.ndarray:
